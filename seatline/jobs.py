@@ -161,3 +161,56 @@ def hold_seats(spark: SparkSession, base: str) -> DataFrame:
 
 def resolve_identity(spark: SparkSession, base: str) -> DataFrame:
     return _core(spark, base).identity
+
+
+# ---------------------------------------------------------------- web
+
+def flatten_web_events(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.operators import web
+
+    return web.flatten_web_events(Tables(spark, base).read("web_hits"), DEFAULT.web_since)
+
+
+def sessionize(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).sessions
+
+
+def repair_attribution(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).repaired_sessions
+
+
+def classify_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).classified_sessions
+
+
+def bridge_orders(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).bridge
+
+
+def dedupe_purchases(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.operators import web
+
+    c = _core(spark, base)
+    return web.dedupe_purchases(c.flat_hits, c.classified_sessions, c.repaired_sessions)
+
+
+def top_landing_pages(spark: SparkSession, base: str, start=None, end=None, k: int = 10) -> DataFrame:
+    import datetime as dt
+
+    from seatline.operators import web
+
+    c = _core(spark, base)
+    end = end or dt.date(2026, 10, 31)
+    start = start or end - dt.timedelta(days=27)
+    return web.top_landing_pages(c.classified_sessions, c.bridge, c.order_items_c, start, end, k)
+
+
+def channel_rollup(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    import datetime as dt
+
+    from seatline.operators import web
+
+    c = _core(spark, base)
+    return web.channel_rollup(
+        spark, c.classified_sessions, c.bridge, start or dt.date(2026, 10, 4), end or dt.date(2026, 10, 31)
+    )

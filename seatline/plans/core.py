@@ -17,6 +17,7 @@ from seatline.operators import identity as idn
 from seatline.operators import payments as pay
 from seatline.operators import staging as st
 from seatline.operators import transfers as tr
+from seatline.operators import web
 from seatline.sources.tables import Tables
 
 
@@ -152,3 +153,29 @@ class Core:
         return idn.resolve_identity(
             self.orders, self.legacy_orders, self.ledger, self.matched_payments, self.transfer_roots
         )
+
+    # ------------------------------------------------------------ web
+    @cached_property
+    def web_hits(self) -> DataFrame:
+        return self.t.read("web_hits")
+
+    @cached_property
+    def flat_hits(self) -> DataFrame:
+        """Flattened hits with the ecommerce id and value kept for purchase work."""
+        return web.flatten_web_events(self.web_hits, self.params.web_since, extra=True)
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        return web.sessionize(self.flat_hits)
+
+    @cached_property
+    def repaired_sessions(self) -> DataFrame:
+        return web.repair_attribution(self.sessions)
+
+    @cached_property
+    def classified_sessions(self) -> DataFrame:
+        return web.classify_sessions(self.repaired_sessions, self.sessions, self.params.cutover)
+
+    @cached_property
+    def bridge(self) -> DataFrame:
+        return web.bridge_orders(self.flat_hits)
