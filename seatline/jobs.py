@@ -214,3 +214,42 @@ def channel_rollup(spark: SparkSession, base: str, start=None, end=None) -> Data
     return web.channel_rollup(
         spark, c.classified_sessions, c.bridge, start or dt.date(2026, 10, 4), end or dt.date(2026, 10, 31)
     )
+
+
+# ---------------------------------------------------------------- advertising spend
+
+def ingest_spend_csv(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.sources import spend_csv
+
+    return spend_csv.ingest_spend_csv(Tables(spark, base).read("spend_csv_lines"))
+
+
+def spend_file_report(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.sources import spend_csv
+
+    return spend_csv.spend_file_report(Tables(spark, base).read("spend_csv_lines"))
+
+
+def unify_spend(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).spend
+
+
+def map_campaigns(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).mapped_spend
+
+
+def spend_conservation_audit(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.operators import spend as sp
+
+    c = _core(spark, base)
+    return sp.spend_conservation_audit(c.spend, c.ad_stats, c.csv_spend)
+
+
+# ---------------------------------------------------------------- economics
+
+def order_item_economics(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).item_economics
+
+
+def bookings(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).bookings

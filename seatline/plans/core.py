@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatline.config import Params
 from seatline.operators import conform as cf
+from seatline.operators import economics as econ
 from seatline.operators import identity as idn
 from seatline.operators import payments as pay
 from seatline.operators import staging as st
 from seatline.operators import transfers as tr
+from seatline.operators import spend as sp
 from seatline.operators import web
+from seatline.sources import spend_csv
 from seatline.sources.tables import Tables
 
 
@@ -179,3 +182,37 @@ class Core:
     @cached_property
     def bridge(self) -> DataFrame:
         return web.bridge_orders(self.flat_hits)
+
+    # ------------------------------------------------------------ advertising
+    @cached_property
+    def ad_stats(self) -> DataFrame:
+        return self.t.read("ad_stats")
+
+    @cached_property
+    def spend_lines(self) -> DataFrame:
+        return self.t.read("spend_csv_lines")
+
+    @cached_property
+    def csv_spend(self) -> DataFrame:
+        return spend_csv.ingest_spend_csv(self.spend_lines, keep_line=True)
+
+    @cached_property
+    def spend(self) -> DataFrame:
+        return sp.unify_spend(self.ad_stats, self.spend_lines)
+
+    @cached_property
+    def mapped_spend(self) -> DataFrame:
+        return sp.map_campaigns(self.spend, self.t.read("campaign_prefixes"), self.metros)
+
+    # ------------------------------------------------------------ economics
+    @cached_property
+    def item_economics(self) -> DataFrame:
+        return econ.order_item_economics(
+            self.order_items, self.orders, self.tickets, self.refunds, self.legacy_lines,
+            self.legacy_orders, self.legacy_products, self.events_c, self.transactions,
+            self.held_seats, self.transfer_roots, self.params,
+        )
+
+    @cached_property
+    def bookings(self) -> DataFrame:
+        return econ.bookings(self.item_economics, self.events_c, self.identity)
