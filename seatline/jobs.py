@@ -253,3 +253,19 @@ def order_item_economics(spark: SparkSession, base: str) -> DataFrame:
 
 def bookings(spark: SparkSession, base: str) -> DataFrame:
     return _core(spark, base).bookings
+
+
+def allocate_spend(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).allocation
+
+
+def booking_curve(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).curve
+
+
+def event_economics(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).event_econ
+
+
+def peer_benchmarks(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).peers

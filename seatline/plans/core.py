@@ -15,41 +15,48 @@ from seatline.config import Params
 from seatline.operators import conform as cf
 from seatline.operators import economics as econ
 from seatline.operators import identity as idn
+from seatline.operators import marts
 from seatline.operators import payments as pay
 from seatline.operators import staging as st
 from seatline.operators import transfers as tr
 from seatline.operators import spend as sp
 from seatline.operators import web
 from seatline.sources import spend_csv
+from seatline.session import materialize
 from seatline.sources.tables import Tables
 
 
 class Core:
-    def __init__(self, spark: SparkSession, base: str, params: Params | None = None):
+    def __init__(self, spark: SparkSession, base: str, params: Params | None = None, keep: bool = True):
         self.spark = spark
         self.params = params or Params()
         self.t = Tables(spark, base)
+        self.keep = keep
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Materialize a shared table (see ``session.materialize``) when keeping is on."""
+        return materialize(df) if self.keep else df
 
     # ------------------------------------------------------------ staged shop
     @cached_property
     def orders(self) -> DataFrame:
-        return st.stage_orders(self.t.entity_log("shop", "orders"))
+        return self._keep(st.stage_orders(self.t.entity_log("shop", "orders")))
 
     @cached_property
     def order_items(self) -> DataFrame:
-        return st.stage_order_items(self.t.entity_log("shop", "order_items"))
+        return self._keep(st.stage_order_items(self.t.entity_log("shop", "order_items")))
 
     @cached_property
     def tickets(self) -> DataFrame:
-        return st.stage_tickets(self.t.entity_log("shop", "tickets"))
+        return self._keep(st.stage_tickets(self.t.entity_log("shop", "tickets")))
 
     @cached_property
     def refunds(self) -> DataFrame:
-        return st.stage_refunds(self.t.entity_log("shop", "refunds"))
+        return self._keep(st.stage_refunds(self.t.entity_log("shop", "refunds")))
 
     @cached_property
     def events(self) -> DataFrame:
-        return st.stage_events(self.t.entity_log("shop", "events"))
+        return self._keep(st.stage_events(self.t.entity_log("shop", "events")))
 
     @cached_property
     def venues(self) -> DataFrame:
@@ -57,7 +64,7 @@ class Core:
 
     @cached_property
     def metros(self) -> DataFrame:
-        return st.stage_metros(self.t.metro_log())
+        return self._keep(st.stage_metros(self.t.metro_log()))
 
     @cached_property
     def instructors(self) -> DataFrame:
@@ -70,11 +77,11 @@ class Core:
 
     @cached_property
     def legacy_orders(self) -> DataFrame:
-        return st.stage_legacy_orders(self.t.read("legacy_orders"))
+        return self._keep(st.stage_legacy_orders(self.t.read("legacy_orders")))
 
     @cached_property
     def legacy_lines(self) -> DataFrame:
-        return st.stage_legacy_lines(self.t.read("legacy_lines"))
+        return self._keep(st.stage_legacy_lines(self.t.read("legacy_lines")))
 
     @cached_property
     def legacy_products(self) -> DataFrame:
@@ -87,7 +94,7 @@ class Core:
     # ------------------------------------------------------------ payments
     @cached_property
     def ledger(self) -> DataFrame:
-        return pay.stage_ledger(self.t.entity_log("payments", "balance_transactions"))
+        return self._keep(pay.stage_ledger(self.t.entity_log("payments", "balance_transactions")))
 
     @cached_property
     def matched_payments(self) -> DataFrame:
@@ -102,7 +109,7 @@ class Core:
     # ------------------------------------------------------------ conformed dimensions
     @cached_property
     def venues_c(self) -> DataFrame:
-        return cf.conform_venues(self.venues, self.legacy_events_raw, self.metros)
+        return self._keep(cf.conform_venues(self.venues, self.legacy_events_raw, self.metros))
 
     @cached_property
     def instructors_c(self) -> DataFrame:
@@ -110,7 +117,7 @@ class Core:
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return cf.legacy_crosswalk(self.venues_c, self.instructors_c, self.events, self.legacy_events_raw)
+        return self._keep(cf.legacy_crosswalk(self.venues_c, self.instructors_c, self.events, self.legacy_events_raw))
 
     @cached_property
     def localized_events(self) -> DataFrame:
@@ -118,14 +125,14 @@ class Core:
 
     @cached_property
     def events_c(self) -> DataFrame:
-        return cf.conform_events(
+        return self._keep(cf.conform_events(
             self.spark, self.events, self.tickets, self.orders, self.legacy_orders, self.legacy_lines,
             self.legacy_products, self.legacy_events, self.venues_c, self.crosswalk, self.params.cutover,
-        )
+        ))
 
     @cached_property
     def order_items_c(self) -> DataFrame:
-        return cf.conform_order_items(self.order_items, self.legacy_lines, self.legacy_products, self.crosswalk)
+        return self._keep(cf.conform_order_items(self.order_items, self.legacy_lines, self.legacy_products, self.crosswalk))
 
     @cached_property
     def tickets_c(self) -> DataFrame:
@@ -145,17 +152,17 @@ class Core:
     # ------------------------------------------------------------ transfers and identity
     @cached_property
     def transfer_roots(self) -> DataFrame:
-        return tr.transfer_roots(self.legacy_orders, self.legacy_lines, self.legacy_products)
+        return self._keep(tr.transfer_roots(self.legacy_orders, self.legacy_lines, self.legacy_products))
 
     @cached_property
     def held_seats(self) -> DataFrame:
-        return tr.hold_seats(self.transfer_roots, self.legacy_orders, self.legacy_lines, self.legacy_products)
+        return self._keep(tr.hold_seats(self.transfer_roots, self.legacy_orders, self.legacy_lines, self.legacy_products))
 
     @cached_property
     def identity(self) -> DataFrame:
-        return idn.resolve_identity(
+        return self._keep(idn.resolve_identity(
             self.orders, self.legacy_orders, self.ledger, self.matched_payments, self.transfer_roots
-        )
+        ))
 
     # ------------------------------------------------------------ web
     @cached_property
@@ -165,23 +172,23 @@ class Core:
     @cached_property
     def flat_hits(self) -> DataFrame:
         """Flattened hits with the ecommerce id and value kept for purchase work."""
-        return web.flatten_web_events(self.web_hits, self.params.web_since, extra=True)
+        return self._keep(self._keep(web.flatten_web_events(self.web_hits, self.params.web_since, extra=True)))
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return web.sessionize(self.flat_hits)
+        return self._keep(web.sessionize(self.flat_hits))
 
     @cached_property
     def repaired_sessions(self) -> DataFrame:
-        return web.repair_attribution(self.sessions)
+        return self._keep(web.repair_attribution(self.sessions))
 
     @cached_property
     def classified_sessions(self) -> DataFrame:
-        return web.classify_sessions(self.repaired_sessions, self.sessions, self.params.cutover)
+        return self._keep(web.classify_sessions(self.repaired_sessions, self.sessions, self.params.cutover))
 
     @cached_property
     def bridge(self) -> DataFrame:
-        return web.bridge_orders(self.flat_hits)
+        return self._keep(web.bridge_orders(self.flat_hits))
 
     # ------------------------------------------------------------ advertising
     @cached_property
@@ -198,21 +205,38 @@ class Core:
 
     @cached_property
     def spend(self) -> DataFrame:
-        return sp.unify_spend(self.ad_stats, self.spend_lines)
+        return self._keep(sp.unify_spend(self.ad_stats, self.spend_lines))
 
     @cached_property
     def mapped_spend(self) -> DataFrame:
-        return sp.map_campaigns(self.spend, self.t.read("campaign_prefixes"), self.metros)
+        return self._keep(sp.map_campaigns(self.spend, self.t.read("campaign_prefixes"), self.metros))
 
     # ------------------------------------------------------------ economics
     @cached_property
     def item_economics(self) -> DataFrame:
-        return econ.order_item_economics(
+        return self._keep(econ.order_item_economics(
             self.order_items, self.orders, self.tickets, self.refunds, self.legacy_lines,
             self.legacy_orders, self.legacy_products, self.events_c, self.transactions,
             self.held_seats, self.transfer_roots, self.params,
-        )
+        ))
 
     @cached_property
     def bookings(self) -> DataFrame:
-        return econ.bookings(self.item_economics, self.events_c, self.identity)
+        return self._keep(econ.bookings(self.item_economics, self.events_c, self.identity))
+
+    # ------------------------------------------------------------ marts
+    @cached_property
+    def allocation(self) -> DataFrame:
+        return self._keep(marts.allocate_spend(self.mapped_spend, self.bookings, self.events_c))
+
+    @cached_property
+    def curve(self) -> DataFrame:
+        return self._keep(marts.booking_curve(self.events_c, self.bookings, self.allocation, self.params))
+
+    @cached_property
+    def event_econ(self) -> DataFrame:
+        return self._keep(marts.event_economics(self.spark, self.events_c, self.bookings, self.curve, self.params))
+
+    @cached_property
+    def peers(self) -> DataFrame:
+        return marts.peer_benchmarks(self.event_econ, self.params.as_of, self.params)

@@ -44,3 +44,14 @@ def local_session(app: str = "seatline", partitions: int = 8) -> SparkSession:
     )
     spark.sparkContext.setLogLevel("ERROR")
     return prepare(spark)
+
+
+def materialize(df):
+    """Cut a long lineage: a reliable checkpoint in the shared checkpoint folder.
+
+    Shared core tables (conformed events, matched ledger, transfers, allocations) feed
+    many outputs; writing them once keeps each downstream plan short and lets a lost
+    executor recompute from the checkpoint instead of from the raw logs.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
