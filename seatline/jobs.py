@@ -269,3 +269,23 @@ def event_economics(spark: SparkSession, base: str) -> DataFrame:
 
 def peer_benchmarks(spark: SparkSession, base: str) -> DataFrame:
     return _core(spark, base).peers
+
+
+def conform_orders(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).orders_c
+
+
+def customers(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).customers
+
+
+def daily_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).daily_kpis
+
+
+def paid_performance(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).paid_performance
+
+
+def reconcile_orders(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).reconciliation

@@ -16,6 +16,7 @@ from seatline.operators import conform as cf
 from seatline.operators import economics as econ
 from seatline.operators import identity as idn
 from seatline.operators import marts
+from seatline.operators import orders as ords
 from seatline.operators import payments as pay
 from seatline.operators import staging as st
 from seatline.operators import transfers as tr
@@ -240,3 +241,32 @@ class Core:
     @cached_property
     def peers(self) -> DataFrame:
         return marts.peer_benchmarks(self.event_econ, self.params.as_of, self.params)
+
+    @cached_property
+    def orders_c(self) -> DataFrame:
+        return self._keep(ords.conform_orders(
+            self.orders, self.order_items, self.refunds, self.legacy_orders, self.legacy_lines,
+            self.legacy_products, self.zip_metros, self.identity, self.transfer_roots,
+        ))
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return ords.customers(self.orders_c, self.bookings, self.events_c, self.bridge, self.classified_sessions)
+
+    @cached_property
+    def daily_kpis(self) -> DataFrame:
+        return ords.daily_kpis(
+            self.spark, self.sessions, self.classified_sessions, self.orders_c, self.bridge,
+            self.order_items_c, self.events_c, self.bookings,
+        )
+
+    @cached_property
+    def paid_performance(self) -> DataFrame:
+        return ords.paid_performance(
+            self.spend, self.mapped_spend, self.sessions, self.repaired_sessions, self.classified_sessions,
+            self.orders_c, self.bridge, self.bookings, self.params.cutover,
+        )
+
+    @cached_property
+    def reconciliation(self) -> DataFrame:
+        return ords.reconcile_orders(self.orders_c, self.transactions, self.refunds_c, self.params.cutover)
