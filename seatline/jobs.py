@@ -289,3 +289,59 @@ def paid_performance(spark: SparkSession, base: str) -> DataFrame:
 
 def reconcile_orders(spark: SparkSession, base: str) -> DataFrame:
     return _core(spark, base).reconciliation
+
+
+# ---------------------------------------------------------------- reports
+
+def campaign_pacing(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    from seatline.operators import reports as rep
+
+    return rep.campaign_pacing(Tables(spark, base).read("ad_stats"), as_of or DEFAULT.as_of)
+
+
+def top_search_terms(spark: SparkSession, base: str, as_of=None, k: int = 12) -> DataFrame:
+    from seatline.operators import reports as rep
+
+    return rep.top_search_terms(_core(spark, base).search_queries, as_of or DEFAULT.as_of, k)
+
+
+def daily_series(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    from seatline.operators import reports as rep
+
+    c = _core(spark, base)
+    return rep.daily_series(spark, c.classified_sessions, c.bridge, c.spend, as_of or DEFAULT.as_of)
+
+
+def compare_periods(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    from seatline.operators import reports as rep
+
+    return rep.compare_periods(spark, _core(spark, base).daily_kpis, as_of or DEFAULT.as_of)
+
+
+def segment_events(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).segments
+
+
+def sellout_scorecard(spark: SparkSession, base: str, by: str = "year", min_events: int = 1) -> DataFrame:
+    from seatline.operators import reports as rep
+
+    return rep.sellout_scorecard(_core(spark, base).segments, by, min_events)
+
+
+def sellout_timing(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.operators import reports as rep
+
+    return rep.sellout_timing(_core(spark, base).segments)
+
+
+def room_size_contrast(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.operators import reports as rep
+
+    return rep.room_size_contrast(_core(spark, base).segments)
+
+
+def search_consistency_audit(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    from seatline.operators import reports as rep
+
+    c = _core(spark, base)
+    return rep.search_consistency_audit(c.search_totals, c.search_pages, c.search_queries, as_of or DEFAULT.as_of)

@@ -18,6 +18,7 @@ from seatline.operators import identity as idn
 from seatline.operators import marts
 from seatline.operators import orders as ords
 from seatline.operators import payments as pay
+from seatline.operators import reports as rep
 from seatline.operators import staging as st
 from seatline.operators import transfers as tr
 from seatline.operators import spend as sp
@@ -270,3 +271,20 @@ class Core:
     @cached_property
     def reconciliation(self) -> DataFrame:
         return ords.reconcile_orders(self.orders_c, self.transactions, self.refunds_c, self.params.cutover)
+
+    # ------------------------------------------------------------ reports
+    @cached_property
+    def segments(self) -> DataFrame:
+        return self._keep(rep.segment_events(self.event_econ, self.venues_c))
+
+    @cached_property
+    def search_totals(self) -> DataFrame:
+        return st.search_totals_daily(self.t.entity_log("search", "totals"))
+
+    @cached_property
+    def search_pages(self) -> DataFrame:
+        return st.search_page_daily(self.t.entity_log("search", "page"))
+
+    @cached_property
+    def search_queries(self) -> DataFrame:
+        return st.stage_search_page_query(self.t.entity_log("search", "page_query"))
