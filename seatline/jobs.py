@@ -345,3 +345,43 @@ def search_consistency_audit(spark: SparkSession, base: str, as_of=None) -> Data
 
     c = _core(spark, base)
     return rep.search_consistency_audit(c.search_totals, c.search_pages, c.search_queries, as_of or DEFAULT.as_of)
+
+
+# ---------------------------------------------------------------- geographic targeting
+
+def bookable_inventory(spark: SparkSession, base: str) -> DataFrame:
+    return _core(spark, base).inventory
+
+
+def circle_coverage(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.operators import geo
+
+    c = _core(spark, base)
+    return geo.circle_coverage(c.inventory, c.geo_targets)
+
+
+def cluster_points(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.operators import geo
+
+    c = _core(spark, base)
+    return geo.cluster_points(geo.uncovered_listings(c.inventory, c.geo_targets), c.params.cluster_miles)
+
+
+def plan_radii(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.operators import geo
+
+    c = _core(spark, base)
+    return geo.plan_radii(c.inventory, c.geo_targets, c.params)
+
+
+def promotion_streaks(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.operators import geo
+
+    return geo.promotion_streaks(Tables(spark, base).read("geo_targets"), DEFAULT)
+
+
+def radius_sync_plan(spark: SparkSession, base: str, previous_count: int | None = None) -> DataFrame:
+    from seatline.operators import geo
+
+    c = _core(spark, base)
+    return geo.radius_sync_plan(spark, c.inventory, c.geo_targets, c.params, previous_count)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatline.config import Params
 from seatline.operators import conform as cf
 from seatline.operators import economics as econ
+from seatline.operators import geo
 from seatline.operators import identity as idn
 from seatline.operators import marts
 from seatline.operators import orders as ords
@@ -288,3 +289,12 @@ class Core:
     @cached_property
     def search_queries(self) -> DataFrame:
         return st.stage_search_page_query(self.t.entity_log("search", "page_query"))
+
+    # ------------------------------------------------------------ geographic targeting
+    @cached_property
+    def geo_targets(self) -> DataFrame:
+        return self.t.read("geo_targets")
+
+    @cached_property
+    def inventory(self) -> DataFrame:
+        return self._keep(geo.bookable_inventory(self.events, self.tickets, self.venues_c, self.params.as_of))
