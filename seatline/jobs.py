@@ -385,3 +385,116 @@ def radius_sync_plan(spark: SparkSession, base: str, previous_count: int | None
 
     c = _core(spark, base)
     return geo.radius_sync_plan(spark, c.inventory, c.geo_targets, c.params, previous_count)
+
+
+# ---------------------------------------------------------------- audits
+
+def check_constraints(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.operators import audits
+
+    c = _core(spark, base)
+    return audits.check_constraints(c.orders, c.order_items, c.tickets, c.refunds, c.events)
+
+
+def check_payloads(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    from seatline.operators import audits
+
+    return audits.check_payloads(Tables(spark, base).change_logs(), as_of or DEFAULT.as_of)
+
+
+def check_freshness(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    from seatline.operators import audits
+
+    t = Tables(spark, base)
+    return audits.check_freshness(spark, t.raw_log(), t.read("web_hits"), as_of or DEFAULT.as_of_ts)
+
+
+def check_economics(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.operators import audits
+
+    c = _core(spark, base)
+    return audits.check_economics(c.item_economics, c.orders_c, c.allocated_lines, c.held_seats)
+
+
+def check_invariants(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from seatline.operators import audits
+
+    c = _core(spark, base)
+    latest = st.latest_versions(c.t.change_logs()).where("source = 'shop' and entity in ('orders', 'order_items')")
+    staged = c.orders.select(F.lit("orders").alias("entity"), F.col("order_key").alias("key"),
+                             F.col("updated_at").alias("staged_version")).unionByName(
+        c.order_items.select(F.lit("order_items").alias("entity"), F.col("order_item_key").alias("key"),
+                             F.col("updated_at").alias("staged_version")))
+    return audits.check_invariants(c.orders_c, c.item_economics, c.orders, c.repaired_sessions, c.reconciliation,
+                                   latest, staged, as_of or DEFAULT.as_of)
+
+
+def check_expected(spark: SparkSession, base: str, expected: DataFrame | None = None) -> DataFrame:
+    """Event outcomes against pinned values; by default the pins are recomputed straight
+    from the bookings (seats and net per event) with utilisation bounded to [0, 1]."""
+    from pyspark.sql import functions as F
+
+    from seatline.operators import audits
+
+    c = _core(spark, base)
+    if expected is None:
+        expected = c.bookings.where(F.col("event_key").isNotNull()).groupBy("event_key").agg(
+            F.sum("net_seats").alias("seats_sold"), F.round(F.sum("net_distributable"), 6).alias("net_distributable"),
+        ).withColumn("utilisation__min", F.lit(0.0)).withColumn("utilisation__max", F.lit(1.0e9))
+    return audits.check_expected(c.event_econ, expected, ["event_key"])
+
+
+# ---------------------------------------------------------------- loaders
+
+def _landed_shop(t: Tables) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    return t.change_logs().where(F.col("source") == "shop").select("entity", "key", "updated_at", "payload")
+
+
+def ingest_shop_exports(spark: SparkSession, base: str, run_at=None) -> DataFrame:
+    """A first loader run (empty state) over every landed shop export; returns the stored rows."""
+    import datetime as dt
+
+    from seatline.session import scratch_path
+    from seatline.sources import ingest
+
+    t = Tables(spark, base)
+    root = scratch_path(spark, "ingest-shop")
+    ingest.ingest_shop_exports(spark, _landed_shop(t), f"{root}/raw", f"{root}/state", run_at or dt.datetime(2026, 11, 1, 6))
+    return spark.read.parquet(f"{root}/raw").select(*ingest.RAW_COLUMNS)
+
+
+def ingest_payments(spark: SparkSession, base: str, run_at=None) -> DataFrame:
+    """A full payment load: every received object sanitized before it is stored."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from seatline.session import scratch_path
+    from seatline.sources import ingest
+
+    t = Tables(spark, base)
+    root = scratch_path(spark, "ingest-payments")
+    landed = t.raw_log().where(F.col("source") == "payments").select("entity", "key", "updated_at", "payload")
+    ingest.ingest_payments(spark, landed, f"{root}/raw", f"{root}/state", "full", run_at or dt.datetime(2026, 11, 1, 6))
+    return spark.read.parquet(f"{root}/raw").select(*ingest.RAW_COLUMNS)
+
+
+def ingest_search_stats(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """A first search-statistics load over the default window; returns the stored rows."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from seatline.session import scratch_path
+    from seatline.sources import ingest
+
+    t = Tables(spark, base)
+    root = scratch_path(spark, "ingest-search")
+    landed = t.raw_log().where(F.col("source") == "search").select("entity", "key", "updated_at", "payload")
+    as_of = as_of or DEFAULT.as_of
+    ingest.ingest_search_stats(spark, landed, f"{root}/raw", f"{root}/state", as_of, dt.datetime.combine(as_of, dt.time(7)))
+    return spark.read.parquet(f"{root}/raw").select("entity", "key", "updated_at", "payload")

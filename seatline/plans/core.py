@@ -216,11 +216,19 @@ class Core:
 
     # ------------------------------------------------------------ economics
     @cached_property
-    def item_economics(self) -> DataFrame:
-        return self._keep(econ.order_item_economics(
+    def allocated_lines(self) -> DataFrame:
+        """Lines with order amounts allocated, before transfers move money."""
+        stripe = econ.ledger_by_order(self.transactions)
+        lines = econ.line_inputs(
             self.order_items, self.orders, self.tickets, self.refunds, self.legacy_lines,
-            self.legacy_orders, self.legacy_products, self.events_c, self.transactions,
-            self.held_seats, self.transfer_roots, self.params,
+            self.legacy_orders, self.legacy_products, self.events_c, stripe,
+        )
+        return self._keep(econ.allocate_order_amounts(lines, self.params))
+
+    @cached_property
+    def item_economics(self) -> DataFrame:
+        return self._keep(econ.finish(
+            econ.settle_transfers(self.allocated_lines, self.held_seats, self.transfer_roots), self.params
         ))
 
     @cached_property
