@@ -498,3 +498,61 @@ def ingest_search_stats(spark: SparkSession, base: str, as_of=None) -> DataFrame
     as_of = as_of or DEFAULT.as_of
     ingest.ingest_search_stats(spark, landed, f"{root}/raw", f"{root}/state", as_of, dt.datetime.combine(as_of, dt.time(7)))
     return spark.read.parquet(f"{root}/raw").select("entity", "key", "updated_at", "payload")
+
+
+# ---------------------------------------------------------------- streams and incremental refresh
+
+def latest_versions_stream(spark: SparkSession, base: str, files_per_batch: int = 64) -> DataFrame:
+    """Both change logs landed as load-day files and reduced by the streaming job."""
+    from seatline.session import scratch_path
+    from seatline.streaming import latest
+
+    root = scratch_path(spark, "latest-stream")
+    latest.land_change_logs(Tables(spark, base).change_logs(), f"{root}/landed")
+    latest.run_latest_stream(spark, f"{root}/landed", f"{root}/updates", f"{root}/checkpoint", files_per_batch)
+    return latest.read_latest(spark, f"{root}/updates")
+
+
+def _refresh_dates(end, days: int):
+    import datetime as dt
+
+    return [end - dt.timedelta(days=i) for i in range(days - 1, -1, -1)]
+
+
+def web_sessions_incremental(spark: SparkSession, base: str, as_of=None, runs: int = 3) -> DataFrame:
+    """An initial build of the stored sessions, then daily refresh runs (and a replay of
+    the last), as the scheduled job does; returns the stored table."""
+    import datetime as dt
+
+    from seatline.session import scratch_path
+    from seatline.streaming import incremental
+
+    as_of = as_of or DEFAULT.as_of
+    hits = Tables(spark, base).read("web_hits")
+    path = scratch_path(spark, "sessions")
+    last = as_of - dt.timedelta(days=1)
+    first_run = last - dt.timedelta(days=runs)
+    span = (first_run - DEFAULT.web_since).days
+    incremental.refresh_sessions(spark, hits, path, first_run, span, DEFAULT.web_since, DEFAULT.cutover)
+    for d in _refresh_dates(last, runs) + [last]:
+        incremental.refresh_sessions(spark, hits, path, d, DEFAULT.lookback_days, DEFAULT.web_since, DEFAULT.cutover)
+    return spark.read.parquet(path)
+
+
+def order_bridge_incremental(spark: SparkSession, base: str, as_of=None, runs: int = 3) -> DataFrame:
+    """A first merge up to a few days before the run date, then daily insert-only merges
+    over the lookback and a replay of the last run; returns the stored bridge."""
+    import datetime as dt
+
+    from seatline.session import scratch_path
+    from seatline.streaming import incremental
+
+    as_of = as_of or DEFAULT.as_of
+    hits = Tables(spark, base).read("web_hits")
+    path = scratch_path(spark, "bridge")
+    last = as_of - dt.timedelta(days=1)
+    incremental.merge_bridge(spark, hits, path, last - dt.timedelta(days=runs), DEFAULT.lookback_days, DEFAULT.web_since,
+                             first_run=True)
+    for d in _refresh_dates(last, runs) + [last]:
+        incremental.merge_bridge(spark, hits, path, d, DEFAULT.lookback_days, DEFAULT.web_since)
+    return spark.read.parquet(path).select("order_key", "session_key", "purchased_at")
