@@ -556,3 +556,23 @@ def order_bridge_incremental(spark: SparkSession, base: str, as_of=None, runs: i
     for d in _refresh_dates(last, runs) + [last]:
         incremental.merge_bridge(spark, hits, path, d, DEFAULT.lookback_days, DEFAULT.web_since)
     return spark.read.parquet(path).select("order_key", "session_key", "purchased_at")
+
+
+# ---------------------------------------------------------------- whole runs
+
+def nightly_build(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.plans import builds
+
+    return builds.nightly_build(spark, base, DEFAULT)
+
+
+def hourly_build(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.plans import builds
+
+    return builds.hourly_build(spark, base, DEFAULT)
+
+
+def morning_brief(spark: SparkSession, base: str) -> DataFrame:
+    from seatline.plans import builds
+
+    return builds.morning_brief(spark, base, DEFAULT)
