@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from seatline.config import BUSINESS_ZONE, LEGACY_PAID_STATUSES
 from seatline.functions.columns import as_double, business_date
@@ -28,11 +27,12 @@ def nearest_metro(points: DataFrame, metros: DataFrame, *, key: str, lat: str, l
         F.col("center_longitude").alias("_m_lon"),
         F.col("radius_miles").cast("double").alias("_m_miles"),
     )
-    max_miles = circles.agg(F.max("_m_miles")).first()[0] or 0.0
+    stats = circles.agg(F.max("_m_miles"), F.count(F.lit(1))).first()
+    max_miles, n_metros = stats[0] or 0.0, stats[1]
     pts = points.select(F.col(key).alias("_p_key"), F.col(lat).alias("_p_lat"), F.col(lon).alias("_p_lon"))
     pairs = points_in_circles(
         pts, circles, point_lat="_p_lat", point_lon="_p_lon", circle_lat="_m_lat",
-        circle_lon="_m_lon", circle_miles="_m_miles", max_miles=float(max_miles),
+        circle_lon="_m_lon", circle_miles="_m_miles", max_miles=float(max_miles), circle_count=n_metros,
     )
     best = pairs.groupBy("_p_key").agg(
         F.min(F.struct("distance_miles", "_m_key")).alias("_b")

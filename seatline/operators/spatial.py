@@ -80,6 +80,8 @@ def points_in_circles(
     if broadcast_limit is not None:
         n = circle_count if circle_count is not None else cir.count()
         small = n <= broadcast_limit
+    elif circle_count is not None:
+        small = False
     if small:
         joined = pts.join(F.broadcast(cir), how="inner")
         return joined.withColumn("distance_miles", dist).where(

@@ -175,7 +175,7 @@ class Core:
     @cached_property
     def flat_hits(self) -> DataFrame:
         """Flattened hits with the ecommerce id and value kept for purchase work."""
-        return self._keep(self._keep(web.flatten_web_events(self.web_hits, self.params.web_since, extra=True)))
+        return self._keep(web.flatten_web_events(self.web_hits, self.params.web_since, extra=True))
 
     @cached_property
     def sessions(self) -> DataFrame:

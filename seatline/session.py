@@ -47,11 +47,13 @@ def local_session(app: str = "seatline", partitions: int = 8) -> SparkSession:
 
 
 def materialize(df):
-    """Cut a long lineage: a reliable checkpoint in the shared checkpoint folder.
+    """Cut a long lineage with a reliable checkpoint in the shared checkpoint folder.
 
     Shared core tables (conformed events, matched ledger, transfers, allocations) feed
-    many outputs; writing them once keeps each downstream plan short and lets a lost
-    executor recompute from the checkpoint instead of from the raw logs.
+    many outputs; checkpointing them keeps each downstream plan short (analysis and
+    optimization of the full lineage would otherwise repeat in every consumer) and
+    lets a lost executor recompute from the checkpoint files instead of from the raw
+    logs. An eager reliable checkpoint computes the table in one job.
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
