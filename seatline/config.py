@@ -6,7 +6,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # The business day and local wall time of the company.
 BUSINESS_ZONE = "America/New_York"
@@ -65,7 +65,6 @@ class Params:
     max_inventory_drop: float = 0.5
     # social-ads connector account; None means no connector feed is present
     connector_account: int | None = None
-    extra: dict = field(default_factory=dict)
 
     @property
     def as_of_ts(self) -> dt.datetime:

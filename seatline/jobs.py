@@ -83,10 +83,25 @@ def stage_search_page_query(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- payments, conform, transfers
 
+_CORES: dict = {}
+
+
 def _core(spark: SparkSession, base: str, params: Params | None = None):
+    """The warehouse graph for these tables, shared by the jobs of one Spark application.
+
+    Shared core tables are materialized once per application and reused by every
+    later job over the same folder and parameters, as a build reuses the core tables it
+    wrote. A new application (or other tables or parameters) starts a new graph.
+    """
     from seatline.plans.core import Core
 
-    return Core(spark, base, params or DEFAULT)
+    params = params or DEFAULT
+    key = (spark.sparkContext.applicationId, base, params)
+    core = _CORES.get(key)
+    if core is None:
+        core = Core(spark, base, params)
+        _CORES[key] = core
+    return core
 
 
 def sanitize_payments(spark: SparkSession, base: str) -> DataFrame:

@@ -95,9 +95,12 @@ def check_freshness(spark, raw: DataFrame, hits: DataFrame, as_of: dt.datetime)
         F.timestamp_micros(F.max("event_timestamp")).alias("newest")).select(
         F.lit("sessions").alias("check_name"), "newest", F.lit(3).alias("limit_days"))
     u = orders.unionByName(search).unionByName(sessions)
-    age = F.floor((F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("newest")) / F.lit(3_600_000_000)).cast("bigint")
+    run = F.lit(as_of).cast("timestamp")
+    age = F.timestamp_diff("HOUR", F.col("newest"), run).cast("bigint")
+    age_micros = F.unix_micros(run) - F.unix_micros("newest")
+    limit_micros = F.col("limit_days").cast("bigint") * F.lit(86_400_000_000)
     return u.select("check_name", "newest", age.alias("age_hours"), F.col("limit_days").cast("int"),
-                    (F.col("newest").isNull() | (age > F.col("limit_days") * 24)).alias("stale"))
+                    (F.col("newest").isNull() | (age_micros > limit_micros)).alias("stale"))
 
 
 def check_economics(economics: DataFrame, orders_c: DataFrame, items_inputs: DataFrame, held: DataFrame) -> DataFrame:

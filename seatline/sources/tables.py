@@ -20,9 +20,13 @@ class Tables:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = prepare(spark)
         self.base = base
+        self._scans: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.base, f"{name}.parquet"))
+        """The table's scan; one DataFrame per table, so file listing happens once."""
+        if name not in self._scans:
+            self._scans[name] = self.spark.read.parquet(os.path.join(self.base, f"{name}.parquet"))
+        return self._scans[name]
 
     def raw_log(self) -> DataFrame:
         return self.read("raw_log")
