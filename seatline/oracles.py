@@ -6,7 +6,7 @@ independently of the Spark code it checks.
 
 from __future__ import annotations
 
-LATEST_VERSIONS = """
+LATEST_VERSIONS = r"""
 with logs as (
   select source, entity, key, updated_at, payload, _loaded_at from raw_log
   union all
@@ -20,7 +20,7 @@ with logs as (
 select source, entity, key, updated_at, payload, _loaded_at from ranked where rn = 1
 """
 
-STAGE_LEGACY_LINES = """
+STAGE_LEGACY_LINES = r"""
 select distinct 'woo-li-' || cast(id as varchar) as order_item_key,
   'woo-' || cast(order_id as varchar) as order_key,
   cast(product_id as varchar) as woo_product_id, name as item_name, quantity,
@@ -30,7 +30,7 @@ select distinct 'woo-li-' || cast(id as varchar) as order_item_key,
 from legacy_lines
 """
 
-STAGE_LEGACY_PRODUCTS = """
+STAGE_LEGACY_PRODUCTS = r"""
 select cast(id as varchar) as woo_product_id, name, type,
   cast(venue_id as varchar) as woo_venue_id, cast(tribe_wooticket_for_event as varchar) as woo_event_id,
   ticket_capacity, regular_price,
@@ -40,7 +40,7 @@ select cast(id as varchar) as woo_product_id, name, type,
 from legacy_products
 """
 
-NEAREST_METRO_ZIPS = """
+NEAREST_METRO_ZIPS = r"""
 with latest as (
   select key, payload, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
   from metro_log
@@ -63,9 +63,139 @@ select z.zip_code, i.metro_key, i.dist as distance_miles
 from zip_points z left join inside i on i.zip_code = z.zip_code and i.rn = 1
 """
 
+
+STAGE_LEGACY_ORDERS = r"""
+with one as (
+  select *, row_number() over (partition by id order by date_updated_gmt desc) rn from legacy_orders
+)
+select 'woo-' || cast(id as varchar) as order_key, cast(id as varchar) as woo_order_id, status,
+  date_created_gmt as created_at, date_paid_gmt as paid_at, date_updated_gmt as updated_at, currency, total,
+  discount_total as discount, cast(customer_id as varchar) as woo_customer_id,
+  case when parent_id is null or parent_id = 0 then null else 'woo-' || cast(parent_id as varchar) end as parent_order_key,
+  billing_city, billing_state, billing_postcode as billing_zip
+from one where rn = 1
+"""
+
+STAGE_LEGACY_EVENTS = r"""
+select cast(id as varchar) as woo_event_id, title, status, url, event_utc_start_date as start_at, event_cost,
+  cast(venue.venue_id as varchar) as woo_venue_id, cast(organizer_id as varchar) as woo_organizer_id,
+  cast(try_strptime(event_start_date, '%Y-%m-%d %H:%M:%S') as date) as event_date,
+  case when trim(event_timezone) = '' then null else event_timezone end as event_timezone
+from legacy_events
+"""
+
+STAGE_ORDERS = r"""
+with ranked as (
+  select *, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'shop' and entity = 'orders'
+), latest as (
+  select key, updated_at,
+    case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+  from ranked where rn = 1
+)
+select key as order_key, j->>'orderNumber' as order_number, j->>'status' as status, j->>'source' as source,
+  j->>'currency' as currency,
+  try_cast(regexp_replace(j->>'createdAt', '(\.\d{6})\d+', '\1') as timestamptz) as created_at,
+  try_cast(regexp_replace(j->>'paidAt', '(\.\d{6})\d+', '\1') as timestamptz) as paid_at,
+  updated_at,
+  try_cast(j->>'subtotalCents' as double) / 100 as subtotal, try_cast(j->>'discountCents' as double) / 100 as discount,
+  try_cast(j->>'serviceFeeCents' as double) / 100 as service_fee,
+  try_cast(j->>'giftCardAmountCents' as double) / 100 as gift_card_applied,
+  try_cast(j->>'totalCents' as double) / 100 as total,
+  j->>'promoCode' as promo_code, j->>'customerHash' as customer_hash, j->>'billingZip' as billing_zip,
+  lower(j->>'checkoutSessionKey') as checkout_session_key, j->>'stripeCheckoutSessionId' as stripe_checkout_session_id,
+  j->>'wordpressOrderId' as wordpress_order_id
+from latest
+"""
+
+SEARCH_TOTALS_DAILY = r"""
+with ranked as (
+  select *, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'search' and entity = 'totals'
+), latest as (
+  select payload::json as j from ranked
+  where rn = 1 and json_valid(payload) and json_type(payload::json) = 'OBJECT'
+)
+select j->>'property' as property, cast(j->>'date' as date) as date,
+  coalesce(try_cast(j->>'clicks' as bigint), 0) as clicks, coalesce(try_cast(j->>'impressions' as bigint), 0) as impressions,
+  try_cast(j->>'ctr' as double) as ctr, try_cast(j->>'position' as double) as position
+from latest
+"""
+
+TOP_SEARCH_TERMS = r"""
+with ranked as (
+  select *, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'search' and entity = 'page_query'
+), latest as (
+  select payload::json as j from ranked
+  where rn = 1 and json_valid(payload) and json_type(payload::json) = 'OBJECT'
+), g as (
+  select j->>'query' as query, sum(coalesce(try_cast(j->>'clicks' as bigint), 0)) as clicks,
+    sum(coalesce(try_cast(j->>'impressions' as bigint), 0)) as impressions
+  from latest
+  where cast(j->>'date' as date) between date '2026-10-25' and date '2026-10-31'
+  group by 1
+)
+select cast(row_number() over (order by clicks desc, query asc nulls last) as integer) as rank, query,
+  cast(clicks as bigint) as clicks, cast(impressions as bigint) as impressions
+from g order by clicks desc, query asc nulls last limit 12
+"""
+
+BRIDGE_ORDERS = r"""
+with hits as (
+  select event_timestamp, user_pseudo_id,
+    (list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value as sid,
+    (list_filter(event_params, lambda p: p.key = 'transaction_id'))[1].value.string_value as tid_param,
+    ecommerce.transaction_id as tid_ecom
+  from web_hits
+  where event_name = 'purchase' and regexp_full_match(shard, '\d{8}') and event_date >= '20250101'
+), keyed as (
+  select event_timestamp,
+    user_pseudo_id || '.' || cast(coalesce(sid.int_value, try_cast(trim(sid.string_value) as bigint)) as varchar) as session_key,
+    trim(coalesce(tid_ecom, tid_param)) as tid
+  from hits
+  where user_pseudo_id is not null and coalesce(sid.int_value, try_cast(trim(sid.string_value) as bigint)) is not null
+), orders as (
+  select *, case
+      when regexp_full_match(tid, '[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}') then lower(tid)
+      when regexp_full_match(tid, '\d+') then 'woo-' || tid end as order_key
+  from keyed
+), ranked as (
+  select *, row_number() over (partition by order_key order by event_timestamp, session_key) rn,
+    count(*) over (partition by order_key) as purchase_hits
+  from orders where order_key is not null
+)
+select order_key, session_key, make_timestamp(event_timestamp) as purchased_at, purchase_hits
+from ranked where rn = 1
+"""
+
+PROMOTION_STREAKS = r"""
+with runs as (
+  select run_at from (select distinct run_at from geo_targets) order by run_at desc limit 12
+), h as (
+  select round(lat, 2) as lat2, round(lng, 2) as lng2, g.run_at, max(coalesce(classes, 0)) as classes
+  from geo_targets g join runs using (run_at)
+  where kind = 'radius'
+  group by 1, 2, 3
+), ranked as (
+  select *, row_number() over (partition by lat2, lng2 order by run_at desc) k from h
+)
+select lat2, lng2, count(*) as runs_seen,
+  case when count(*) >= 4 then min(case when k <= 4 then classes end) end as last4_min,
+  count(*) >= 4 and min(case when k <= 4 then classes end) >= 13 as promoted
+from ranked group by 1, 2
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
     "stage_legacy_products": STAGE_LEGACY_PRODUCTS,
     "nearest_metro_zips": NEAREST_METRO_ZIPS,
+    "stage_legacy_orders": STAGE_LEGACY_ORDERS,
+    "stage_legacy_events": STAGE_LEGACY_EVENTS,
+    "stage_orders": STAGE_ORDERS,
+    "search_totals_daily": SEARCH_TOTALS_DAILY,
+    "top_search_terms": TOP_SEARCH_TERMS,
+    "bridge_orders": BRIDGE_ORDERS,
+    "promotion_streaks": PROMOTION_STREAKS,
 }

@@ -20,7 +20,7 @@ def _norm(v):
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_query_matches_oracle(spark, data_dir, name):
-    base = os.path.join(data_dir, "sf0.001")
+    base = os.path.join(data_dir, os.environ.get("ORACLE_SF", "sf0.001"))
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for f in os.listdir(base):
