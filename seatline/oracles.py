@@ -186,6 +186,126 @@ select lat2, lng2, count(*) as runs_seen,
 from ranked group by 1, 2
 """
 
+
+SESSIONIZE = r"""
+with h as (
+  select *,
+    (list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value as sid,
+    (list_filter(event_params, lambda p: p.key = 'page_location'))[1].value.string_value as page_location,
+    (list_filter(event_params, lambda p: p.key = 'source'))[1].value.string_value as ep_source0,
+    (list_filter(event_params, lambda p: p.key = 'medium'))[1].value.string_value as ep_medium0,
+    (list_filter(event_params, lambda p: p.key = 'campaign'))[1].value.string_value as ep_campaign0,
+    (list_filter(event_params, lambda p: p.key = 'session_engaged'))[1].value as eng
+  from web_hits
+  where regexp_full_match(shard, '\d{8}') and event_date >= '20250101'
+), f as (
+  select user_pseudo_id, coalesce(sid.int_value, try_cast(trim(sid.string_value) as bigint)) as ga_session_id,
+    make_timestamp(event_timestamp) as ts, strptime(event_date, '%Y%m%d')::date as d, event_name, page_location,
+    case when lower(trim(ep_source0)) in ('', '(not set)') then null else ep_source0 end as ep_source,
+    case when lower(trim(ep_medium0)) in ('', '(not set)') then null else ep_medium0 end as ep_medium,
+    case when lower(trim(ep_campaign0)) in ('', '(not set)') then null else ep_campaign0 end as ep_campaign,
+    coalesce(eng.int_value, try_cast(trim(eng.string_value) as bigint)) as engaged,
+    case when lower(trim(session_traffic_source_last_click.manual_campaign.source)) in ('', '(not set)') then null
+         else session_traffic_source_last_click.manual_campaign.source end as lc_source,
+    case when lower(trim(session_traffic_source_last_click.manual_campaign.medium)) in ('', '(not set)') then null
+         else session_traffic_source_last_click.manual_campaign.medium end as lc_medium,
+    case when lower(trim(session_traffic_source_last_click.manual_campaign.campaign_name)) in ('', '(not set)') then null
+         else session_traffic_source_last_click.manual_campaign.campaign_name end as lc_campaign,
+    session_traffic_source_last_click.google_ads_campaign.campaign_id as gid,
+    session_traffic_source_last_click.google_ads_campaign.campaign_name as gname,
+    collected_traffic_source.gclid as gclid, device.category as device_category,
+    case when lower(trim(geo.country)) in ('', '(not set)') then null else geo.country end as country,
+    case when lower(trim(geo.region)) in ('', '(not set)') then null else geo.region end as region,
+    case when lower(trim(geo.city)) in ('', '(not set)') then null else geo.city end as city
+  from h
+)
+select user_pseudo_id || '.' || cast(ga_session_id as varchar) as session_key, user_pseudo_id,
+  min(ts) as session_start_at, min(d) as session_date,
+  arg_min(page_location, (ts, page_location)) filter (where page_location is not null) as landing_page,
+  coalesce(max(lc_source), arg_min(ep_source, (ts, ep_source)) filter (where ep_source is not null)) as raw_source,
+  coalesce(max(lc_medium), arg_min(ep_medium, (ts, ep_medium)) filter (where ep_medium is not null)) as raw_medium,
+  coalesce(max(lc_campaign), arg_min(ep_campaign, (ts, ep_campaign)) filter (where ep_campaign is not null)) as campaign,
+  max(gid) as google_ads_campaign_id, max(gname) as google_ads_campaign_name, max(gclid) as gclid,
+  coalesce(bool_or(engaged = 1), false) as engaged, count(*) filter (where event_name = 'page_view') as page_views,
+  min(device_category) as device_category, min(country) as country, min(region) as region, min(city) as city
+from f
+where user_pseudo_id is not null and ga_session_id is not null
+group by user_pseudo_id, ga_session_id
+"""
+
+CONFORM_TICKETS = r"""
+with t as (
+  select key, payload, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'shop' and entity = 'tickets'
+), o as (
+  select key, payload, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'shop' and entity = 'orders'
+), tickets as (
+  select key as ticket_key,
+    case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+  from t where rn = 1
+), orders as (
+  select key as order_key,
+    case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+  from o where rn = 1
+)
+select ticket_key, t.j->>'orderKey' as order_key, t.j->>'eventKey' as event_key, t.j->>'status' as status,
+  case when o.j->>'source' = 'wordpressImport' then 'legacy' else 'current' end as era,
+  cast(timezone('America/New_York',
+    try_cast(regexp_replace(o.j->>'createdAt', '(\.\d{6})\d+', '\1') as timestamptz)) as date) as business_date
+from tickets t left join orders o on o.order_key = t.j->>'orderKey'
+"""
+
+CONFORM_INSTRUCTORS = r"""
+with r as (
+  select key, payload, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'shop' and entity = 'instructors'
+), cur as (
+  select key as instructor_key,
+    case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+  from r where rn = 1
+)
+select instructor_key, j->>'name' as name, j->>'city' as city, j->>'state' as state,
+  j->>'wordpressSourceId' as wordpress_source_id, 'cms' as instructor_source
+from cur
+union all
+select 'woo-org-' || cast(oid as varchar), null, null, null, cast(oid as varchar), 'woo_archive'
+from (select distinct organizer_id as oid from legacy_events where organizer_id is not null)
+where cast(oid as varchar) not in (select j->>'wordpressSourceId' from cur where j->>'wordpressSourceId' is not null)
+"""
+
+CAMPAIGN_PACING = r"""
+with latest as (
+  select campaign_id, arg_max(campaign_name, (_data_date, segments_date, segments_ad_network_type)) as campaign_name,
+    arg_max(campaign_status, (_data_date, segments_date, segments_ad_network_type)) as status,
+    arg_max(campaign_budget_id, (_data_date, segments_date, segments_ad_network_type)) as budget_id,
+    arg_max(campaign_budget_amount_micros, (_data_date, segments_date, segments_ad_network_type)) / 1e6 as daily_budget
+  from ad_stats group by campaign_id
+), sums as (
+  select campaign_id,
+    sum(case when segments_date = date '2026-10-31' then metrics_cost_micros else 0 end) / 1e6 as cost_yesterday,
+    sum(case when segments_date between date '2026-10-25' and date '2026-10-31' then metrics_cost_micros else 0 end) / 1e6 as cost_7d,
+    sum(case when segments_date between date '2026-10-25' and date '2026-10-31' then metrics_clicks else 0 end) as clicks_7d,
+    sum(case when segments_date between date '2026-10-25' and date '2026-10-31' then metrics_impressions else 0 end) as impressions_7d,
+    sum(case when segments_date between date '2026-10-25' and date '2026-10-31' then metrics_conversions else 0 end) as conversions_7d
+  from ad_stats group by campaign_id
+), per as (
+  select l.*, cost_yesterday, cost_7d, clicks_7d, impressions_7d, conversions_7d
+  from sums join latest l using (campaign_id)
+)
+select cast(row_number() over (order by cost_7d desc, campaign_id) as integer) as rank, campaign_id, campaign_name, status,
+  daily_budget, cost_yesterday, cost_7d, cast(clicks_7d as bigint) as clicks_7d, cast(impressions_7d as bigint) as impressions_7d,
+  conversions_7d, clicks_7d / nullif(impressions_7d, 0) as ctr_7d, cost_7d / nullif(clicks_7d, 0) as cpc_7d,
+  case when impressions_7d = 0 then 'no_impressions_7d' when cost_yesterday >= 0.95 * daily_budget then 'budget_95'
+       when coalesce(status, '') != 'ENABLED' then 'status' end as flag
+from per
+union all
+select null, null, null, null, (select sum(b) from (select budget_id, max(daily_budget) as b from per where budget_id is not null group by 1)),
+  sum(cost_yesterday), sum(cost_7d), cast(sum(clicks_7d) as bigint), cast(sum(impressions_7d) as bigint), sum(conversions_7d),
+  sum(clicks_7d) / nullif(sum(impressions_7d), 0), sum(cost_7d) / nullif(sum(clicks_7d), 0), null
+from per
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -198,4 +318,8 @@ ORACLES: dict[str, str] = {
     "top_search_terms": TOP_SEARCH_TERMS,
     "bridge_orders": BRIDGE_ORDERS,
     "promotion_streaks": PROMOTION_STREAKS,
+    "sessionize": SESSIONIZE,
+    "conform_tickets": CONFORM_TICKETS,
+    "conform_instructors": CONFORM_INSTRUCTORS,
+    "campaign_pacing": CAMPAIGN_PACING,
 }
