@@ -306,6 +306,44 @@ select null, null, null, null, (select sum(b) from (select budget_id, max(daily_
 from per
 """
 
+
+TRANSFER_ROOTS = r"""
+with o as (
+  select * from (select *, row_number() over (partition by id order by date_updated_gmt desc) rn from legacy_orders) where rn = 1
+), tl as (
+  select distinct l.id, l.order_id, l.quantity, l.total
+  from legacy_lines l join legacy_products p on p.id = l.product_id
+  where p.tribe_wooticket_for_event is not null
+), nodes as (
+  select id, nullif(parent_id, 0) as parent_id,
+    case when status in ('completed', 'processing', 'refunded') and total > 0 then 'root'
+         when status in ('completed', 'processing', 'refunded') and total = 0 and nullif(parent_id, 0) is not null
+              and exists (select 1 from tl where tl.order_id = o.id and tl.total > 0) then 'transfer' end as kind,
+    coalesce(date_paid_gmt, date_created_gmt) as ts
+  from o
+), n as (select * from nodes where kind is not null),
+t as (select * from nodes where kind = 'transfer'),
+w as (
+  select t.id, t.parent_id, t.ts,
+    n1.kind k1, n1.parent_id p1, n2.kind k2, n2.parent_id p2, n3.kind k3, n3.parent_id p3,
+    n4.kind k4, n4.parent_id p4, n5.kind k5
+  from t
+  left join n n1 on n1.id = t.parent_id
+  left join n n2 on n2.id = n1.parent_id and n1.kind = 'transfer'
+  left join n n3 on n3.id = n2.parent_id and n2.kind = 'transfer'
+  left join n n4 on n4.id = n3.parent_id and n3.kind = 'transfer'
+  left join n n5 on n5.id = n4.parent_id and n4.kind = 'transfer'
+)
+select 'woo-' || cast(id as varchar) as order_key, 'woo-' || cast(parent_id as varchar) as parent_order_key,
+  'woo-' || cast(case when k1 = 'root' then parent_id when k2 = 'root' then p1 when k3 = 'root' then p2
+                      when k4 = 'root' then p3 when k5 = 'root' then p4 end as varchar) as root_order_key,
+  cast(case when k1 = 'root' then 1 when k2 = 'root' then 2 when k3 = 'root' then 3 when k4 = 'root' then 4
+            when k5 = 'root' then 5 end as integer) as depth,
+  ts as transferred_at,
+  (select sum(coalesce(quantity, 1)) from tl where tl.order_id = w.id) as ticket_seats
+from w
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -322,4 +360,5 @@ ORACLES: dict[str, str] = {
     "conform_tickets": CONFORM_TICKETS,
     "conform_instructors": CONFORM_INSTRUCTORS,
     "campaign_pacing": CAMPAIGN_PACING,
+    "transfer_roots": TRANSFER_ROOTS,
 }
