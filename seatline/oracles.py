@@ -344,6 +344,40 @@ select 'woo-' || cast(id as varchar) as order_key, 'woo-' || cast(parent_id as v
 from w
 """
 
+
+REPAIR_ATTRIBUTION = r"""
+with s as (""" + SESSIONIZE + r"""),
+r1 as (
+  select *, gclid is not null and coalesce(lower(raw_medium), 'organic') = 'organic' as untagged from s
+), r2 as (
+  select session_key, user_pseudo_id, session_start_at, session_date, gclid,
+    case when untagged then 'google' else raw_source end as src,
+    case when untagged then 'cpc' else raw_medium end as med,
+    case when untagged then google_ads_campaign_name else campaign end as camp
+  from r1
+), r3 as (
+  select *, coalesce(lower(src) in ('accounts.google.com', 'checkout.stripe.com', 'stripe.com')
+                     or ends_with(lower(src), '.stripe.com'), false) as phantom
+  from r2
+), r4 as (
+  select *,
+    lag(src) over w as p_src, lag(med) over w as p_med, lag(camp) over w as p_camp,
+    lag(session_start_at) over w as p_start, lag(phantom) over w as p_phantom
+  from r3
+  window w as (partition by user_pseudo_id order by session_start_at, session_key)
+), r5 as (
+  select *, phantom and p_src is not null and not p_phantom
+    and floor((epoch_us(session_start_at) - epoch_us(p_start)) / 60000000) <= 30 as inherit
+  from r4
+)
+select session_key, user_pseudo_id, session_start_at, session_date,
+  coalesce(case when inherit then p_src when phantom then '(direct)' else src end, '(direct)') as source,
+  coalesce(case when inherit then p_med when phantom then '(none)' else med end, '(none)') as medium,
+  case when inherit then p_camp when phantom then null else camp end as campaign,
+  gclid, inherit as phantom_repaired
+from r5
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -361,4 +395,5 @@ ORACLES: dict[str, str] = {
     "conform_instructors": CONFORM_INSTRUCTORS,
     "campaign_pacing": CAMPAIGN_PACING,
     "transfer_roots": TRANSFER_ROOTS,
+    "repair_attribution": REPAIR_ATTRIBUTION,
 }
