@@ -275,12 +275,14 @@ where cast(oid as varchar) not in (select j->>'wordpressSourceId' from cur where
 """
 
 CAMPAIGN_PACING = r"""
-with latest as (
-  select campaign_id, arg_max(campaign_name, (_data_date, segments_date, segments_ad_network_type)) as campaign_name,
-    arg_max(campaign_status, (_data_date, segments_date, segments_ad_network_type)) as status,
-    arg_max(campaign_budget_id, (_data_date, segments_date, segments_ad_network_type)) as budget_id,
-    arg_max(campaign_budget_amount_micros, (_data_date, segments_date, segments_ad_network_type)) / 1e6 as daily_budget
-  from ad_stats group by campaign_id
+with ranked as (
+  select *, row_number() over (partition by campaign_id
+    order by _data_date desc, segments_date desc, segments_ad_network_type desc) as rn
+  from ad_stats
+), latest as (
+  select campaign_id, campaign_name, campaign_status as status, campaign_budget_id as budget_id,
+    campaign_budget_amount_micros / 1e6 as daily_budget
+  from ranked where rn = 1
 ), sums as (
   select campaign_id,
     sum(case when segments_date = date '2026-10-31' then metrics_cost_micros else 0 end) / 1e6 as cost_yesterday,
