@@ -380,6 +380,40 @@ select session_key, user_pseudo_id, session_start_at, session_date,
 from r5
 """
 
+
+HOLD_SEATS = r"""
+with roots as (""" + TRANSFER_ROOTS + r"""),
+tl as (
+  select distinct 'woo-li-' || cast(l.id as varchar) as order_item_key, 'woo-' || cast(l.order_id as varchar) as order_key,
+    coalesce(l.quantity, 1) as seats
+  from legacy_lines l join legacy_products p on p.id = l.product_id
+  where p.tribe_wooticket_for_event is not null
+), root_seats as (
+  select order_key, sum(seats) as root_seats from tl group by 1
+), lines as (
+  select tl.order_item_key, tl.order_key, r.root_order_key, tl.seats, r.transferred_at,
+    tl.order_key in (select parent_order_key from roots) as moved_on,
+    try_cast(regexp_extract(tl.order_key, '(\d+)$', 1) as bigint) as num,
+    rs.root_seats
+  from tl join roots r on r.order_key = tl.order_key
+  left join root_seats rs on rs.order_key = r.root_order_key
+), ranked as (
+  select *, row_number() over w as hold_rank,
+    coalesce(sum(seats) over (w rows between unbounded preceding and 1 preceding), 0) as before
+  from lines where root_order_key is not null and not moved_on
+  window w as (partition by root_order_key order by transferred_at desc nulls last, num desc nulls last, order_item_key)
+)
+select order_item_key, order_key, root_order_key, seats, cast(hold_rank as integer) as hold_rank,
+  case when root_seats is null then seats else greatest(0, least(seats, root_seats - before)) end as seats_held,
+  (case when root_seats is null then seats else greatest(0, least(seats, root_seats - before)) end) = 0 as superseded
+from ranked
+union all
+select order_item_key, order_key, root_order_key, seats, null,
+  case when moved_on then 0 else seats end,
+  root_order_key is not null and (case when moved_on then 0 else seats end) = 0
+from lines where root_order_key is null or moved_on
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -398,4 +432,5 @@ ORACLES: dict[str, str] = {
     "campaign_pacing": CAMPAIGN_PACING,
     "transfer_roots": TRANSFER_ROOTS,
     "repair_attribution": REPAIR_ATTRIBUTION,
+    "hold_seats": HOLD_SEATS,
 }
