@@ -168,7 +168,7 @@ def stage_ledger(balance_rows: DataFrame) -> DataFrame:
     kind = F.when(src_is_obj, _scalar(so["object"]))
     is_charge = kind == "charge"
     meta = F.when(is_charge, _metadata(so))
-    money = lambda c: finite(o[c].try_cast("double")) / F.lit(100.0)
+    money = lambda c: finite(o[c].try_cast("double")) / F.lit(100.0)
     return parsed.select(
         "txn_id",
         _scalar(o["type"]).alias("type"),

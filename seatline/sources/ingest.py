@@ -163,7 +163,7 @@ def select_search_increment(landed: DataFrame, state: DataFrame, as_of: dt.date)
 
 
 def search_rows(taken: DataFrame) -> DataFrame:
-    metric = lambda n: F.coalesce(F.col(f"_p.{n}").try_cast("double"), F.lit(0.0))
+    metric = lambda n: F.coalesce(F.col(f"_p.{n}").try_cast("double"), F.lit(0.0))
     key = F.lit(None).cast("string")
     for ent in SEARCH_DIMENSIONS:
         key = F.when(F.col("entity") == ent, search_key(ent)).otherwise(key)

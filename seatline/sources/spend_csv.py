@@ -58,7 +58,7 @@ def parse_date(s: Column) -> Column:
     def mk(y, m, d):
         return F.try_to_date(F.format_string("%04d-%02d-%02d", y.cast("int"), m.cast("int"), d.cast("int")), "yyyy-MM-dd")
 
-    g = lambda p, i: F.regexp_extract(s, p, i)
+    g = lambda p, i: F.regexp_extract(s, p, i)
     return (
         F.when(iso, mk(g(r"^(\d{4})-(\d{1,2})-(\d{1,2})$", 1), g(r"^(\d{4})-(\d{1,2})-(\d{1,2})$", 2), g(r"^(\d{4})-(\d{1,2})-(\d{1,2})$", 3)))
         .when(us, mk(g(r"^(\d{1,2})/(\d{1,2})/(\d{4})$", 3), g(r"^(\d{1,2})/(\d{1,2})/(\d{4})$", 1), g(r"^(\d{1,2})/(\d{1,2})/(\d{4})$", 2)))
@@ -91,7 +91,7 @@ def parse_spend_lines(lines: DataFrame) -> DataFrame:
     )
     data = slim.where(F.col("line_number") > 1).withColumn("f", _fields(F.col("line")))
     j = data.join(header_pos, ["file_name", "generation"], "left")
-    pick = lambda c: F.when(F.col(f"pos_{c}") > 0, F.element_at("f", F.col(f"pos_{c}")))
+    pick = lambda c: F.when(F.col(f"pos_{c}") > 0, F.element_at("f", F.col(f"pos_{c}")))
     typed = j.select(
         "file_name", "generation", "line_number",
         _platform(F.col("file_name")).alias("platform"),

@@ -29,6 +29,6 @@ def test_query_matches_oracle(spark, data_dir, name):
     expected = con.execute(ORACLES[name]).fetchall()
     cols = [d[0] for d in con.description]
     got = getattr(jobs, name)(spark, base).select(*cols).collect()
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+    key = lambda r: tuple((x is None, str(x)) for x in r)
     assert sorted((tuple(_norm(v) for v in r) for r in got), key=key) == sorted(
         (tuple(_norm(v) for v in r) for r in expected), key=key)
