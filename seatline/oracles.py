@@ -414,6 +414,82 @@ select order_item_key, order_key, root_order_key, seats, null,
 from lines where root_order_key is null or moved_on
 """
 
+
+STAGE_LEDGER = r"""
+with ranked as (
+  select *, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'payments' and entity = 'balance_transactions'
+), latest as (
+  select key, regexp_replace(payload, '([:\[,]\s*)(-?Infinity|NaN)(\s*[,\]}])', '\1null\3', 'g') as p from ranked where rn = 1
+), parsed as (
+  select key, case when json_valid(p) and json_type(p::json) = 'OBJECT' then p::json end as j from latest
+), src as (
+  select key, j, j->'source' as s, json_type(j->'source') = 'OBJECT' as is_obj from parsed
+), typed as (
+  select *, case when is_obj then s->>'object' end as kind,
+    case when is_obj and s->>'object' = 'charge' then s->'metadata' end as m
+  from src
+)
+select key as txn_id, j->>'type' as type, j->>'reporting_category' as reporting_category,
+  to_timestamp(try_cast(j->>'created' as bigint)) as created_at,
+  try_cast(j->>'amount' as double) / 100 as amount, try_cast(j->>'fee' as double) / 100 as fee,
+  try_cast(j->>'net' as double) / 100 as net, j->>'currency' as currency,
+  case when is_obj then s->>'id' else j->>'source' end as source_id,
+  kind as source_object,
+  case when kind = 'charge' then s->>'id'
+       when kind in ('refund', 'dispute') then
+         case when json_type(s->'charge') = 'OBJECT' then s->'charge'->>'id' else s->>'charge' end end as charge_id,
+  case when kind = 'refund' then s->>'id' end as refund_id,
+  case when kind in ('charge', 'refund', 'dispute') then
+    case when json_type(s->'payment_intent') = 'OBJECT' then s->'payment_intent'->>'id' else s->>'payment_intent' end end
+    as payment_intent_id,
+  lower(case when not contains(m->>'CheckoutSessionKey', '@') then m->>'CheckoutSessionKey' end) as checkout_session_key,
+  case when not contains(m->>'OrderNumber', '@') then m->>'OrderNumber' end as order_number,
+  case when not contains(m->>'order_id', '@') then m->>'order_id' end as woo_order_id,
+  case when kind = 'charge' then nullif(regexp_extract(s->>'description', 'Order #?(\d+)', 1), '') end as order_ref,
+  lower(case when not contains(m->>'AdHocChargeGuid', '@') then m->>'AdHocChargeGuid' end) as adhoc_charge_key,
+  case when kind = 'charge' then sha256(nullif(lower(regexp_replace(coalesce(
+    nullif(regexp_replace(s->>'receipt_email', '^\s+|\s+$', '', 'g'), ''),
+    nullif(regexp_replace(s->'billing_details'->>'email', '^\s+|\s+$', '', 'g'), ''),
+    nullif(regexp_replace(s->'metadata'->>'customer_email', '^\s+|\s+$', '', 'g'), ''),
+    nullif(regexp_replace(s->'metadata'->>'Customer Email', '^\s+|\s+$', '', 'g'), '')), '^\s+|\s+$', '', 'g')), '')) end
+    as customer_hash
+from typed
+"""
+
+MATCH_PAYMENTS = r"""
+with ledger as (""" + STAGE_LEDGER + r"""),
+orders as (""" + STAGE_ORDERS + r"""),
+deciding as (
+  select * from (
+    select *, row_number() over (partition by charge_id order by created_at nulls last, txn_id) rn
+    from ledger where source_object = 'charge' and charge_id is not null
+  ) where rn = 1
+), by_session as (
+  select checkout_session_key, order_key from (
+    select *, row_number() over (partition by checkout_session_key
+      order by case when status in ('Paid', 'Partial Refund', 'Refunded') then 0 else 1 end, created_at desc nulls last, order_key) rn
+    from orders where checkout_session_key is not null) where rn = 1
+), by_number as (
+  select order_number, order_key from (
+    select *, row_number() over (partition by order_number order by created_at desc nulls last, order_key) rn
+    from orders where order_number is not null) where rn = 1
+), decided as (
+  select d.charge_id, d.customer_hash,
+    case when s.order_key is not null then s.order_key when n.order_key is not null then n.order_key
+         when d.woo_order_id is not null then 'woo-' || d.woo_order_id
+         when d.order_ref is not null then 'woo-' || d.order_ref end as order_key,
+    case when s.order_key is not null then 'checkout_session' when n.order_key is not null then 'order_number'
+         when d.woo_order_id is not null then 'woo_metadata' when d.order_ref is not null then 'woo_description'
+         when d.adhoc_charge_key is not null then 'adhoc' else 'none' end as match_method
+  from deciding d
+  left join by_session s on s.checkout_session_key = d.checkout_session_key
+  left join by_number n on n.order_number = d.order_number
+)
+select l.txn_id, l.charge_id, x.order_key, coalesce(x.match_method, 'none') as match_method, x.customer_hash
+from ledger l left join decided x on x.charge_id = l.charge_id
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -433,4 +509,6 @@ ORACLES: dict[str, str] = {
     "transfer_roots": TRANSFER_ROOTS,
     "repair_attribution": REPAIR_ATTRIBUTION,
     "hold_seats": HOLD_SEATS,
+    "stage_ledger": STAGE_LEDGER,
+    "match_payments": MATCH_PAYMENTS,
 }
