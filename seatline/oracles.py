@@ -490,6 +490,33 @@ select l.txn_id, l.charge_id, x.order_key, coalesce(x.match_method, 'none') as m
 from ledger l left join decided x on x.charge_id = l.charge_id
 """
 
+
+CLASSIFY_SESSIONS = r"""
+with r as (""" + REPAIR_ATTRIBUTION + r"""),
+s as (""" + SESSIONIZE + r"""),
+j as (
+  select r.session_key, r.session_date, lower(r.source) as src, lower(r.medium) as med, r.source as raw_src, r.gclid,
+    s.landing_page
+  from r join s using (session_key)
+)
+select session_key, session_date,
+  case
+    when gclid is not null or (med in ('cpc', 'ppc', 'paidsearch', 'paid_search') and src in ('google', 'bing', 'yahoo', 'duckduckgo')) then 'Paid Search'
+    when med in ('cpc', 'ppc', 'paid', 'paidsocial', 'paid_social', 'paid-social', 'social_paid') then 'Paid Social'
+    when src in ('facebook', 'instagram', 'fb', 'ig', 'm.facebook.com', 'l.facebook.com', 'l.instagram.com', 'pinterest',
+                 'pinterest.com', 'tiktok', 'linkedin', 'twitter', 't.co', 'youtube') then 'Organic Social'
+    when med = 'organic' or src in ('google', 'bing', 'yahoo', 'duckduckgo', 'ecosia') then 'Organic Search'
+    when med in ('email', 'e-mail', 'newsletter') or contains(src, 'klaviyo') then 'Email'
+    when raw_src is null or raw_src = '(direct)' then 'Direct'
+    when med = 'referral' then 'Referral'
+    else 'Other' end as channel,
+  case when landing_page is null then null
+       when regexp_extract(landing_page, '^(?:[A-Za-z][A-Za-z0-9+.-]*://)?[^/?#]*([^?#]*)', 1) = '' then '/'
+       else regexp_extract(landing_page, '^(?:[A-Za-z][A-Za-z0-9+.-]*://)?[^/?#]*([^?#]*)', 1) end as landing_path,
+  case when session_date < date '2026-06-19' then 'legacy' else 'current' end as era
+from j
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -512,3 +539,8 @@ ORACLES: dict[str, str] = {
     "stage_ledger": STAGE_LEDGER,
     "match_payments": MATCH_PAYMENTS,
 }
+
+# Oracles stating only some columns of a query (tests compare those columns).
+PARTIAL_ORACLES: dict[str, str] = {
+    "classify_sessions": CLASSIFY_SESSIONS,
+}

@@ -7,7 +7,9 @@ import duckdb
 import pytest
 
 from seatline import jobs
-from seatline.oracles import ORACLES
+from seatline.oracles import ORACLES, PARTIAL_ORACLES
+
+ALL = {**ORACLES, **PARTIAL_ORACLES}
 
 
 def _norm(v):
@@ -18,7 +20,7 @@ def _norm(v):
     return v
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(ALL))
 def test_query_matches_oracle(spark, data_dir, name):
     base = os.path.join(data_dir, os.environ.get("ORACLE_SF", "sf0.001"))
     con = duckdb.connect()
@@ -26,7 +28,7 @@ def test_query_matches_oracle(spark, data_dir, name):
     for f in os.listdir(base):
         if f.endswith(".parquet"):
             con.execute(f"create view {f[:-8]} as select * from read_parquet('{os.path.join(base, f)}')")
-    expected = con.execute(ORACLES[name]).fetchall()
+    expected = con.execute(ALL[name]).fetchall()
     cols = [d[0] for d in con.description]
     got = getattr(jobs, name)(spark, base).select(*cols).collect()
     key = lambda r: tuple((x is None, str(x)) for x in r)
