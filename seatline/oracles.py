@@ -517,6 +517,107 @@ select session_key, session_date,
 from j
 """
 
+
+STAGE_EVENTS = r"""
+with ranked as (
+  select *, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'shop' and entity = 'events'
+), latest as (
+  select key, updated_at, case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+  from ranked where rn = 1
+)
+select key as event_key, j->>'title' as title, j->>'urlPath' as url_path,
+  case when regexp_full_match(j->>'eventDate', '\d{4}-\d{2}-\d{2}') then try_cast(j->>'eventDate' as date) end as event_date,
+  j->>'startTime' as start_time, j->>'endTime' as end_time, j->>'timeZone' as time_zone,
+  try_cast(regexp_replace(j->>'startAtUtc', '(\.\d{6})\d+', '\1') as timestamptz) as start_at_utc,
+  try_cast(regexp_replace(j->>'endAtUtc', '(\.\d{6})\d+', '\1') as timestamptz) as end_at_utc,
+  j->>'venueKey' as venue_key, j->>'metroKey' as metro_key, j->>'instructorKey' as instructor_key,
+  j->>'category' as category, j->>'eventType' as event_type, j->>'theme' as theme, j->>'status' as status,
+  try_cast(j->>'capacity' as bigint) as capacity, try_cast(j->>'ticketPriceCents' as double) / 100 as ticket_price,
+  try_cast(j->>'isVirtual' as boolean) as is_virtual, try_cast(j->>'noTickets' as boolean) as no_tickets,
+  j->>'wordpressSourceId' as wordpress_source_id,
+  try_cast(regexp_replace(j->>'createdAt', '(\.\d{6})\d+', '\1') as timestamptz) as created_at,
+  updated_at
+from latest
+"""
+
+STAGE_METROS = r"""
+with ranked as (
+  select *, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from metro_log
+), latest as (
+  select key, updated_at, case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+  from ranked where rn = 1
+)
+select key as metro_key, j->>'name' as name, j->>'slug' as slug, j->>'urlPath' as url_path, j->>'state' as state,
+  j->>'centerPlace' as center_place, try_cast(j->>'centerLatitude' as double) as center_latitude,
+  try_cast(j->>'centerLongitude' as double) as center_longitude, try_cast(j->>'radiusMiles' as bigint) as radius_miles,
+  try_cast(j->>'createdAt' as timestamptz) as created_at, updated_at
+from latest
+"""
+
+SEARCH_PAGE_DAILY = r"""
+with ranked as (
+  select *, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'search' and entity = 'page'
+), latest as (
+  select payload::json as j from ranked
+  where rn = 1 and json_valid(payload) and json_type(payload::json) = 'OBJECT'
+)
+select j->>'property' as property, cast(j->>'date' as date) as date, j->>'page' as page,
+  nullif(regexp_extract(j->>'page', '^(?:[A-Za-z][A-Za-z0-9+.-]*://)?[^/?#]*([^?#]*)', 1), '') as page_path,
+  coalesce(try_cast(j->>'clicks' as bigint), 0) as clicks, coalesce(try_cast(j->>'impressions' as bigint), 0) as impressions,
+  try_cast(j->>'position' as double) as position
+from latest
+"""
+
+STAGE_SEARCH_PAGE_QUERY = r"""
+with ranked as (
+  select *, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'search' and entity = 'page_query'
+), latest as (
+  select key, case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+  from ranked where rn = 1
+)
+select key, j->>'property' as property, try_cast(j->>'date' as date) as date, j->>'page' as page,
+  nullif(regexp_extract(j->>'page', '^(?:[A-Za-z][A-Za-z0-9+.-]*://)?[^/?#]*([^?#]*)', 1), '') as page_path,
+  j->>'query' as query,
+  coalesce(try_cast(j->>'clicks' as bigint), 0) as clicks, coalesce(try_cast(j->>'impressions' as bigint), 0) as impressions,
+  try_cast(j->>'position' as double) as position
+from latest
+"""
+
+CONFORM_REFUNDS = r"""
+with r as (
+  select key, payload, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'shop' and entity = 'refunds'
+), o as (
+  select key, payload, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'shop' and entity = 'orders'
+), refunds as (
+  select key as refund_key, case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+  from r where rn = 1
+), orders as (
+  select key as order_key, case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+  from o where rn = 1
+)
+select refund_key, r.j->>'orderKey' as order_key, try_cast(r.j->>'amountCents' as double) / 100 as amount,
+  r.j->>'status' as status,
+  case when o.j->>'source' = 'wordpressImport' then 'legacy' else 'current' end as era,
+  cast(timezone('America/New_York', coalesce(
+    try_cast(regexp_replace(r.j->>'completedAt', '(\.\d{6})\d+', '\1') as timestamptz),
+    try_cast(regexp_replace(r.j->>'createdAt', '(\.\d{6})\d+', '\1') as timestamptz))) as date) as business_date
+from refunds r left join orders o on o.order_key = r.j->>'orderKey'
+"""
+
+PAYMENT_KEY_COVERAGE = r"""
+with l as (""" + STAGE_LEDGER + r""")
+select cast(year(created_at) as integer) as year, count(*) as charges,
+  count(*) filter (where coalesce(checkout_session_key, order_number, woo_order_id, order_ref, adhoc_charge_key) is not null) as with_key,
+  with_key / charges as rate, with_key / charges < 0.97 as failing
+from l where source_object = 'charge' group by 1
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -538,6 +639,12 @@ ORACLES: dict[str, str] = {
     "hold_seats": HOLD_SEATS,
     "stage_ledger": STAGE_LEDGER,
     "match_payments": MATCH_PAYMENTS,
+    "stage_events": STAGE_EVENTS,
+    "stage_metros": STAGE_METROS,
+    "search_page_daily": SEARCH_PAGE_DAILY,
+    "stage_search_page_query": STAGE_SEARCH_PAGE_QUERY,
+    "conform_refunds": CONFORM_REFUNDS,
+    "payment_key_coverage": PAYMENT_KEY_COVERAGE,
 }
 
 # Oracles stating only some columns of a query (tests compare those columns).
