@@ -618,6 +618,119 @@ select cast(year(created_at) as integer) as year, count(*) as charges,
 from l where source_object = 'charge' group by 1
 """
 
+STAGE_ORDER_ITEMS = r"""
+with ranked as (
+  select *, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'shop' and entity = 'order_items'
+), latest as (
+  select key, updated_at, case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+  from ranked where rn = 1
+)
+select key as order_item_key, j->>'orderKey' as order_key, lower(j->>'checkoutSessionKey') as checkout_session_key,
+  j->>'itemType' as item_type, j->>'ticketKey' as ticket_key, j->>'giftCardKey' as gift_card_key, j->>'eventKey' as event_key,
+  j->>'status' as status, try_cast(j->>'quantity' as bigint) as quantity,
+  try_cast(j->>'unitPriceCents' as double) / 100 as unit_price, try_cast(j->>'lineTotalCents' as double) / 100 as line_total,
+  try_cast(regexp_replace(j->>'createdAt', '(\.\d{6})\d+', '\1') as timestamptz) as created_at, updated_at
+from latest
+"""
+
+STAGE_TICKETS = r"""
+with ranked as (
+  select *, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'shop' and entity = 'tickets'
+), latest as (
+  select key, updated_at, case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+  from ranked where rn = 1
+)
+select key as ticket_key, j->>'orderKey' as order_key, j->>'orderItemKey' as order_item_key, j->>'eventKey' as event_key,
+  j->>'status' as status, j->>'transferredFromTicketKey' as transferred_from_ticket_key,
+  try_cast(regexp_replace(j->>'createdAt', '(\.\d{6})\d+', '\1') as timestamptz) as created_at, updated_at
+from latest
+"""
+
+STAGE_REFUNDS = r"""
+with ranked as (
+  select *, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'shop' and entity = 'refunds'
+), latest as (
+  select key, updated_at, case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+  from ranked where rn = 1
+)
+select key as refund_key, j->>'orderKey' as order_key, j->>'ticketKey' as ticket_key,
+  try_cast(j->>'amountCents' as double) / 100 as amount, j->>'currency' as currency, j->>'reason' as reason,
+  j->>'status' as status, j->>'stripeRefundId' as stripe_refund_id,
+  try_cast(regexp_replace(j->>'createdAt', '(\.\d{6})\d+', '\1') as timestamptz) as created_at, try_cast(regexp_replace(j->>'completedAt', '(\.\d{6})\d+', '\1') as timestamptz) as completed_at, updated_at
+from latest
+"""
+
+STAGE_VENUES = r"""
+with ranked as (
+  select *, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'shop' and entity = 'venues'
+), latest as (
+  select key, updated_at, case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+  from ranked where rn = 1
+)
+select key as venue_key, j->>'name' as name, j->>'city' as city, j->>'state' as state, j->>'zip' as zip,
+  try_cast(j->>'latitude' as double) as latitude, try_cast(j->>'longitude' as double) as longitude,
+  j->>'metroKey' as metro_key, try_cast(j->>'capacity' as bigint) as capacity, j->>'timeZone' as time_zone,
+  j->>'wordpressSourceId' as wordpress_source_id, try_cast(regexp_replace(j->>'createdAt', '(\.\d{6})\d+', '\1') as timestamptz) as created_at, updated_at
+from latest
+"""
+
+STAGE_INSTRUCTORS = r"""
+with ranked as (
+  select *, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn
+  from raw_log where source = 'shop' and entity = 'instructors'
+), latest as (
+  select key, updated_at, case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+  from ranked where rn = 1
+)
+select key as instructor_key, j->>'name' as name, j->>'urlPath' as url_path, j->>'city' as city, j->>'state' as state,
+  case when regexp_full_match(j->>'startDate', '\d{4}-\d{2}-\d{2}') then try_cast(j->>'startDate' as date) end as start_date,
+  try_cast(j->>'noLongerTeaches' as boolean) as no_longer_teaches, j->>'wordpressSourceId' as wordpress_source_id,
+  try_cast(regexp_replace(j->>'createdAt', '(\.\d{6})\d+', '\1') as timestamptz) as created_at, updated_at
+from latest
+"""
+
+CHECK_PAYLOADS = r"""
+with logs as (
+  select source, entity, key, updated_at, payload, _loaded_at from raw_log
+  union all
+  select 'shop', 'metros', key, updated_at, payload, _loaded_at from metro_log
+)
+select 'email_in_payment' as rule, source, entity, key, updated_at, _loaded_at, 'error' as severity
+from logs where source = 'payments' and contains(payload, '@')
+union all
+select 'not_object', source, entity, key, updated_at, _loaded_at, 'error'
+from logs
+where _loaded_at >= timestamptz '2026-10-29 00:00:00+00' and _loaded_at < timestamptz '2026-11-01 00:00:00+00'
+  and (payload is null or not coalesce(json_valid(payload) and json_type(payload::json) = 'OBJECT', false))
+"""
+
+AUDIT_ORDER_PAYMENTS = r"""
+with l as (""" + STAGE_LEDGER + r"""),
+charges as (
+  select charge_id, amount, fee,
+    case when order_number is not null then 'num:' || order_number
+         when woo_order_id is not null then 'woo-' || woo_order_id
+         when order_ref is not null then 'woo-' || order_ref end as order_ref_key
+  from l where source_object = 'charge'
+), per_charge as (
+  select order_ref_key, charge_id, sum(amount) as charged, sum(fee) as fees
+  from charges where order_ref_key is not null group by 1, 2
+), followers as (
+  select charge_id,
+    0 - sum(case when reporting_category in ('refund', 'refund_failure') then amount else 0 end) as refunded,
+    sum(case when source_object = 'refund' then fee else 0 end) as refund_fees
+  from l where source_object in ('refund', 'dispute') and charge_id is not null group by 1
+)
+select order_ref_key, count(distinct p.charge_id) as charges, sum(charged) as charged,
+  coalesce(sum(refunded), 0) as refunded, sum(fees) as fees, coalesce(sum(refund_fees), 0) as refund_fees
+from per_charge p left join followers f on f.charge_id = p.charge_id
+group by 1
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -645,6 +758,13 @@ ORACLES: dict[str, str] = {
     "stage_search_page_query": STAGE_SEARCH_PAGE_QUERY,
     "conform_refunds": CONFORM_REFUNDS,
     "payment_key_coverage": PAYMENT_KEY_COVERAGE,
+    "stage_order_items": STAGE_ORDER_ITEMS,
+    "stage_tickets": STAGE_TICKETS,
+    "stage_refunds": STAGE_REFUNDS,
+    "stage_venues": STAGE_VENUES,
+    "stage_instructors": STAGE_INSTRUCTORS,
+    "check_payloads": CHECK_PAYLOADS,
+    "audit_order_payments": AUDIT_ORDER_PAYMENTS,
 }
 
 # Oracles stating only some columns of a query (tests compare those columns).
