@@ -731,6 +731,97 @@ from per_charge p left join followers f on f.charge_id = p.charge_id
 group by 1
 """
 
+LEGACY_CROSSWALK = r"""
+with v as (
+  select key, j from (
+    select key, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn,
+      case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+    from raw_log where source = 'shop' and entity = 'venues') where rn = 1
+), i as (
+  select key, j from (
+    select key, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn,
+      case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+    from raw_log where source = 'shop' and entity = 'instructors') where rn = 1
+), e as (
+  select key, j from (
+    select key, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn,
+      case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+    from raw_log where source = 'shop' and entity = 'events') where rn = 1
+),
+cands as (
+  select 'venue' as dimension, j->>'wordpressSourceId' as legacy_id, key, 0 as pref from v where j->>'wordpressSourceId' is not null
+  union all
+  select 'venue', cast(vid as varchar), 'woo-venue-' || cast(vid as varchar), 1
+  from (select distinct venue.venue_id as vid from legacy_events where venue.venue_id is not null)
+  where cast(vid as varchar) not in (select j->>'wordpressSourceId' from v where j->>'wordpressSourceId' is not null)
+  union all
+  select 'instructor', j->>'wordpressSourceId', key, 0 from i where j->>'wordpressSourceId' is not null
+  union all
+  select 'instructor', cast(oid as varchar), 'woo-org-' || cast(oid as varchar), 1
+  from (select distinct organizer_id as oid from legacy_events where organizer_id is not null)
+  where cast(oid as varchar) not in (select j->>'wordpressSourceId' from i where j->>'wordpressSourceId' is not null)
+  union all
+  select 'event', j->>'wordpressSourceId', key, 0 from e where j->>'wordpressSourceId' is not null
+  union all
+  select 'event', cast(id as varchar), 'woo-ev-' || cast(id as varchar), 1
+  from (select distinct id from legacy_events)
+  where cast(id as varchar) not in (select j->>'wordpressSourceId' from e where j->>'wordpressSourceId' is not null)
+)
+select dimension, legacy_id, arg_min(key, (pref, key)) as key, count(*) as candidates
+from cands group by dimension, legacy_id
+"""
+
+CONFORM_ORDER_ITEMS = r"""
+with xw as (""" + LEGACY_CROSSWALK + r"""), it as (
+  select key, j from (
+    select key, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn,
+      case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+    from raw_log where source = 'shop' and entity = 'order_items') where rn = 1
+)
+select key as order_item_key, j->>'orderKey' as order_key, 'current' as era,
+  case j->>'itemType' when 'ticket' then 'ticket' when 'giftCard' then 'gift_card' when 'other' then 'other' end as item_kind,
+  j->>'eventKey' as event_key, try_cast(j->>'quantity' as bigint) as quantity,
+  try_cast(j->>'unitPriceCents' as double) / 100 as unit_price, try_cast(j->>'lineTotalCents' as double) / 100 as line_total
+from it
+union all
+select 'woo-li-' || cast(l.id as varchar), 'woo-' || cast(l.order_id as varchar), 'legacy',
+  case when p.id is null then null when p.tribe_wooticket_for_event is not null then 'ticket'
+       when lower(p.name) like '%gift card%' or lower(p.name) like '%gift certificate%' then 'gift_card' else 'materials' end,
+  x.key, l.quantity, case when l.quantity is null or l.quantity = 0 then null else l.total / l.quantity end, l.total
+from (select distinct id, order_id, product_id, quantity, total from legacy_lines) l
+left join legacy_products p on p.id = l.product_id
+left join xw x on x.dimension = 'event' and x.legacy_id = cast(p.tribe_wooticket_for_event as varchar)
+"""
+
+LOCALIZE_EVENTS = r"""
+with e as (
+  select key, j from (
+    select key, row_number() over (partition by key order by updated_at desc, _loaded_at desc, payload desc nulls last) rn,
+      case when json_valid(payload) and json_type(payload::json) = 'OBJECT' then payload::json end as j
+    from raw_log where source = 'shop' and entity = 'events') where rn = 1
+),
+ev as (
+  select key as event_key,
+    case when regexp_full_match(j->>'eventDate', '\d{4}-\d{2}-\d{2}') then try_cast(j->>'eventDate' as date) end as d,
+    j->>'startTime' as st, j->>'endTime' as et, j->>'timeZone' as tz,
+    try_cast(j->>'startAtUtc' as timestamptz) as s_utc, try_cast(j->>'endAtUtc' as timestamptz) as e_utc
+  from e
+), z as (
+  select ev.*, coalesce(n.name, 'America/New_York') as zone
+  from ev left join (select name from pg_timezone_names()) n on n.name = ev.tz
+), t as (
+  select *,
+    coalesce(try_strptime(case when regexp_full_match(st, '\d{2}:\d{2}') then st || ':00' else st end, '%H:%M:%S')::time, time '00:00:00') as st_t,
+    coalesce(try_strptime(case when regexp_full_match(et, '\d{2}:\d{2}') then et || ':00' else et end, '%H:%M:%S')::time, time '00:00:00') as et_t
+  from z
+)
+select event_key,
+  coalesce(s_utc, case when d is not null then timezone(zone, d + st_t) end) as start_at,
+  coalesce(e_utc, case when d is not null then timezone(zone, d + et_t) end) as end_at,
+  case when s_utc is null and d is not null then zone end as zone_used
+from t
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -765,6 +856,9 @@ ORACLES: dict[str, str] = {
     "stage_instructors": STAGE_INSTRUCTORS,
     "check_payloads": CHECK_PAYLOADS,
     "audit_order_payments": AUDIT_ORDER_PAYMENTS,
+    "legacy_crosswalk": LEGACY_CROSSWALK,
+    "conform_order_items": CONFORM_ORDER_ITEMS,
+    "localize_events": LOCALIZE_EVENTS,
 }
 
 # Oracles stating only some columns of a query (tests compare those columns).
