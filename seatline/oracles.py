@@ -822,6 +822,83 @@ select event_key,
 from t
 """
 
+FLATTEN_WEB_EVENTS = r"""
+with h as (
+  select *,
+    (list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value as sid,
+    (list_filter(event_params, lambda p: p.key = 'session_engaged'))[1].value as eng,
+    (list_filter(event_params, lambda p: p.key = 'page_location'))[1].value.string_value as page_location,
+    (list_filter(event_params, lambda p: p.key = 'source'))[1].value.string_value as s0,
+    (list_filter(event_params, lambda p: p.key = 'medium'))[1].value.string_value as m0,
+    (list_filter(event_params, lambda p: p.key = 'campaign'))[1].value.string_value as c0,
+    (list_filter(event_params, lambda p: p.key = 'transaction_id'))[1].value.string_value as transaction_id
+  from web_hits where regexp_full_match(shard, '\d{8}') and event_date >= '20250101'
+)
+select strptime(event_date, '%Y%m%d')::date as event_date, make_timestamp(event_timestamp) as event_timestamp, event_name,
+  user_pseudo_id, coalesce(sid.int_value, try_cast(trim(sid.string_value) as bigint)) as ga_session_id, page_location,
+  case when lower(trim(s0)) in ('', '(not set)') then null else s0 end as ep_source,
+  case when lower(trim(m0)) in ('', '(not set)') then null else m0 end as ep_medium,
+  case when lower(trim(c0)) in ('', '(not set)') then null else c0 end as ep_campaign,
+  coalesce(eng.int_value, try_cast(trim(eng.string_value) as bigint)) as session_engaged, transaction_id,
+  case when lower(trim(session_traffic_source_last_click.manual_campaign.source)) in ('', '(not set)') then null
+       else session_traffic_source_last_click.manual_campaign.source end as lc_source,
+  case when lower(trim(session_traffic_source_last_click.manual_campaign.medium)) in ('', '(not set)') then null
+       else session_traffic_source_last_click.manual_campaign.medium end as lc_medium,
+  case when lower(trim(session_traffic_source_last_click.manual_campaign.campaign_name)) in ('', '(not set)') then null
+       else session_traffic_source_last_click.manual_campaign.campaign_name end as lc_campaign,
+  session_traffic_source_last_click.google_ads_campaign.campaign_id as gads_campaign_id,
+  session_traffic_source_last_click.google_ads_campaign.campaign_name as gads_campaign_name,
+  collected_traffic_source.gclid as gclid, device.category as device_category,
+  case when lower(trim(geo.country)) in ('', '(not set)') then null else geo.country end as country,
+  case when lower(trim(geo.region)) in ('', '(not set)') then null else geo.region end as region,
+  case when lower(trim(geo.city)) in ('', '(not set)') then null else geo.city end as city
+from h
+"""
+
+RESOLVE_IDENTITY = r"""
+with orders as (""" + STAGE_ORDERS + r"""),
+ledger as (""" + STAGE_LEDGER + r"""),
+matched as (""" + MATCH_PAYMENTS + r"""),
+roots as (""" + TRANSFER_ROOTS + r"""),
+lo as (
+  select 'woo-' || cast(id as varchar) as order_key,
+    case when trim(cast(customer_id as varchar)) in ('', '0') then null else cast(customer_id as varchar) end as account
+  from (select distinct id, customer_id from (
+    select *, row_number() over (partition by id order by date_updated_gmt desc) rn from legacy_orders) where rn = 1)
+), charge_hash as (
+  select m.order_key, arg_max(m.customer_hash, (l.created_at, l.txn_id)) as h
+  from matched m join ledger l using (txn_id)
+  where l.source_object = 'charge' and m.order_key is not null and m.customer_hash is not null
+  group by 1
+), imported as (
+  select 'woo-' || wordpress_order_id as order_key, min(customer_hash) as h
+  from orders where source = 'wordpressImport' and wordpress_order_id is not null and customer_hash is not null group by 1
+), direct as (
+  select order_key, 'current' as source_system, customer_hash as dh,
+    case when customer_hash is not null then 'cms' end as ds, null::varchar as account
+  from orders
+  union all
+  select lo.order_key, 'legacy', coalesce(c.h, i.h),
+    case when c.h is not null then 'stripe' when i.h is not null then 'cms_import' end, lo.account
+  from lo left join charge_hash c using (order_key) left join imported i using (order_key)
+), prop as (
+  select account, arg_min(dh, (-n, dh)) as ph from (
+    select account, dh, count(*) as n from direct where account is not null and dh is not null group by 1, 2) group by 1
+), resolved as (
+  select order_key, source_system,
+    coalesce(dh, ph, case when account is not null then 'woo-cust-' || substr(sha256('woo-customer:' || account), 1, 32) end) as h,
+    case when dh is not null then ds when ph is not null then 'woo_propagated' when account is not null then 'woo_surrogate'
+         else 'unresolved' end as src
+  from direct left join prop using (account)
+)
+select r.order_key, r.source_system,
+  case when t.order_key is null then r.h when root.src = 'unresolved' then null else root.h end as customer_hash,
+  case when t.order_key is null then r.src when root.src = 'unresolved' then 'unresolved' else 'transfer_parent' end as identity_source
+from resolved r
+left join (select order_key, root_order_key from roots where root_order_key is not null) t on t.order_key = r.order_key
+left join resolved root on root.order_key = t.root_order_key
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -859,6 +936,8 @@ ORACLES: dict[str, str] = {
     "legacy_crosswalk": LEGACY_CROSSWALK,
     "conform_order_items": CONFORM_ORDER_ITEMS,
     "localize_events": LOCALIZE_EVENTS,
+    "flatten_web_events": FLATTEN_WEB_EVENTS,
+    "resolve_identity": RESOLVE_IDENTITY,
 }
 
 # Oracles stating only some columns of a query (tests compare those columns).
