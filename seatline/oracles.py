@@ -899,6 +899,68 @@ left join (select order_key, root_order_key from roots where root_order_key is n
 left join resolved root on root.order_key = t.root_order_key
 """
 
+CONFORM_VENUES = r"""
+with v as (""" + STAGE_VENUES + r"""),
+m as (""" + STAGE_METROS + r"""),
+leg as (
+  select venue.venue_id as vid, arg_min(venue, id) as ven
+  from legacy_events where venue is not null and venue.venue_id is not null group by 1
+), allv as (
+  select venue_key, name, city, state, zip, latitude, longitude, metro_key as assigned_metro_key, capacity, time_zone,
+    wordpress_source_id, 'cms' as venue_source
+  from v
+  union all
+  select 'woo-venue-' || cast(vid as varchar), ven.name, ven.city, ven.state, ven.zip_code,
+    try_cast(nullif(trim(ven.latitude), '') as double), try_cast(nullif(trim(ven.longitude), '') as double),
+    null, null, null, cast(vid as varchar), 'woo_archive'
+  from leg where cast(vid as varchar) not in (select wordpress_source_id from v where wordpress_source_id is not null)
+), d as (
+  select a.venue_key, m.metro_key,
+    2 * 3958.8 * asin(least(1, sqrt(pow(sin(radians(m.center_latitude - a.latitude) / 2), 2)
+      + cos(radians(a.latitude)) * cos(radians(m.center_latitude)) * pow(sin(radians(m.center_longitude - a.longitude) / 2), 2)))) as dist,
+    m.radius_miles
+  from allv a cross join m
+  where a.latitude is not null and a.longitude is not null and m.center_latitude is not null
+), near as (
+  select venue_key, arg_min(metro_key, (dist, metro_key)) as near_metro from d where dist <= radius_miles group by 1
+)
+select allv.*, coalesce(assigned_metro_key, near_metro) as metro_key
+from allv left join near using (venue_key)
+"""
+
+CHANNEL_ROLLUP = r"""
+with c as (""" + CLASSIFY_SESSIONS + r"""),
+b as (""" + BRIDGE_ORDERS + r"""),
+ch as (select unnest(['Paid Search', 'Paid Social', 'Organic Social', 'Organic Search', 'Email', 'Direct', 'Referral', 'Other']) as channel),
+s as (
+  select channel, count(distinct session_key) as sessions from c
+  where session_date between date '2026-10-04' and date '2026-10-31' group by 1
+), o as (
+  select c.channel, count(distinct b.order_key) as orders
+  from b join c using (session_key)
+  where cast(timezone('America/New_York', b.purchased_at::timestamptz) as date) between date '2026-10-04' and date '2026-10-31'
+  group by 1
+)
+select ch.channel, coalesce(sessions, 0) as sessions, coalesce(orders, 0) as orders,
+  case when coalesce(sessions, 0) > 0 then coalesce(orders, 0) / sessions end as cvr
+from ch left join s using (channel) left join o using (channel)
+"""
+
+TOP_LANDING_PAGES = r"""
+with c as (""" + CLASSIFY_SESSIONS + r"""),
+b as (""" + BRIDGE_ORDERS + r"""),
+items as (""" + CONFORM_ORDER_ITEMS + r"""),
+tb as (select * from b where order_key in (select order_key from items where item_kind = 'ticket')),
+g as (
+  select landing_path, count(distinct c.session_key) as sessions, count(distinct tb.order_key) as ticket_orders
+  from c left join tb using (session_key)
+  where session_date between date '2026-10-04' and date '2026-10-31'
+  group by 1
+)
+select cast(row_number() over (order by sessions desc, landing_path asc nulls last) as integer) as rank, landing_path, sessions, ticket_orders
+from g order by sessions desc, landing_path asc nulls last limit 10
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -938,6 +1000,9 @@ ORACLES: dict[str, str] = {
     "localize_events": LOCALIZE_EVENTS,
     "flatten_web_events": FLATTEN_WEB_EVENTS,
     "resolve_identity": RESOLVE_IDENTITY,
+    "conform_venues": CONFORM_VENUES,
+    "channel_rollup": CHANNEL_ROLLUP,
+    "top_landing_pages": TOP_LANDING_PAGES,
 }
 
 # Oracles stating only some columns of a query (tests compare those columns).
