@@ -961,6 +961,95 @@ select cast(row_number() over (order by sessions desc, landing_path asc nulls la
 from g order by sessions desc, landing_path asc nulls last limit 10
 """
 
+BOOKABLE_INVENTORY = r"""
+with ev as (""" + STAGE_EVENTS + r"""),
+t as (""" + STAGE_TICKETS + r"""),
+vn as (""" + CONFORM_VENUES + r"""),
+live as (select event_key, count(*) as n from t where status in ('Active', 'Paid', 'Used') group by 1)
+select e.event_key, e.venue_key, vn.latitude as lat, vn.longitude as lng, vn.city, vn.state
+from ev e join vn on vn.venue_key = e.venue_key
+left join live using (event_key)
+where e.status = 'publish' and e.event_date >= date '2026-11-01'
+  and vn.latitude is not null and vn.longitude is not null
+  and not (e.capacity > 0 and coalesce(live.n, 0) >= e.capacity)
+"""
+
+CIRCLE_COVERAGE = r"""
+with inv as (""" + BOOKABLE_INVENTORY + r"""),
+c as (
+  select target_id, kind, lat as clat, lng as clng, miles from geo_targets
+  where run_at = (select max(run_at) from geo_targets) and status = 'ENABLED'
+), pairs as (
+  select c.target_id, inv.event_key, inv.city
+  from c cross join inv
+  where 2 * 3958.8 * asin(least(1, sqrt(pow(sin(radians(inv.lat - c.clat) / 2), 2)
+      + cos(radians(c.clat)) * cos(radians(inv.lat)) * pow(sin(radians(inv.lng - c.clng) / 2), 2)))) <= c.miles
+), cities as (
+  select target_id, arg_min(city, (-n, city)) as top_city
+  from (select target_id, city, count(*) as n from pairs where city is not null group by 1, 2) group by 1
+), outside as (
+  select * from inv where event_key not in (select event_key from pairs)
+)
+select c.target_id, c.kind, (select count(*) from pairs p where p.target_id = c.target_id) as points, ci.top_city
+from c left join cities ci using (target_id)
+union all
+select null, 'uncovered', (select count(*) from outside),
+  (select arg_min(city, (-n, city)) from (select city, count(*) as n from outside where city is not null group by 1))
+"""
+
+CHECK_CONSTRAINTS = r"""
+with o as (""" + STAGE_ORDERS + r"""),
+i as (""" + STAGE_ORDER_ITEMS + r"""),
+t as (""" + STAGE_TICKETS + r"""),
+r as (""" + STAGE_REFUNDS + r"""),
+e as (""" + STAGE_EVENTS + r""")
+select 'unique' as rule, 'stage_orders' as table_name, 'order_key' as column_name, order_key as key_value,
+  cast(count(*) as varchar) as bad_value, 'error' as severity from o group by order_key having count(*) > 1
+union all select 'unique', 'stage_order_items', 'order_item_key', order_item_key, cast(count(*) as varchar), 'error' from i group by 4 having count(*) > 1
+union all select 'unique', 'stage_tickets', 'ticket_key', ticket_key, cast(count(*) as varchar), 'error' from t group by 4 having count(*) > 1
+union all select 'unique', 'stage_refunds', 'refund_key', refund_key, cast(count(*) as varchar), 'error' from r group by 4 having count(*) > 1
+union all select 'not_null', 'stage_order_items', 'order_key', order_item_key, null, 'error' from i where order_key is null
+union all select 'not_null', 'stage_tickets', 'order_key', ticket_key, null, 'error' from t where order_key is null
+union all select 'not_null', 'stage_refunds', 'order_key', refund_key, null, 'error' from r where order_key is null
+union all select 'accepted', 'stage_orders', 'status', order_key, status, 'error' from o
+  where status is null or status not in ('Pending', 'Paid', 'Abandoned', 'Failed', 'Refunded', 'Partial Refund', 'On Hold', 'Draft', 'Cancelled')
+union all select 'accepted', 'stage_orders', 'source', order_key, source, 'error' from o
+  where source is null or source not in ('webapp', 'wordpressImport')
+union all select 'accepted', 'stage_order_items', 'item_type', order_item_key, item_type, 'error' from i
+  where item_type is null or item_type not in ('ticket', 'giftCard', 'other')
+union all select 'accepted', 'stage_tickets', 'status', ticket_key, status, 'error' from t
+  where status is null or status not in ('Held', 'Pending', 'Paid', 'Active', 'Used', 'Transferred', 'Expired', 'Failed', 'Refunded', 'Cancelled')
+union all select 'accepted', 'stage_refunds', 'status', refund_key, status, 'error' from r
+  where status is null or status not in ('Pending', 'Succeeded', 'Failed')
+union all select 'relationship', 'stage_order_items', 'order_key', order_item_key, order_key, 'warn' from i
+  where order_key is not null and order_key not in (select order_key from o)
+union all select 'relationship', 'stage_tickets', 'order_key', ticket_key, order_key, 'warn' from t
+  where order_key is not null and order_key not in (select order_key from o)
+union all select 'relationship', 'stage_refunds', 'order_key', refund_key, order_key, 'warn' from r
+  where order_key is not null and order_key not in (select order_key from o)
+union all select 'relationship', 'stage_tickets', 'event_key', ticket_key, event_key, 'warn' from t
+  where event_key is not null and event_key not in (select event_key from e)
+"""
+
+SEARCH_CONSISTENCY_AUDIT = r"""
+with tot as (""" + SEARCH_TOTALS_DAILY + r"""),
+pg as (""" + SEARCH_PAGE_DAILY + r"""),
+q as (""" + STAGE_SEARCH_PAGE_QUERY + r"""),
+t28 as (select property, sum(clicks) as c from tot where date between date '2026-10-02' and date '2026-10-29' group by 1),
+p28 as (select property, sum(clicks) as c from pg where date between date '2026-10-02' and date '2026-10-29' group by 1),
+pv as (
+  select coalesce(p28.property, t28.property) as property, coalesce(p28.c, 0) as l, coalesce(t28.c, 0) as r
+  from p28 full outer join t28 on p28.property = t28.property
+)
+select 'page_vs_totals' as check_name, property, null::date as date, cast(l as bigint) as left_clicks, cast(r as bigint) as right_clicks
+from pv where (r = 0 and l != 0) or (r != 0 and abs(l - r) > 0.1 * r)
+union all
+select 'query_above_totals', q.property, q.date, cast(sum(q.clicks) as bigint),
+  cast(coalesce(max(td.c), 0) as bigint)
+from q left join (select property, date, sum(clicks) as c from tot group by 1, 2) td on td.property = q.property and td.date = q.date
+group by q.property, q.date having sum(q.clicks) > coalesce(max(td.c), 0)
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -1003,6 +1092,10 @@ ORACLES: dict[str, str] = {
     "conform_venues": CONFORM_VENUES,
     "channel_rollup": CHANNEL_ROLLUP,
     "top_landing_pages": TOP_LANDING_PAGES,
+    "bookable_inventory": BOOKABLE_INVENTORY,
+    "circle_coverage": CIRCLE_COVERAGE,
+    "check_constraints": CHECK_CONSTRAINTS,
+    "search_consistency_audit": SEARCH_CONSISTENCY_AUDIT,
 }
 
 # Oracles stating only some columns of a query (tests compare those columns).
