@@ -1050,6 +1050,98 @@ from q left join (select property, date, sum(clicks) as c from tot group by 1, 2
 group by q.property, q.date having sum(q.clicks) > coalesce(max(td.c), 0)
 """
 
+DEDUPE_PURCHASES = r"""
+with c as (""" + CLASSIFY_SESSIONS + r"""),
+r as (""" + REPAIR_ATTRIBUTION + r"""),
+sess as (select c.session_key, c.session_date, c.channel, r.source from c join r using (session_key)),
+counts as (
+  select session_date, channel, count(*) as sessions from sess where source != 'accounts.google.com' group by 1, 2
+), hits as (
+  select user_pseudo_id || '.' || cast(coalesce(sid.int_value, try_cast(trim(sid.string_value) as bigint)) as varchar) as hk,
+    coalesce(tid_param, ecommerce.transaction_id) as tid,
+    coalesce(v.double_value, cast(v.int_value as double), try_cast(trim(v.string_value) as double), 0) as value
+  from (
+    select *, (list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value as sid,
+      (list_filter(event_params, lambda p: p.key = 'transaction_id'))[1].value.string_value as tid_param,
+      (list_filter(event_params, lambda p: p.key = 'value'))[1].value as v
+    from web_hits
+    where event_name = 'purchase' and regexp_full_match(shard, '\d{8}') and event_date >= '20250101'
+      and user_pseudo_id is not null)
+  where coalesce(sid.int_value, try_cast(trim(sid.string_value) as bigint)) is not null
+), p as (
+  select s.session_date, s.channel, h.tid, sum(h.value) / count(*) as rev
+  from hits h join sess s on s.session_key = h.hk
+  where h.tid is not null and lower(trim(h.tid)) not in ('', '(not set)')
+  group by 1, 2, 3
+), pa as (select session_date, channel, count(*) as purchases, sum(rev) as revenue from p group by 1, 2)
+select coalesce(counts.session_date, pa.session_date) as session_date, coalesce(counts.channel, pa.channel) as channel,
+  coalesce(sessions, 0) as sessions, coalesce(purchases, 0) as purchases, coalesce(revenue, 0) as revenue
+from counts full outer join pa on counts.session_date = pa.session_date and counts.channel = pa.channel
+"""
+
+CHECK_FRESHNESS = r"""
+with n as (
+  select 'orders' as check_name, (select max(_loaded_at) from raw_log where source = 'shop' and entity = 'orders') as newest, 1 as limit_days
+  union all
+  select 'search', (select max(_loaded_at) from raw_log where source = 'search'), 2
+  union all
+  select 'sessions', (select make_timestamp(max(event_timestamp))::timestamptz from web_hits
+    where regexp_full_match(shard, '\d{8}')
+      and coalesce((list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value.int_value,
+                   try_cast(trim((list_filter(event_params, lambda p: p.key = 'ga_session_id'))[1].value.string_value) as bigint)) is not null), 3
+)
+select check_name, newest,
+  cast(trunc((epoch_us(timestamptz '2026-11-01 00:00:00+00') - epoch_us(newest)) / 3600000000) as bigint) as age_hours,
+  limit_days,
+  newest is null or epoch_us(timestamptz '2026-11-01 00:00:00+00') - epoch_us(newest) > limit_days * 86400000000 as stale
+from n
+"""
+
+PLAN_RADII = r"""
+with inv as (""" + BOOKABLE_INVENTORY + r"""),
+t as (select * from geo_targets where run_at = (select max(run_at) from geo_targets)),
+dist as (
+  select t.target_id, inv.event_key,
+    2 * 3958.8 * asin(least(1, sqrt(pow(sin(radians(inv.lat - t.lat) / 2), 2)
+      + cos(radians(t.lat)) * cos(radians(inv.lat)) * pow(sin(radians(inv.lng - t.lng) / 2), 2)))) as d
+  from t cross join inv
+), inside as (
+  select t.target_id, count(dist.event_key) as n
+  from t left join dist on dist.target_id = t.target_id and dist.d <= t.miles group by 1
+), em as (select lat as mlat, lng as mlng, miles as mmiles from t where kind = 'metro' and status = 'ENABLED'),
+radii as (
+  select r.target_id, r.kind, r.miles, r.lat, r.lng,
+    min(2 * 3958.8 * asin(least(1, sqrt(pow(sin(radians(em.mlat - r.lat) / 2), 2)
+      + cos(radians(r.lat)) * cos(radians(em.mlat)) * pow(sin(radians(em.mlng - r.lng) / 2), 2)))) - em.mmiles) as gap,
+    bool_or(2 * 3958.8 * asin(least(1, sqrt(pow(sin(radians(em.mlat - r.lat) / 2), 2)
+      + cos(radians(r.lat)) * cos(radians(em.mlat)) * pow(sin(radians(em.mlng - r.lng) / 2), 2)))) <= em.mmiles) as in_metro
+  from t r left join em on true
+  where r.kind = 'radius' and r.status = 'ENABLED'
+  group by 1, 2, 3, 4, 5
+), shrunk as (
+  select *, case when gap is null or gap >= miles then miles else greatest(10, round(gap, 1)) end as nm from radii
+), held as (
+  select s.target_id, count(inv.event_key) as h
+  from shrunk s left join inv on 2 * 3958.8 * asin(least(1, sqrt(pow(sin(radians(inv.lat - s.lat) / 2), 2)
+      + cos(radians(s.lat)) * cos(radians(inv.lat)) * pow(sin(radians(inv.lng - s.lng) / 2), 2)))) <= s.nm
+  group by 1
+), rplan as (
+  select s.target_id, s.kind,
+    case when coalesce(in_metro, false) then 'remove' when h = 0 then 'remove' when miles - nm > 0.5 then 'trim' else 'keep' end as action,
+    miles as old_miles, nm
+  from shrunk s join held using (target_id)
+)
+select target_id, kind, action, old_miles, case when action = 'remove' then null else nm end as new_miles from rplan
+union all
+select t.target_id, t.kind,
+  case when t.kind = 'metro' and t.status = 'ENABLED' and i.n = 0 then 'pause'
+       when t.kind = 'metro' and t.status = 'PAUSED' and coalesce(t.sync_paused, false) and i.n > 0 then 'enable'
+       else 'keep' end,
+  t.miles, t.miles
+from t join inside i using (target_id)
+where not (t.kind = 'radius' and t.status = 'ENABLED')
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -1096,6 +1188,9 @@ ORACLES: dict[str, str] = {
     "circle_coverage": CIRCLE_COVERAGE,
     "check_constraints": CHECK_CONSTRAINTS,
     "search_consistency_audit": SEARCH_CONSISTENCY_AUDIT,
+    "dedupe_purchases": DEDUPE_PURCHASES,
+    "check_freshness": CHECK_FRESHNESS,
+    "plan_radii": PLAN_RADII,
 }
 
 # Oracles stating only some columns of a query (tests compare those columns).
