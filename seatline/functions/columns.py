@@ -36,11 +36,14 @@ def json_object(payload: Column | str, schema: T.DataType) -> Column:
 
 
 def is_json_object(payload: Column | str) -> Column:
-    """True when the text parses as a JSON object."""
+    """True when the text parses as a JSON object (bare NaN and infinity tokens, which
+    common JSON readers accept, do not make an object invalid)."""
     p = col(payload)
+    pattern = r"([:\[,]\s*)(-?Infinity|NaN)(\s*[,\]}])"
+    lenient = F.regexp_replace(F.regexp_replace(p, pattern, "$1null$3"), pattern, "$1null$3")
+    parsed = F.try_parse_json(lenient)
     return F.coalesce(
-        F.ltrim(p).startswith("{") & F.try_parse_json(p).isNotNull()
-        & (F.schema_of_variant(F.try_parse_json(p)).startswith("OBJECT")),
+        F.ltrim(p).startswith("{") & parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT"),
         F.lit(False),
     )
 
