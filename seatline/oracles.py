@@ -1142,6 +1142,54 @@ from t join inside i using (target_id)
 where not (t.kind = 'radius' and t.status = 'ENABLED')
 """
 
+INGEST_SPEND_CSV = r"""
+with l as (
+  select file_name, generation, line_number,
+    list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),'),
+      lambda f: trim(case when starts_with(f, '"') then replace(f[2:-3], '""', '"') else f[1:-2] end)) as f
+  from spend_csv_lines
+), h as (
+  select file_name, generation, list_transform(f, lambda x: case lower(trim(replace(x, chr(65279), '')))
+      when 'day' then 'date' when 'date' then 'date' when 'reporting starts' then 'date'
+      when 'campaign name' then 'campaign_name' when 'campaign' then 'campaign_name'
+      when 'amount spent (usd)' then 'spend' when 'amount spent' then 'spend' when 'spend' then 'spend'
+      when 'spend (usd)' then 'spend' when 'impressions' then 'impressions' when 'link clicks' then 'clicks'
+      when 'clicks (all)' then 'clicks' when 'pin clicks' then 'clicks' when 'clicks' then 'clicks' end) as c
+  from l where line_number = 1
+), d as (
+  select l.file_name, l.generation, l.line_number,
+    l.f[list_position(h.c, 'date')] as dt, l.f[list_position(h.c, 'campaign_name')] as cn,
+    l.f[list_position(h.c, 'spend')] as sp, l.f[list_position(h.c, 'impressions')] as im, l.f[list_position(h.c, 'clicks')] as cl,
+    list_position(h.c, 'date') is null or list_position(h.c, 'campaign_name') is null or list_position(h.c, 'spend') is null
+      or list_position(h.c, 'impressions') is null or list_position(h.c, 'clicks') is null as missing
+  from l join h using (file_name, generation) where l.line_number > 1
+), typed as (
+  select *,
+    case when regexp_full_match(dt, '\d{4}-\d{1,2}-\d{1,2}') then try_strptime(dt, '%Y-%m-%d')::date
+         when regexp_full_match(dt, '\d{1,2}/\d{1,2}/\d{4}') then try_strptime(dt, '%m/%d/%Y')::date
+         when regexp_full_match(dt, '\d{4}/\d{1,2}/\d{1,2}') then try_strptime(dt, '%Y/%m/%d')::date end as date,
+    case when sp is null or sp = '' then 0.0 when regexp_full_match(sp, '-?\$?-?(\d{1,3}(,\d{3})+|\d+)(\.\d+)?')
+         then cast(replace(replace(sp, '$', ''), ',', '') as double) end as spend,
+    case when im is null or im = '' then 0.0 when regexp_full_match(im, '-?\$?-?(\d{1,3}(,\d{3})+|\d+)(\.\d+)?')
+         then cast(replace(replace(im, '$', ''), ',', '') as double) end as impressions,
+    case when cl is null or cl = '' then 0.0 when regexp_full_match(cl, '-?\$?-?(\d{1,3}(,\d{3})+|\d+)(\.\d+)?')
+         then cast(replace(replace(cl, '$', ''), ',', '') as double) end as clicks
+  from d
+), bad_files as (
+  select distinct file_name, generation from typed
+  where missing or (coalesce(cn, '') != '' and (date is null or spend is null or impressions is null or clicks is null))
+  union
+  select file_name, generation from (select distinct file_name, generation from spend_csv_lines)
+  where (file_name, generation) not in (select (file_name, generation) from h)
+)
+select nullif(regexp_extract(file_name, '(?:^|/)(meta|pinterest)(?:/|$)', 1), '') as platform,
+  sha1(nullif(regexp_extract(file_name, '(?:^|/)(meta|pinterest)(?:/|$)', 1), '') || '|' || strftime(date, '%Y-%m-%d') || '|' || cn) as key,
+  date, cn as campaign_name, spend, cast(impressions as bigint) as impressions, cast(clicks as bigint) as clicks, file_name,
+  make_timestamp(generation) as updated_at
+from typed
+where coalesce(cn, '') != '' and (file_name, generation) not in (select (file_name, generation) from bad_files)
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -1191,6 +1239,7 @@ ORACLES: dict[str, str] = {
     "dedupe_purchases": DEDUPE_PURCHASES,
     "check_freshness": CHECK_FRESHNESS,
     "plan_radii": PLAN_RADII,
+    "ingest_spend_csv": INGEST_SPEND_CSV,
 }
 
 # Oracles stating only some columns of a query (tests compare those columns).
