@@ -1190,6 +1190,50 @@ from typed
 where coalesce(cn, '') != '' and (file_name, generation) not in (select (file_name, generation) from bad_files)
 """
 
+SPEND_FILE_REPORT = INGEST_SPEND_CSV.split("), bad_files as (")[0] + r"""),
+files as (select distinct file_name, generation from spend_csv_lines),
+per as (
+  select file_name, generation,
+    count(*) filter (where coalesce(cn, '') != '') as data_rows,
+    count(*) filter (where coalesce(cn, '') = '') as skipped_rows,
+    arg_min(line_number, line_number) filter (where coalesce(cn, '') != '' and (date is null or spend is null or impressions is null or clicks is null)) as err_line,
+    arg_min(case when date is null then dt when spend is null then sp when impressions is null then im else cl end, line_number)
+      filter (where coalesce(cn, '') != '' and (date is null or spend is null or impressions is null or clicks is null)) as err_value,
+    bool_or(missing) as any_missing
+  from typed group by 1, 2
+), hd as (
+  select file_name, generation,
+    list_position(c, 'date') is null or list_position(c, 'campaign_name') is null or list_position(c, 'spend') is null
+      or list_position(c, 'impressions') is null or list_position(c, 'clicks') is null as missing
+  from h
+)
+select f.file_name, f.generation, nullif(regexp_extract(f.file_name, '(?:^|/)(meta|pinterest)(?:/|$)', 1), '') as platform,
+  case when coalesce(hd.missing, true) or p.err_line is not null then 'rejected' else 'accepted' end as status,
+  coalesce(p.data_rows, 0) as data_rows, coalesce(p.skipped_rows, 0) as skipped_rows,
+  cast(case when coalesce(hd.missing, true) then 1 else p.err_line end as integer) as error_line,
+  case when coalesce(hd.missing, true) then null else p.err_value end as error_value
+from files f left join hd using (file_name, generation) left join per p using (file_name, generation)
+"""
+
+UNIFY_SPEND = r"""
+with csv as (""" + INGEST_SPEND_CSV.replace("make_timestamp(generation) as updated_at", "make_timestamp(generation) as updated_at, line_number") + r"""),
+latest as (
+  select * from (select *, row_number() over (partition by key order by updated_at desc, line_number desc) rn from csv) where rn = 1
+), names as (
+  select campaign_id, arg_max(campaign_name, (_data_date, campaign_name)) as campaign_name from ad_stats group by 1
+), g as (
+  select segments_date as date, 'google' as platform, cast(a.campaign_id as varchar) as campaign_id, n.campaign_name,
+    sum(metrics_cost_micros) / 1000000.0 as spend, sum(metrics_impressions) as impressions, sum(metrics_clicks) as clicks
+  from ad_stats a join names n using (campaign_id)
+  where n.campaign_name is not null
+  group by 1, 2, 3, 4
+)
+select date, platform, campaign_id, campaign_name, spend, cast(impressions as bigint) as impressions, cast(clicks as bigint) as clicks from g
+union all
+select date, platform, null, min(campaign_name), sum(spend), cast(sum(impressions) as bigint), cast(sum(clicks) as bigint)
+from latest group by date, platform, lower(trim(campaign_name))
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -1240,6 +1284,8 @@ ORACLES: dict[str, str] = {
     "check_freshness": CHECK_FRESHNESS,
     "plan_radii": PLAN_RADII,
     "ingest_spend_csv": INGEST_SPEND_CSV,
+    "spend_file_report": SPEND_FILE_REPORT,
+    "unify_spend": UNIFY_SPEND,
 }
 
 # Oracles stating only some columns of a query (tests compare those columns).
