@@ -1234,6 +1234,32 @@ select date, platform, null, min(campaign_name), sum(spend), cast(sum(impression
 from latest group by date, platform, lower(trim(campaign_name))
 """
 
+MAP_CAMPAIGNS = r"""
+with u as (""" + UNIFY_SPEND + r"""),
+m as (""" + STAGE_METROS + r"""),
+best as (
+  select campaign_name, arg_min(metro_slug, (-length(campaign_name_pattern), campaign_name_pattern)) as metro_slug
+  from (select distinct campaign_name from u where campaign_name is not null) n
+  join campaign_prefixes p on starts_with(n.campaign_name, p.campaign_name_pattern)
+  group by 1
+), slugs as (select slug, min(metro_key) as metro_key from m where slug is not null group by 1)
+select u.date, u.platform, u.campaign_id, u.campaign_name, u.spend, b.metro_slug, s.metro_key
+from u left join best b on b.campaign_name = u.campaign_name left join slugs s on s.slug = b.metro_slug
+"""
+
+DAILY_SERIES = r"""
+with s as (""" + SESSIONIZE + r"""),
+b as (""" + BRIDGE_ORDERS + r"""),
+u as (""" + UNIFY_SPEND + r"""),
+days as (select cast(unnest(generate_series(date '2026-10-04', date '2026-10-31', interval 1 day)) as date) as date)
+select d.date,
+  (select count(*) from s where s.session_date = d.date) as sessions,
+  (select count(*) from b where cast(timezone('America/New_York', b.purchased_at::timestamptz) as date) = d.date) as orders,
+  coalesce((select sum(spend) from u where u.date = d.date), 0) as spend,
+  coalesce((select sum(clicks) from u where u.date = d.date), 0) as ad_clicks
+from days d
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -1286,6 +1312,8 @@ ORACLES: dict[str, str] = {
     "ingest_spend_csv": INGEST_SPEND_CSV,
     "spend_file_report": SPEND_FILE_REPORT,
     "unify_spend": UNIFY_SPEND,
+    "map_campaigns": MAP_CAMPAIGNS,
+    "daily_series": DAILY_SERIES,
 }
 
 # Oracles stating only some columns of a query (tests compare those columns).
