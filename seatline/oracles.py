@@ -1260,6 +1260,24 @@ select d.date,
 from days d
 """
 
+SPEND_CONSERVATION_AUDIT = r"""
+with u as (""" + UNIFY_SPEND + r"""),
+csv as (""" + INGEST_SPEND_CSV.replace("make_timestamp(generation) as updated_at", "make_timestamp(generation) as updated_at, line_number") + r"""),
+latest as (
+  select * from (select *, row_number() over (partition by key order by updated_at desc, line_number desc) rn from csv) where rn = 1
+), l as (select platform, date, sum(spend) as s from u group by 1, 2),
+r as (
+  select 'google' as platform, segments_date as date, sum(metrics_cost_micros) / 1000000.0 as s
+  from ad_stats where campaign_id in (select campaign_id from ad_stats where campaign_name is not null) group by 1, 2
+  union all
+  select platform, date, sum(spend) from latest group by 1, 2
+)
+select coalesce(l.platform, r.platform) as platform, coalesce(l.date, r.date) as date,
+  coalesce(l.s, 0) as left_spend, coalesce(r.s, 0) as right_spend
+from l full outer join r on l.platform = r.platform and l.date = r.date
+where abs(coalesce(l.s, 0) - coalesce(r.s, 0)) > 0.01
+"""
+
 ORACLES: dict[str, str] = {
     "latest_versions": LATEST_VERSIONS,
     "stage_legacy_lines": STAGE_LEGACY_LINES,
@@ -1314,6 +1332,7 @@ ORACLES: dict[str, str] = {
     "unify_spend": UNIFY_SPEND,
     "map_campaigns": MAP_CAMPAIGNS,
     "daily_series": DAILY_SERIES,
+    "spend_conservation_audit": SPEND_CONSERVATION_AUDIT,
 }
 
 # Oracles stating only some columns of a query (tests compare those columns).
