@@ -149,12 +149,14 @@ def calibrate(found: DataFrame, labels: DataFrame) -> Calibration:
     # One segment of mean score a half stands for what was not seen.
     rate = ((segments or 0) + 1) / ((words or 0) + 1)
     chance = Calibration(rate, ((score or 0) + 0.5) / ((segments or 0) + 1), 3.0)
-    rows = known.select(_evidence(chance).alias("evidence"), "toxic").orderBy("evidence").collect()
-    evidence, toxic = np.array([r.evidence for r in rows]), np.array([r.toxic for r in rows], bool)
-    if not toxic.any() or toxic.all():
+    # Most documents have no evidence at all, so equal values are counted before they come here.
+    rows = sorted(known.groupBy(_evidence(chance).alias("evidence")).agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).collect())
+    evidence, toxic, clean = (np.array(c) for c in zip(*rows, strict=True)) if rows else np.zeros((3, 0))
+    if not toxic.sum() or not clean.sum():
         return chance
-    # Documents from position k on count as toxic: take the k with the fewest mistakes.
-    mistakes = np.concatenate(([0], np.cumsum(toxic))) + np.concatenate((np.cumsum(~toxic[::-1])[::-1], [0]))
+    # Values from position k on count as toxic: take the k with the fewest mistakes.
+    mistakes = np.concatenate(([0], np.cumsum(toxic))) + np.concatenate((np.cumsum(clean[::-1])[::-1], [0]))
     k = int(np.argmin(mistakes[1:])) + 1
     high = evidence[k] if k < len(evidence) else evidence[-1] + 2
     return Calibration(chance.rate, chance.scale, max(0.1, float(evidence[k - 1] + high) / 2))
