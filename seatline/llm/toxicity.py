@@ -28,6 +28,7 @@ LETTERS = 4  # of a word that make its term
 PRIOR = 0.3  # weight of the corpus prior, as a share of the labelled counts
 ERRORS = 3.0  # standard errors taken off a log-odds
 NEUTRAL = 0.01  # what a neutral word costs
+CLEAN_COST = 2  # how many missed toxic documents a wrongly marked clean one weighs
 MARKS = ".,;:!?()[]\"'«»“”„‘’"
 
 
@@ -155,8 +156,9 @@ def calibrate(found: DataFrame, labels: DataFrame) -> Calibration:
     evidence, toxic, clean = (np.array(c) for c in zip(*rows, strict=True)) if rows else np.zeros((3, 0))
     if not toxic.sum() or not clean.sum():
         return chance
-    # Values from position k on count as toxic: take the k with the fewest mistakes.
-    mistakes = np.concatenate(([0], np.cumsum(toxic))) + np.concatenate((np.cumsum(clean[::-1])[::-1], [0]))
+    # Values from position k on count as toxic: take the k with the least harm.
+    wrong_clean = np.concatenate((np.cumsum(clean[::-1])[::-1], [0]))
+    mistakes = np.concatenate(([0], np.cumsum(toxic))) + CLEAN_COST * wrong_clean
     k = int(np.argmin(mistakes[1:])) + 1
     high = evidence[k] if k < len(evidence) else evidence[-1] + 2
     return Calibration(chance.rate, chance.scale, max(0.1, float(evidence[k - 1] + high) / 2))
