@@ -1,8 +1,7 @@
 """Ad-spend CSV exports landed as text lines: parsed per file, rejected per file.
 
 A file is one (file_name, generation). Its header (line 1) maps synonyms to the five
-required columns; every data line is parsed with Spark's CSV parser (``from_csv``),
-so quoting follows CSV rules. A missing column, an unparseable date or number rejects
+required columns; data lines are cut into fields by CSV's quoting rules, whatever their number. A missing column, an unparseable date or number rejects
 the whole file; nothing from a rejected file is loaded. Validation runs as one
 grouped aggregate per file, so files are checked in parallel and no file is
 collected to the driver.
@@ -31,14 +30,15 @@ HEADER_SYNONYMS = {
     "clicks": "clicks",
 }
 REQUIRED = ["date", "campaign_name", "spend", "impressions", "clicks"]
-MAX_FIELDS = 16
-CSV_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
+FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 NUMBER = r"^-?\$?-?(\d{1,3}(,\d{3})+|\d+)(\.\d+)?$"
 
 
 def _fields(line: Column) -> Column:
-    parsed = F.from_csv(line, CSV_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.array(*[F.trim(parsed[f"c{i}"]) for i in range(MAX_FIELDS)])
+    """The fields of a CSV line, however many; quoted ones can hold commas and doubled quotes."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
+    return F.transform(found, lambda f: F.trim(F.when(
+        f.startswith('"'), F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(f)))
 
 
 def _canon(h: Column) -> Column:

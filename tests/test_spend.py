@@ -53,3 +53,14 @@ def test_allocation_conserves_spend(spark):
     assert (got[("meta", "e1")], got[("meta", "e2")], got[("meta", "e3")], got[("meta", "e4")]) == (16.0, 8.0, 8.0, 8.0)
     assert got[("pinterest", None)] == 25.0
     assert abs(sum(got.values()) - 155.0) < 1e-9
+
+
+def test_many_columns_and_doubled_quotes(spark):
+    extra = ",".join(f"extra {i}" for i in range(40))
+    file = lines("landing/spend/meta/wide.csv", 1, [
+        f"{extra},Day,Campaign name,Amount spent (USD),Impressions,Link clicks",
+        ",".join(["x"] * 40) + ',2025-09-25,"The ""Big"" one, again",3.50,10,1',
+    ])
+    df = spark.createDataFrame(file, LINES)
+    assert [r.status for r in spend_file_report(df).collect()] == ["accepted"]
+    assert [(r.campaign_name, r.spend, r.clicks) for r in ingest_spend_csv(df).collect()] == [('The "Big" one, again', 3.5, 1)]
