@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from seatline.config import Params
-from seatline.functions.columns import haversine_miles
-from seatline.operators.spatial import BROADCAST_CIRCLES, points_in_circles
+from seatline.operators.spatial import max_radius, points_in_circles
 from seatline.session import materialize
 
 LIVE_TICKET = ("Active", "Paid", "Used")
@@ -26,7 +25,8 @@ def bookable_inventory(events: DataFrame, tickets: DataFrame, venues_c: DataFram
         F.col("venue_key").alias("_vk"), F.col("latitude").alias("lat"), F.col("longitude").alias("lng"), "city", "state")
     e = events.where((F.col("status") == "publish") & (F.col("event_date") >= F.lit(as_of)))
     j = e.join(v, F.col("venue_key") == F.col("_vk")).join(sold, F.col("event_key") == F.col("_sk"), "left")
-    sold_out = (F.col("capacity") > 0) & (F.coalesce("live", F.lit(0)) >= F.col("capacity"))
+    # A class without a known capacity can't be sold out.
+    sold_out = F.coalesce((F.col("capacity") > 0) & (F.coalesce("live", F.lit(0)) >= F.col("capacity")), F.lit(False))
     return j.where(~sold_out).select("event_key", "venue_key", "lat", "lng", "city", "state")
 
 
@@ -93,7 +93,7 @@ def uncovered_listings(listings: DataFrame, geo_targets: DataFrame) -> DataFrame
     return listings.join(inside, "event_key", "left_anti")
 
 
-def cluster_points(listings: DataFrame, miles: float = 40.0, max_rounds: int = 10_000) -> DataFrame:
+def cluster_points(listings: DataFrame, miles: float = 40.0) -> DataFrame:
     """Greedy cover of listings with circles of ``miles``: repeatedly centre a circle on the
     point whose circle holds the most remaining listings (ties: smallest event key) and
     remove its members.
@@ -111,19 +111,15 @@ def cluster_points(listings: DataFrame, miles: float = 40.0, max_rounds: int = 1
     pts = materialize(pts)
     centres = pts.select(F.col("pid").alias("c_id"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"),
                          F.lit(float(miles)).alias("c_miles"))
-    n_centres = pts.count()
     pairs = points_in_circles(
         pts.select(F.col("pid").alias("m_id"), F.col("lat").alias("m_lat"), F.col("lng").alias("m_lng"), F.col("cnt").alias("m_cnt")),
         centres, point_lat="m_lat", point_lon="m_lng", circle_lat="c_lat", circle_lon="c_lng", circle_miles="c_miles",
-        max_miles=float(miles), circle_count=n_centres if n_centres <= BROADCAST_CIRCLES else None,
-        broadcast_limit=BROADCAST_CIRCLES if n_centres <= BROADCAST_CIRCLES else None,
+        max_miles=float(miles),
     ).select("c_id", "m_id", "m_cnt")
     pairs = materialize(pairs)
     accepted_all = None
     remaining = pts.select("pid")
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
+    while not remaining.isEmpty():
         live = pairs.join(remaining.select(F.col("pid").alias("_c")), F.col("c_id") == F.col("_c"), "left_semi").join(
             remaining.select(F.col("pid").alias("_m")), F.col("m_id") == F.col("_m"), "left_semi")
         score = live.groupBy("c_id").agg(F.sum("m_cnt").alias("score"))
@@ -160,22 +156,22 @@ def plan_radii(listings: DataFrame, geo_targets: DataFrame, params: Params) -> D
         F.col("target_id").alias("_ct"), "points")
     all_circles = _circles(t)
     all_pairs = _pairs(listings, all_circles).groupBy(F.col("c_id").alias("_ac")).agg(F.count(F.lit(1)).alias("inside"))
-    metros = t.where((F.col("kind") == "metro") & (F.col("status") == "ENABLED")).select(
-        F.col("lat").alias("m_lat"), F.col("lng").alias("m_lng"), F.col("miles").alias("m_miles"))
-    if metros.count() <= BROADCAST_CIRCLES:
-        metros = F.broadcast(metros)
     radii = t.where((F.col("kind") == "radius") & (F.col("status") == "ENABLED"))
-    gap = radii.join(metros, how="inner").select(
-        "target_id", (haversine_miles(F.col("lat"), F.col("lng"), F.col("m_lat"), F.col("m_lng")) - F.col("m_miles")).alias("g"),
-        (haversine_miles(F.col("lat"), F.col("lng"), F.col("m_lat"), F.col("m_lng")) <= F.col("m_miles")).alias("inside_metro"),
-    ).groupBy(F.col("target_id").alias("_gt")).agg(F.min("g").alias("gap"), F.bool_or("inside_metro").alias("in_metro"))
+    widest = max_radius(radii, "miles")
+    # Only metros whose circle comes within the widest radius of a centre can matter to it.
+    metros = t.where((F.col("kind") == "metro") & (F.col("status") == "ENABLED")).select(
+        F.col("lat").alias("m_lat"), F.col("lng").alias("m_lng"), F.col("miles").alias("m_miles"),
+        (F.col("miles") + widest).alias("m_reach"))
+    near = points_in_circles(radii.select("target_id", "lat", "lng"), metros, point_lat="lat", point_lon="lng", circle_lat="m_lat",
+                             circle_lon="m_lng", circle_miles="m_reach", max_miles=max_radius(metros, "m_reach"))
+    beyond = F.col("distance_miles") - F.col("m_miles")
+    gap = near.groupBy(F.col("target_id").alias("_gt")).agg(F.min(beyond).alias("gap"), F.bool_or(beyond <= 0).alias("in_metro"))
     r = radii.join(gap, F.col("target_id") == F.col("_gt"), "left").withColumn(
         "new_miles",
         F.when(F.col("gap").isNull() | (F.col("gap") >= F.col("miles")), F.col("miles")).otherwise(
             F.greatest(F.lit(params.radius_floor_miles), F.round("gap", 1))),
     )
-    shrunk = r.select("target_id", "lat", "lng", "new_miles", "city_dummy" if False else F.lit(None).alias("_x")).drop("_x")
-    held = _pairs(listings, shrunk.select(F.col("target_id").alias("c_id"), F.lit("radius").alias("c_kind"),
+    held = _pairs(listings, r.select(F.col("target_id").alias("c_id"), F.lit("radius").alias("c_kind"),
                                          F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"),
                                          F.col("new_miles").alias("c_miles"))).groupBy(F.col("c_id").alias("_hc")).agg(
         F.count(F.lit(1)).alias("held"))
@@ -227,7 +223,6 @@ def radius_sync_plan(spark: SparkSession, listings: DataFrame, geo_targets: Data
     target changes, new clusters for uncovered listings and promotions."""
     verdict = inventory_verdict(spark, listings, previous_count, params)
     allowed = verdict.first()["verdict"] == "allowed"
-    schema = "section string, target_id long, kind string, action string, old_miles double, new_miles double, lat double, lng double, name string, detail string"
     head = verdict.select(F.lit("guard").alias("section"), F.lit(None).cast("long").alias("target_id"), F.lit(None).cast("string").alias("kind"),
                           F.col("verdict").alias("action"), F.lit(None).cast("double").alias("old_miles"),
                           F.lit(None).cast("double").alias("new_miles"), F.lit(None).cast("double").alias("lat"),
@@ -248,5 +243,4 @@ def radius_sync_plan(spark: SparkSession, listings: DataFrame, geo_targets: Data
         F.lit("promote").alias("action"), F.lit(None).cast("double").alias("old_miles"), F.lit(None).cast("double").alias("new_miles"),
         F.col("lat2").alias("lat"), F.col("lng2").alias("lng"), F.lit(None).cast("string").alias("name"),
         F.concat(F.lit("last4_min="), F.col("last4_min").cast("string")).alias("detail"))
-    del schema
     return head.unionByName(plan).unionByName(clusters).unionByName(promos)

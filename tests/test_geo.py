@@ -62,3 +62,25 @@ def test_promotion_needs_four_busy_runs(spark):
     assert got[(30.0, -90.0)]["promoted"] is True and got[(30.0, -90.0)]["last4_min"] == 13
     assert got[(31.0, -91.0)]["promoted"] is False and got[(31.0, -91.0)]["last4_min"] is None
     assert (32.0, -92.0) not in got
+
+
+def test_circles_across_the_date_line(spark):
+    import math
+    import random
+
+    from seatline.operators.spatial import points_in_circles
+
+    rng = random.Random(6)
+    points = [(i, rng.uniform(-89.9, 89.9), rng.choice((-1, 1)) * rng.uniform(176, 180)) for i in range(1500)]
+    circles = [(i, rng.uniform(-88, 88), rng.choice((-1, 1)) * rng.uniform(177, 180), rng.uniform(5, 130)) for i in range(60)]
+
+    def miles(a, b, c, d):
+        a, b, c, d = map(math.radians, (a, b, c, d))
+        h = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+        return 2 * 3958.8 * math.asin(min(1, math.sqrt(h)))
+
+    got = points_in_circles(
+        spark.createDataFrame(points, "p long, lat double, lon double"),
+        spark.createDataFrame(circles, "c long, c_lat double, c_lon double, r double"),
+        point_lat="lat", point_lon="lon", circle_lat="c_lat", circle_lon="c_lon", circle_miles="r", max_miles=130.0)
+    assert {(r.p, r.c) for r in got.collect()} == {(p[0], c[0]) for p in points for c in circles if miles(*p[1:], *c[1:3]) <= c[3]}
