@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatline.operators.payments import ENTITY_KIND, sanitized_payload
-from seatline.functions.columns import as_long, json_object, text_struct
+from seatline.functions.columns import as_long, iso_date, json_object, text_struct
+from seatline.sources.tables import read_if_written
 
 FACT_ENTITIES = ("orders", "order_items", "tickets", "refunds")
 DIMENSION_ENTITIES = ("events", "venues", "metros", "instructors")
@@ -29,10 +30,17 @@ SEARCH_DIMENSIONS = {
 
 
 def null_non_finite(payload: Column) -> Column:
-    """JSON text with bare NaN and infinity tokens written as null."""
-    pattern = r"([:\[,]\s*)(-?Infinity|NaN)(\s*[,\]}])"
-    once = F.regexp_replace(payload, pattern, "$1null$3")
-    return F.regexp_replace(once, pattern, "$1null$3")
+    """JSON text with bare NaN and infinity tokens written as null; the same words inside strings stay."""
+    token = r"(?<![\w-])(?:-?Infinity|NaN)(?!\w)"
+    tokens, parts = F.regexp_extract_all(payload, F.lit(token), F.lit(0)), F.split(payload, token)
+    # A token is inside a string if an odd number of quotes stands before it, escaped ones aside.
+    quotes = F.transform(parts, lambda p: F.length(F.regexp_replace(F.regexp_replace(p, r"(?s)\\.", ""), '[^"]', "")))
+
+    def with_token(part: Column, i: Column) -> Column:
+        inside = F.aggregate(F.slice(quotes, F.lit(1), i + 1), F.lit(0), lambda a, q: a + q) % 2 == 1
+        return F.concat(part, F.when(i == F.size(tokens), "").when(inside, F.get(tokens, i)).otherwise("null"))
+
+    return F.when(payload.rlike(token), F.array_join(F.transform(parts, with_token), "")).otherwise(payload)
 
 
 def append_raw(rows: DataFrame, path: str, run_id: str, loaded_at: dt.datetime) -> int:
@@ -48,7 +56,7 @@ def append_raw(rows: DataFrame, path: str, run_id: str, loaded_at: dt.datetime)
     try:
         n = out.count()
         if n:
-            out.repartition("entity").sortWithinPartitions("entity", "key").write.mode("append").partitionBy(
+            out.repartitionByRange("entity", "key").sortWithinPartitions("entity", "key").write.mode("append").partitionBy(
                 "load_day").parquet(path)
         return n
     finally:
@@ -56,13 +64,13 @@ def append_raw(rows: DataFrame, path: str, run_id: str, loaded_at: dt.datetime)
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
-    """Current load state: the rows of the newest write (the state table is append-only)."""
-    try:
-        hist = spark.read.parquet(path)
-    except Exception:  # no state written yet: a first run
+    """Current load state, one row per source and entity: the newest write (the state table is append-only)."""
+    hist = read_if_written(spark, path)
+    if hist is None:  # a first run
         return spark.createDataFrame([], STATE_SCHEMA)
-    newest = hist.agg(F.max("written_at").alias("_w"))
-    return hist.join(newest, F.col("written_at") == F.col("_w")).select(*[f.split()[0] for f in STATE_SCHEMA.split(", ")])
+    rest = ("watermark", "cursor", "updated_at")
+    return hist.groupBy("source", "entity").agg(F.max(F.struct("written_at", *rest)).alias("newest")).select(
+        "source", "entity", *(f"newest.{c}" for c in rest))
 
 
 def write_state(state: DataFrame, path: str, written_at: dt.datetime) -> None:
@@ -157,7 +165,7 @@ def select_search_increment(landed: DataFrame, state: DataFrame, as_of: dt.date)
     p = landed.select("*", json_object(F.col("payload"), text_struct(fields)).alias("_p")).where(F.col("_p").isNotNull())
     wm = state.where(F.col("source") == "search").select(F.col("entity").alias("_prop"), "watermark")
     j = p.join(F.broadcast(wm), F.col("_p.property") == F.col("_prop"), "left")
-    d = F.to_date(F.col("_p.date"))
+    d = iso_date(F.col("_p.date"))
     start = F.coalesce(F.date_sub(F.to_date("watermark"), 3), F.lit(as_of - dt.timedelta(days=480)))
     return j.where((d >= start) & (d <= F.lit(as_of - dt.timedelta(days=2))))
 
@@ -167,10 +175,9 @@ def search_rows(taken: DataFrame) -> DataFrame:
     key = F.lit(None).cast("string")
     for ent in SEARCH_DIMENSIONS:
         key = F.when(F.col("entity") == ent, search_key(ent)).otherwise(key)
-    dims = F.create_map(*[x for n in ["date", "page", "query", "device", "country"] for x in (F.lit(n), F.col(f"_p.{n}"))])
     payload = F.to_json(F.struct(
         F.col("_p.property").alias("property"),
-        F.map_filter(dims, lambda k, v: v.isNotNull()).alias("dimensions"),
+        *(F.col(f"_p.{n}").alias(n) for n in ("date", "page", "query", "device", "country")),
         F.coalesce(F.col("_p.clicks").try_cast("bigint"), F.lit(0)).alias("clicks"),
         F.coalesce(F.col("_p.impressions").try_cast("bigint"), F.lit(0)).alias("impressions"),
         metric("ctr").alias("ctr"), metric("position").alias("position"),
@@ -185,6 +192,6 @@ def ingest_search_stats(spark: SparkSession, landed: DataFrame, raw_path: str, s
     taken = select_search_increment(landed, state, as_of)
     n = append_raw(search_rows(taken), raw_path, run_id, run_at)
     if n:
-        per_prop = taken.select(F.col("_p.property").alias("entity"), F.to_timestamp(F.to_date(F.col("_p.date"))).alias("updated_at"))
+        per_prop = taken.select(F.col("_p.property").alias("entity"), iso_date(F.col("_p.date")).cast("timestamp").alias("updated_at"))
         write_state(advance_state(state, "search", per_prop, run_at), state_path, run_at)
     return n
