@@ -53,12 +53,13 @@ def _obj(text: Column) -> Column:
 
 def _id_of(text: Column) -> Column:
     t = F.ltrim(text)
-    return F.when(t.startswith("{"), F.get_json_object(text, "$.id")).when(~t.startswith("["), text)
+    found = F.when(t.startswith("{"), F.get_json_object(text, "$.id")).when(~t.startswith("["), text)
+    return F.when(~found.contains("@"), found)
 
 
 def _metadata(o: Column) -> Column:
     m = json_object(o["metadata"], METADATA_SCHEMA)
-    kept = F.map_filter(m, lambda k, v: k.isin(*METADATA_KEYS) & ~F.coalesce(v.contains("@"), F.lit(False)))
+    kept = F.map_filter(m, lambda k, v: k.isin(*METADATA_KEYS) & (v.isNull() | _scalar(v).isNotNull()))
     return F.when(m.isNotNull(), kept)
 
 
@@ -93,8 +94,9 @@ def _field(o: Column, name: str) -> Column:
 
 
 def _scalar(c: Column) -> Column:
+    """Text that may be stored: no object or array, and nothing that could be an email address."""
     t = F.ltrim(c)
-    return F.when(~(t.startswith("{") | t.startswith("[")), c)
+    return F.when(~(t.startswith("{") | t.startswith("[") | t.contains("@")), c)
 
 
 def _clean_struct(o: Column, kind: str) -> Column:
@@ -112,7 +114,7 @@ def _clean_source_variant(src_text: Column) -> Column:
     is_object = F.ltrim(src_text).startswith("{")
     text_variant = F.try_variant_get(F.try_parse_json(F.to_json(F.array(src_text))), "$[0]", "variant")
     return F.when(is_object, F.try_parse_json(as_json)).when(
-        src_text.isNotNull() & ~F.ltrim(src_text).startswith("["), text_variant
+        _scalar(src_text).isNotNull(), text_variant
     )
 
 
@@ -193,6 +195,19 @@ def stage_ledger(balance_rows: DataFrame) -> DataFrame:
     )
 
 
+def stage_payment_refunds(refund_rows: DataFrame) -> DataFrame:
+    """Typed refunds of the payment provider, one per refund id; the shop's own refunds are staged elsewhere."""
+    o = F.col("o")
+    return latest_entity(refund_rows).select(F.col("key").alias("refund_id"), _obj(F.col("payload")).alias("o")).select(
+        "refund_id",
+        F.timestamp_seconds(as_long(o["created"])).alias("created_at"),
+        (finite(o["amount"].try_cast("double")) / F.lit(100.0)).alias("amount"),
+        *(_scalar(o[c]).alias(c) for c in ("currency", "status", "reason")),
+        _id_of(o["charge"]).alias("charge_id"),
+        _id_of(o["payment_intent"]).alias("payment_intent_id"),
+    )
+
+
 def match_payments(ledger: DataFrame, orders: DataFrame) -> DataFrame:
     """Order of every transaction via a waterfall on its charge's first charge transaction.
 
@@ -210,17 +225,18 @@ def match_payments(ledger: DataFrame, orders: DataFrame) -> DataFrame:
     ).select("charge_id", "d.*").drop("_n", "created_at", "txn_id")
 
     paid_first = F.when(F.col("status").isin(*CURRENT_PAID_STATUSES), 0).otherwise(1)
+    newest_first = F.coalesce(-F.unix_micros("created_at"), F.lit(2**63 - 1))  # undated orders come last
     by_session = (
         orders.where(F.col("checkout_session_key").isNotNull())
         .groupBy(F.col("checkout_session_key").alias("_csk"))
-        .agg(F.min(F.struct(paid_first.alias("_p"), (-F.unix_micros("created_at")).alias("_t"),
+        .agg(F.min(F.struct(paid_first.alias("_p"), newest_first.alias("_t"),
                             F.col("order_key"))).alias("_b"))
         .select("_csk", F.col("_b.order_key").alias("_by_session"))
     )
     by_number = (
         orders.where(F.col("order_number").isNotNull())
         .groupBy(F.col("order_number").alias("_onum"))
-        .agg(F.min(F.struct((-F.unix_micros("created_at")).alias("_t"), F.col("order_key"))).alias("_b"))
+        .agg(F.min(F.struct(newest_first.alias("_t"), F.col("order_key"))).alias("_b"))
         .select("_onum", F.col("_b.order_key").alias("_by_number"))
     )
     d = (
@@ -245,9 +261,10 @@ def match_payments(ledger: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("charge_id").alias("_cid"), order_key.alias("order_key"), method.alias("match_method"),
         F.col("customer_hash"),
     )
-    return ledger.select("txn_id", "charge_id").join(
-        decided, F.col("charge_id") == F.col("_cid"), "left"
-    ).select(
+    # Transactions without a charge are set aside: their missing keys would meet in one task.
+    charged = ledger.where("charge_id is not null").select("txn_id", "charge_id").join(
+        decided, F.col("charge_id") == F.col("_cid"), "left").drop("_cid")
+    return charged.unionByName(ledger.where("charge_id is null").select("txn_id", "charge_id"), allowMissingColumns=True).select(
         "txn_id", "charge_id", "order_key",
         F.coalesce("match_method", F.lit("none")).alias("match_method"),
         "customer_hash",

@@ -35,3 +35,29 @@ def test_personal_values_do_not_survive(spark):
 
 
 NaN_PLACEHOLDER = "NaN_PLACEHOLDER"
+
+
+def test_undated_orders_come_last_and_refunds_hold_no_addresses(spark):
+    from seatline.operators.payments import LEDGER_COLUMNS, match_payments, stage_payment_refunds
+
+    day = dt.datetime(2026, 1, 1)
+    ledger = spark.createDataFrame(
+        [("t1", "charge", "ch1", "9", day), ("t2", None, None, None, day)],
+        "txn_id string, source_object string, charge_id string, order_number string, created_at timestamp")
+    for name in set(LEDGER_COLUMNS) - set(ledger.columns):
+        ledger = ledger.selectExpr("*", f"cast(null as string) {name}")
+    orders = spark.createDataFrame([("a", "9", None), ("b", "9", day), ("c", "9", day - dt.timedelta(1))],
+                                   "order_key string, order_number string, created_at timestamp")
+    orders = orders.selectExpr("*", "'paid' status", "cast(null as string) checkout_session_key")
+    assert {r.txn_id: (r.order_key, r.match_method) for r in match_payments(ledger, orders).collect()} == {
+        "t1": ("b", "order_number"), "t2": (None, "none")}
+
+    # A made-up refund with an address in its reason and an expanded charge.
+    refund = {"id": "re_1", "object": "refund", "amount": 1250, "created": 1700000000, "reason": "ask planted@example.com",
+              "status": {"x": 1}, "currency": "usd", "charge": {"id": "ch_1", "receipt_email": "planted@example.com"}}
+    rows = spark.createDataFrame([("re_1", day, json.dumps(refund), day), ("re_2", day, '{"id": "re_2", "amou', day)],
+                                 "key string, updated_at timestamp, payload string, _loaded_at timestamp").selectExpr(
+        "*", "'payments' source", "'refunds' entity", "'r' _run_id")
+    got = {r.refund_id: r for r in stage_payment_refunds(rows).collect()}
+    assert (got["re_1"].amount, got["re_1"].charge_id, got["re_1"].reason, got["re_1"].status) == (12.5, "ch_1", None, None)
+    assert got["re_2"].amount is None and got["re_2"].created_at is None
