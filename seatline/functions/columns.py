@@ -30,9 +30,14 @@ def text_struct(names: Iterable[str]) -> T.StructType:
 
 
 def json_object(payload: Column | str, schema: T.DataType) -> Column:
-    """Parse a JSON object; anything that is not an object (array, scalar, NULL) gives NULL."""
+    """Parse a JSON object; anything else (array, scalar, malformed or cut-off text, NULL) gives NULL."""
     p = col(payload)
-    return F.when(F.ltrim(p).startswith("{"), F.from_json(p, schema))
+    if not isinstance(schema, T.StructType):
+        return F.when(F.ltrim(p).startswith("{"), F.from_json(p, schema))
+    malformed = "_malformed"
+    parsed = F.from_json(p, T.StructType([*schema.fields, T.StructField(malformed, T.StringType())]),
+                         {"columnNameOfCorruptRecord": malformed})
+    return F.when(F.ltrim(p).startswith("{") & parsed[malformed].isNull(), parsed.dropFields(malformed))
 
 
 def is_json_object(payload: Column | str) -> Column:
@@ -56,9 +61,9 @@ def scalar_text(c: Column | str) -> Column:
 
 
 def iso_ts(c: Column | str) -> Column:
-    """ISO-8601 text to a timestamp; digits beyond microseconds are dropped, junk gives NULL."""
+    """ISO-8601 text with a full date to a timestamp; digits beyond microseconds are dropped, junk gives NULL."""
     v = F.regexp_replace(col(c), r"(\.\d{6})\d+", "$1")
-    return F.try_to_timestamp(v)
+    return F.when(v.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), F.try_to_timestamp(v))
 
 
 def iso_date(c: Column | str) -> Column:

@@ -81,6 +81,25 @@ def stage_search_page_query(spark: SparkSession, base: str) -> DataFrame:
     return st.stage_search_page_query(Tables(spark, base).entity_log("search", "page_query"))
 
 
+def search_device_country_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily search clicks and impressions per property, device and country."""
+    return st.search_device_country_daily(Tables(spark, base).entity_log("search", "device_country"))
+
+
+def stage_payment_refunds(spark: SparkSession, base: str) -> DataFrame:
+    """Typed refunds of the payment provider, without personal data."""
+    from seatline.operators.payments import stage_payment_refunds as op
+
+    return op(Tables(spark, base).entity_log("payments", "refunds"))
+
+
+def connector_spend(spark: SparkSession, base: str, account_id: str = "4100200300") -> DataFrame:
+    """Daily spend per campaign of the business's own social-ads account."""
+    from seatline.operators.spend import connector_spend as op
+
+    return op(Tables(spark, base).read("connector_spend"), account_id)
+
+
 # ---------------------------------------------------------------- payments, conform, transfers
 
 _CORES: dict = {}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seatline.config import BUSINESS_ZONE, LEGACY_PAID_STATUSES
 from seatline.functions.columns import as_double, business_date
-from seatline.operators.spatial import points_in_circles
+from seatline.operators.spatial import max_radius, points_in_circles
 
 CURRENT, LEGACY = "current", "legacy"
 
@@ -18,8 +18,6 @@ def nearest_metro(points: DataFrame, metros: DataFrame, *, key: str, lat: str, l
     """For each point, the nearest metro whose circle contains it (ties to lowest key).
 
     Returns ``key``, ``metro_key`` and ``distance_miles``; a point in no circle gets NULLs.
-    Metros are a small dimension: they are broadcast when their count allows, and
-    otherwise joined through grid cells.
     """
     circles = metros.select(
         F.col("metro_key").alias("_m_key"),
@@ -27,12 +25,11 @@ def nearest_metro(points: DataFrame, metros: DataFrame, *, key: str, lat: str, l
         F.col("center_longitude").alias("_m_lon"),
         F.col("radius_miles").cast("double").alias("_m_miles"),
     )
-    stats = circles.agg(F.max("_m_miles"), F.count(F.lit(1))).first()
-    max_miles, n_metros = stats[0] or 0.0, stats[1]
+    max_miles = max_radius(circles, "_m_miles")
     pts = points.select(F.col(key).alias("_p_key"), F.col(lat).alias("_p_lat"), F.col(lon).alias("_p_lon"))
     pairs = points_in_circles(
         pts, circles, point_lat="_p_lat", point_lon="_p_lon", circle_lat="_m_lat",
-        circle_lon="_m_lon", circle_miles="_m_miles", max_miles=float(max_miles), circle_count=n_metros,
+        circle_lon="_m_lon", circle_miles="_m_miles", max_miles=max_miles,
     )
     best = pairs.groupBy("_p_key").agg(
         F.min(F.struct("distance_miles", "_m_key")).alias("_b")
@@ -155,14 +152,13 @@ def legacy_crosswalk(venues_c: DataFrame, instructors_c: DataFrame, events: Data
 # ---------------------------------------------------------------- event instants
 
 def zone_table(spark: SparkSession) -> DataFrame:
-    """Valid IANA zone names known to the JVM (a bounded list of about 600 rows)."""
-    try:
-        names = sorted(str(z) for z in spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
-    except Exception:  # a session without JVM access (Spark Connect)
-        import zoneinfo
-
-        names = sorted(zoneinfo.available_timezones())
-    return spark.createDataFrame([(n,) for n in names], "zone string")
+    """Valid IANA zone names (a bounded list of about 600 rows).
+
+    Java's list has old System V names that are no zones, and lacks three that are.
+    """
+    known = {str(z) for z in spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()}
+    names = {z for z in known if not z.startswith("SystemV/")} | {"EST", "HST", "MST"}
+    return spark.createDataFrame([(n,) for n in sorted(names)], "zone string")
 
 
 def _wall_time(date_col, time_col):

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatline.functions.columns import ws_trim
 from seatline.operators.dedupe import latest_per_key
 from seatline.sources.spend_csv import ingest_spend_csv
 
@@ -100,3 +101,11 @@ def spend_conservation_audit(unified: DataFrame, ad_stats: DataFrame, csv_rows:
     return j.select("platform", "date", l_.alias("left_spend"), r_.alias("right_spend")).where(
         F.abs(F.col("left_spend") - F.col("right_spend")) > 0.01
     )
+
+
+def connector_spend(feed: DataFrame, account_id: str) -> DataFrame:
+    """Daily spend per campaign of one account of the social-ads connector's feed, which other businesses share."""
+    name = ws_trim("campaign_name")
+    return feed.where(F.col("account_id") == account_id).select(
+        "date", F.lit("meta").alias("platform"), F.col("campaign_id").cast("string").alias("campaign_id"),
+        name.alias("campaign_name"), F.lower(name).alias("campaign_name_norm"), "spend", "impressions", "clicks")

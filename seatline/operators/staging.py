@@ -394,6 +394,19 @@ def search_page_daily(rows: DataFrame) -> DataFrame:
     )
 
 
+def search_device_country_daily(rows: DataFrame) -> DataFrame:
+    """Daily clicks and impressions per property, device and country."""
+    return _search_latest(rows).select(
+        F.col("_p.property").alias("property"),
+        iso_date(F.col("_p.date")).alias("date"),
+        F.col("_p.device").alias("device"),
+        F.col("_p.country").alias("country"),
+        _metric("clicks").alias("clicks"),
+        _metric("impressions").alias("impressions"),
+        as_double(F.col("_p.position")).alias("position"),
+    )
+
+
 def stage_search_page_query(rows: DataFrame) -> DataFrame:
     """Page-by-query statistics; a partial fact, never summed into totals."""
     return _search_latest(rows, objects_only=False).select(

@@ -200,7 +200,7 @@ def channel(source: Column, medium: Column, gclid: Column) -> Column:
                      "pinterest", "pinterest.com", "tiktok", "linkedin", "twitter", "t.co", "youtube"), CHANNELS[2])
         .when((m == "organic") | s.isin(*engines, "ecosia"), CHANNELS[3])
         .when(m.isin("email", "e-mail", "newsletter") | s.contains("klaviyo"), CHANNELS[4])
-        .when(source.isNull() | (source == "(direct)"), CHANNELS[5])
+        .when(source.isNull() | (s == "(direct)"), CHANNELS[5])
         .when(m == "referral", CHANNELS[6])
         .otherwise(CHANNELS[7])
     )

@@ -971,7 +971,7 @@ from ev e join vn on vn.venue_key = e.venue_key
 left join live using (event_key)
 where e.status = 'publish' and e.event_date >= date '2026-11-01'
   and vn.latitude is not null and vn.longitude is not null
-  and not (e.capacity > 0 and coalesce(live.n, 0) >= e.capacity)
+  and not coalesce(e.capacity > 0 and coalesce(live.n, 0) >= e.capacity, false)
 """
 
 CIRCLE_COVERAGE = r"""

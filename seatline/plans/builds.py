@@ -49,7 +49,7 @@ def _audit(name: str, df: DataFrame, rows: list) -> None:
     t0 = time.time()
     try:
         sev = df.groupBy("severity").count().collect() if "severity" in df.columns else [("error", df.count())]
-        counts = {r[0]: r[1] for r in sev}
+        counts = {r[0]: r[1] for r in sev if r[1]}
         errors = counts.get("error", 0)
         rows.append((name, "audit", int(sum(counts.values())), round(time.time() - t0, 3),
                      "fail" if errors else ("warn" if counts else "pass"), None))
