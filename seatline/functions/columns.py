@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,3 +155,9 @@ def sha256_hex(c: Column | str) -> Column:
 
 def round6(c: Column | str) -> Column:
     return F.round(col(c), 6)
+
+
+def join_known(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key``. Rows without a key are set aside, so that they never gather in one task."""
+    known = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    return known.unionByName(left.where(F.col(key).isNull()), allowMissingColumns=True)

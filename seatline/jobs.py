@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatline.config import Params
+from seatline.operators import rollups
 from seatline.operators import staging as st
 from seatline.sources.tables import Tables
 
@@ -421,8 +422,93 @@ def radius_sync_plan(spark: SparkSession, base: str, previous_count: int | None
     return geo.radius_sync_plan(spark, c.inventory, c.geo_targets, c.params, previous_count)
 
 
+# ---------------------------------------------------------------- rollups over purchases
+
+def sales_rollup(spark: SparkSession, base: str, since=None, until=None) -> DataFrame:
+    """Purchases, net revenue and average order value by order type and by metro."""
+    c = _core(spark, base)
+    return rollups.sales_rollup(c.orders_c, c.order_items_c, c.events_c, since, until)
+
+
+def ad_clicks(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions from search ads, credited to the campaign of their click."""
+    c = _core(spark, base)
+    return rollups.credit_ad_clicks(c.sessions, c.t.read("ad_clicks"), c.bridge)
+
+
+def campaign_rollup(spark: SparkSession, base: str, since=None, until=None) -> DataFrame:
+    """Spend, sessions, purchases and their ratios per ad campaign."""
+    c = _core(spark, base)
+    return rollups.campaign_rollup(c.spend, ad_clicks(spark, base), c.repaired_sessions, c.classified_sessions, c.bridge,
+                                   c.orders_c, since, until)
+
+
+def customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Retention by month of first purchase."""
+    return rollups.customer_cohorts(_core(spark, base).orders_c)
+
+
+def checkout_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions per channel that go on from a class page to checkout and purchase."""
+    c = _core(spark, base)
+    return rollups.checkout_funnel(c.flat_hits, c.classified_sessions)
+
+
+def payment_exceptions(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases and charges that do not fit together."""
+    c = _core(spark, base)
+    return rollups.payment_exceptions(c.orders_c, c.transactions)
+
+
+def date_flags(spark: SparkSession, base: str) -> DataFrame:
+    """How far web tracking can be trusted, day by day."""
+    c = _core(spark, base)
+    return rollups.tracking_reliability(c.sessions, c.orders_c, c.bridge, c.t.read("date_flags"))
+
+
+def instructor_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly classes, seats, money and share per instructor."""
+    c = _core(spark, base)
+    return rollups.instructor_statements(c.event_econ, c.instructors_c, c.params.as_of)
+
+
 # ---------------------------------------------------------------- audits
 
+def coverage_audit(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Yearly coverage of customers, payments and actual fees."""
+    from seatline.operators import audits
+
+    c = _core(spark, base)
+    return audits.coverage_audit(c.orders_c, c.order_items_c, c.transactions, as_of or DEFAULT.as_of)
+
+
+def totals_audit(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Whether derived results keep the totals of their sources.
+
+    Every compared key is written to ``out`` with both values, so that the mismatches can be looked up there.
+    """
+    from seatline.operators import audits
+    from seatline.session import scratch_path
+
+    c = _core(spark, base)
+    out = out or scratch_path(spark, "totals-audit")
+    audits.compare_totals(c.curve, c.event_econ, c.bookings, c.daily_kpis, c.orders_c, c.allocation, c.spend).write.parquet(out)
+    return audits.totals_audit(spark.read.parquet(out))
+
+
+LANDED = ("raw_log", "metro_log", "web_hits", "legacy_orders", "legacy_lines", "legacy_products", "legacy_events",
+          "spend_csv_lines", "ad_stats", "zip_points", "campaign_prefixes", "geo_targets", "date_flags", "ad_clicks",
+          "connector_spend")
+
+
+def check_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Columns of the landed tables that hold, or seem to hold, personal data."""
+    from seatline.operators import audits
+
+    t = Tables(spark, base)
+    return audits.check_columns({name: t.read(name) for name in LANDED})
+
+
 def check_constraints(spark: SparkSession, base: str) -> DataFrame:
     from seatline.operators import audits
 

@@ -5,10 +5,12 @@ severity, so a build can stop on errors and report warnings.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seatline.functions.columns import is_json_object
 from seatline.operators.web import is_phantom
@@ -214,3 +216,127 @@ def check_expected(actual: DataFrame, expected: DataFrame, keys: Sequence[str],
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def coverage_audit(orders_c: DataFrame, items_c: DataFrame, transactions: DataFrame, as_of: dt.date) -> DataFrame:
+    """Yearly share of paid orders with a known customer and a matched charge, and of ticket lines with an actual fee.
+
+    Payments settle within two days, so newer orders are left out of the last two. Seats passed on were paid
+    for by the order that first bought them.
+    """
+    charged = transactions.where("source_object = 'charge' and order_key is not null").select(
+        "order_key", F.lit(True).alias("charged")).distinct()
+    orders = orders_c.where("business_date is not null").select(
+        "order_key", "era", F.year("business_date").alias("year"), (F.col("gross_revenue") > 0).alias("priced"),
+        (F.col("business_date") < F.lit(as_of - dt.timedelta(days=2))).alias("settled"),
+        (F.col("customer_hash").isNotNull() & ~F.col("customer_hash").startswith("woo-cust-")).alias("known"),
+        F.coalesce("transfer_root_order_key", "order_key").alias("payer"),
+    ).join(charged, "order_key", "left")
+    payers = orders_c.where("gross_revenue > 0").select(F.col("order_key").alias("payer")).join(
+        charged.withColumnsRenamed({"order_key": "payer", "charged": "fee_known"}), "payer", "left")
+    tickets = items_c.where("item_kind = 'ticket'").groupBy("order_key").agg(F.count("*").alias("lines"))
+    lines = orders.where("settled").join(tickets, "order_key").join(payers, "payer")
+    one = F.lit(1).cast("bigint")
+    counted = (
+        orders.select(F.lit("identity").alias("check_name"), "era", "year", one.alias("n"), F.col("known").alias("ok"))
+        .unionByName(orders.where("settled and priced").select(
+            F.lit("payment_match").alias("check_name"), "era", "year", one.alias("n"), F.col("charged").alias("ok")))
+        .unionByName(lines.select(
+            F.lit("actual_fee").alias("check_name"), "era", "year", F.col("lines").alias("n"), F.col("fee_known").alias("ok")))
+    )
+    rate = F.col("covered") / F.col("counted")
+    return counted.groupBy("check_name", "era", "year").agg(
+        F.sum("n").alias("counted"), F.sum(F.when(F.col("ok"), F.col("n")).otherwise(0)).alias("covered")
+    ).select("*", rate.alias("rate"), (rate < 0.98).alias("failing"))
+
+
+TOTAL_CHECKS = ("curve", "event_money", "kpi_orders", "spend")
+
+
+def compare_totals(curve, event_econ, bookings, daily_kpis, orders_c, allocation, spend) -> DataFrame:
+    """Derived results (left) and their sources (right) per event or day, one row per check and key."""
+    def side(df: DataFrame, check: str, key: str, measure: Column, name: str) -> DataFrame:
+        return df.select(F.lit(check).alias("check_name"), F.col(key).cast("string").alias("key"),
+                         measure.cast("double").alias(name))
+
+    closed = curve.where("days_until_event = 0")
+    booked = bookings.where("event_key is not null")
+    sides = [
+        side(closed, "curve", "event_key", F.col("cumulative_seats"), "left"),
+        side(booked.join(closed, "event_key", "left_semi"), "curve", "event_key", F.col("net_seats"), "right"),
+        side(event_econ, "event_money", "event_key", F.col("realized_revenue"), "left"),
+        side(booked, "event_money", "event_key", F.col("realized_revenue"), "right"),
+        side(daily_kpis, "kpi_orders", "business_date", F.col("orders"), "left"),
+        side(orders_c.where(~F.col("is_transfer")), "kpi_orders", "business_date", F.lit(1), "right"),
+        side(allocation, "spend", "date", F.col("spend"), "left"),
+        side(spend, "spend", "date", F.col("spend"), "right"),
+    ]
+    values = sides[0]
+    for other in sides[1:]:
+        values = values.unionByName(other, allowMissingColumns=True)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0)).alias(c)
+    money = F.col("check_name").isin("event_money", "spend")
+    return values.groupBy("check_name", "key").agg(total("left"), total("right")).withColumn(
+        "differs", F.round(F.abs(F.col("left") - F.col("right")), 6) > F.when(money, 0.01).otherwise(0.0))
+
+
+def totals_audit(compared: DataFrame) -> DataFrame:
+    """One row per check of ``compare_totals``, also where nothing was compared."""
+    total = lambda c: F.round(F.coalesce(F.sum(c), F.lit(0.0)), 2)
+    rows = [
+        compared.where(F.col("check_name") == check).agg(
+            F.count("*").alias("keys"), total("left").alias("left_total"), total("right").alias("right_total"),
+            F.count_if("differs").alias("mismatches")).select(F.lit(check).alias("check_name"), "*")
+        for check in TOTAL_CHECKS
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
+# Parts of column names that point to personal data, and names that contain one but hold none.
+PERSONAL_NAMES = ("email", "e_mail", "phone", "first_name", "firstname", "last_name", "lastname", "full_name", "fullname",
+                  "street", "address", "card", "last4", "purchaser", "attendee")
+HARMLESS_NAMES = ("gift_card_applied", "gift_card_key")
+
+
+def seems_personal(name: str) -> bool:
+    """Whether a column's own name points to personal data."""
+    name = name.lower()
+    return name not in HARMLESS_NAMES and any(part in name for part in PERSONAL_NAMES)
+
+
+def _text_test(kind: T.DataType, steps: Sequence[str]) -> Callable[[Column], Column]:
+    """A test whether the text reached from a value of type ``kind`` by the field names ``steps`` holds an '@'."""
+    if isinstance(kind, T.ArrayType):
+        inner = _text_test(kind.elementType, steps)
+        return lambda value: F.coalesce(F.exists(value, lambda item: inner(item)), F.lit(False))
+    if isinstance(kind, T.StructType):
+        inner = _text_test(kind[steps[0]].dataType, steps[1:])
+        return lambda value: inner(value[steps[0]])
+    if isinstance(kind, T.StringType):
+        return lambda value: F.coalesce(value.contains("@"), F.lit(False))
+    return lambda value: F.lit(False)
+
+
+def _paths(kind: T.DataType) -> Iterator[list[str]]:
+    """Field names that lead to each value inside ``kind``, also within lists."""
+    if isinstance(kind, T.ArrayType):
+        yield from _paths(kind.elementType)
+    elif isinstance(kind, T.StructType):
+        for field in kind:
+            yield from ([field.name, *rest] for rest in _paths(field.dataType))
+    else:
+        yield []
+
+
+def check_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """Columns whose name or text suggests personal data; each table is read once."""
+    found = []
+    for table, df in tables.items():
+        columns = [
+            F.struct(F.lit(".".join([field.name, *steps])).alias("column_name"),
+                     F.lit(seems_personal([field.name, *steps][-1])).alias("suspicious_name"),
+                     F.count_if(_text_test(field.dataType, steps)(F.col(f"`{field.name}`"))).alias("rows_with_at"))
+            for field in df.schema for steps in _paths(field.dataType)
+        ]
+        found.append(df.agg(F.array(*columns).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionByName, found).where("suspicious_name or rows_with_at > 0")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatline.functions.columns import join_known
+
 
 def resolve_identity(orders: DataFrame, legacy_orders: DataFrame, ledger: DataFrame, matched: DataFrame, roots: DataFrame) -> DataFrame:
     """Current orders use their own hash. Archive orders use the latest matched charge's
@@ -45,15 +47,15 @@ def resolve_identity(orders: DataFrame, legacy_orders: DataFrame, ledger: DataFr
     propagated = (
         direct.where(F.col("account").isNotNull() & F.col("direct_hash").isNotNull())
         .groupBy("account", "direct_hash").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(F.col("account").alias("_acct"))
+        .groupBy("account")
         .agg(F.min(F.struct((-F.col("n")).alias("_n"), F.col("direct_hash").alias("h"))).alias("_b"))
-        .select("_acct", F.col("_b.h").alias("propagated_hash"))
+        .select("account", F.col("_b.h").alias("propagated_hash"))
     )
     surrogate = F.concat(
         F.lit("woo-cust-"),
         F.substring(F.sha2(F.concat(F.lit("woo-customer:"), F.col("account")), 256), 1, 32),
     )
-    resolved = direct.join(propagated, F.col("account") == F.col("_acct"), "left").select(
+    resolved = join_known(direct, propagated, "account").select(
         "order_key", "source_system",
         F.coalesce("direct_hash", "propagated_hash", F.when(F.col("account").isNotNull(), surrogate)).alias("customer_hash"),
         F.when(F.col("direct_hash").isNotNull(), F.col("direct_source"))
@@ -67,9 +69,8 @@ def resolve_identity(orders: DataFrame, legacy_orders: DataFrame, ledger: DataFr
     root_res = resolved.select(
         F.col("order_key").alias("_rk"), F.col("customer_hash").alias("_rh"), F.col("identity_source").alias("_rs")
     )
-    r = resolved.join(rooted, F.col("order_key") == F.col("_tk"), "left").join(
-        root_res, F.col("root_order_key") == F.col("_rk"), "left"
-    )
+    root_known = rooted.join(root_res, F.col("root_order_key") == F.col("_rk"), "left")
+    r = resolved.join(root_known, F.col("order_key") == F.col("_tk"), "left")
     return r.select(
         "order_key", "source_system",
         F.when(F.col("_tk").isNull(), F.col("customer_hash"))
