@@ -432,15 +432,13 @@ def sales_rollup(spark: SparkSession, base: str, since=None, until=None) -> Data
 
 def ad_clicks(spark: SparkSession, base: str) -> DataFrame:
     """Sessions from search ads, credited to the campaign of their click."""
-    c = _core(spark, base)
-    return rollups.credit_ad_clicks(c.sessions, c.t.read("ad_clicks"), c.bridge)
+    return _core(spark, base).credited_sessions
 
 
 def campaign_rollup(spark: SparkSession, base: str, since=None, until=None) -> DataFrame:
     """Spend, sessions, purchases and their ratios per ad campaign."""
     c = _core(spark, base)
-    return rollups.campaign_rollup(c.spend, ad_clicks(spark, base), c.repaired_sessions, c.classified_sessions, c.bridge,
-                                   c.orders_c, since, until)
+    return rollups.campaign_rollup(c.spend, c.campaign_sessions, c.bridge, c.orders_c, since, until)
 
 
 def customer_cohorts(spark: SparkSession, base: str) -> DataFrame:

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from seatline.config import CHANNELS
 from seatline.functions.columns import join_known
+from seatline.operators.orders import booking_money_by_root, event_metros
 from seatline.operators.web import session_key
 
 FUNNEL_STEPS = ("session", "view_item", "begin_checkout", "purchase")
@@ -42,10 +43,8 @@ def sales_rollup(orders_c: DataFrame, items_c: DataFrame, events_c: DataFrame,
 
     An order counts in the metro of its first ticketed event, else in that of its billing address.
     """
-    first_event = items_c.where("item_kind = 'ticket' and event_key is not null").groupBy("order_key").agg(
-        F.min("event_key").alias("event_key"))
-    event_metro = first_event.join(events_c.select("event_key", "metro_key"), "event_key").select("order_key", "metro_key")
-    sold = in_range(purchases(orders_c), "business_date", since, until).join(event_metro, "order_key", "left")
+    sold = in_range(purchases(orders_c), "business_date", since, until).join(
+        event_metros(items_c, events_c), "order_key", "left")
     entry = lambda name, value: F.struct(F.lit(name).alias("dimension"), value.alias("value"))
     return (
         sold.select("net", F.inline(F.array(
@@ -75,37 +74,77 @@ def credit_ad_clicks(sessions: DataFrame, clicks: DataFrame, bridge: DataFrame)
         "click_date", F.coalesce("orders", F.lit(0)).alias("orders"))
 
 
-def campaign_rollup(spend: DataFrame, credited: DataFrame, repaired: DataFrame, classified: DataFrame, bridge: DataFrame,
-                    orders_c: DataFrame, since: dt.date | None = None, until: dt.date | None = None) -> DataFrame:
-    """Spend, sessions, purchases and their ratios per platform and campaign.
+def spend_campaign() -> Column:
+    """What identifies a campaign in spend rows: its id, else its name without case and outer spaces."""
+    return F.coalesce("campaign_id", F.lower(F.trim("campaign_name")))
+
+
+def campaign_sessions(credited: DataFrame, repaired: DataFrame, classified: DataFrame) -> DataFrame:
+    """Sessions from ads by day, platform and campaign.
 
-    Search-ad sessions belong to the campaign of their click, social ones to the campaign they name. A session
-    counts only if its campaign spent money on its day.
+    Search-ad sessions belong to the campaign of their click, social ones to the campaign that they name.
     """
-    name = lambda c: F.lower(F.trim(F.col(c)))
-    paid = in_range(spend, "date", since, until).withColumn("campaign", F.coalesce("campaign_id", name("campaign_name")))
     search = credited.where("campaign_id is not null").select(
         "session_key", F.col("session_date").alias("date"), F.lit("google").alias("platform"),
         F.col("campaign_id").cast("string").alias("campaign"))
     social = classified.where("channel = 'Paid Social'").select("session_key").join(repaired, "session_key").select(
         "session_key", F.col("session_date").alias("date"),
         F.when(F.lower("source").contains("pinterest"), "pinterest").otherwise("meta").alias("platform"),
-        name("campaign").alias("campaign"))
+        F.lower(F.trim("campaign")).alias("campaign"))
+    return search.unionByName(social)
+
+
+def campaign_rollup(spend: DataFrame, visits: DataFrame, bridge: DataFrame, orders_c: DataFrame,
+                    since: dt.date | None = None, until: dt.date | None = None) -> DataFrame:
+    """Spend, sessions, purchases and their ratios per platform and campaign.
+
+    ``visits`` are ``campaign_sessions``. A session counts only if its campaign spent money on its day.
+    """
+    paid = in_range(spend, "date", since, until).withColumn("campaign", spend_campaign())
     bought = bridge.join(purchases(orders_c), "order_key").groupBy("session_key").agg(
         F.count("*").alias("orders"), F.sum("net").alias("net"))
-    visits = (
-        search.unionByName(social).join(paid, ["platform", "campaign", "date"], "left_semi")
+    results = (
+        visits.join(paid, ["platform", "campaign", "date"], "left_semi")
         .join(bought, "session_key", "left").groupBy("platform", "campaign")
         .agg(F.count("*").alias("sessions"), F.sum("orders").alias("orders"), F.sum("net").alias("net_revenue"))
     )
     totals = paid.groupBy("platform", "campaign").agg(*[F.sum(c).alias(c) for c in ("spend", "impressions", "clicks")])
     ratio = lambda a, b: F.try_divide(F.col(a).cast("double"), F.col(b).cast("double"))
-    return totals.join(visits, ["platform", "campaign"], "left").fillna(
+    return totals.join(results, ["platform", "campaign"], "left").fillna(
         0, ["spend", "impressions", "clicks", "sessions", "orders", "net_revenue"]
     ).select("*", ratio("orders", "sessions").alias("cvr"), ratio("net_revenue", "spend").alias("roas"),
              ratio("spend", "orders").alias("cpa"))
 
 
+def paid_performance(spend: DataFrame, mapped: DataFrame, visits: DataFrame, bridge: DataFrame, orders_c: DataFrame,
+                     bookings: DataFrame, cutover: dt.date) -> DataFrame:
+    """Every spend row with the sessions, orders, seats and money that its campaign brought that day.
+
+    ``visits`` are ``campaign_sessions``. Where a campaign has several spend rows on a day, the first by name gets
+    the credit, so that nothing counts twice. Money of transferred seats belongs to the order that bought them.
+    """
+    money = booking_money_by_root(bookings).select(F.col("m_order").alias("order_key"), F.col("m_share").alias("platform_share"))
+    bought = ~F.col("is_transfer")
+    per_order = orders_c.join(money, "order_key", "left").select(
+        "order_key", bought.cast("int").alias("orders"), F.when(bought, F.col("seats")).alias("seats"),
+        F.when(bought, F.col("net_revenue")).alias("net_revenue"), "platform_share")
+    measures = ["orders", "seats", "net_revenue", "platform_share"]
+    sums = [F.sum(c).alias(c) for c in measures]
+    per_session = bridge.join(per_order, "order_key").groupBy("session_key").agg(*sums)
+    day = ["platform", "campaign", "date"]
+    credit = visits.join(per_session, "session_key", "left").groupBy(*day).agg(F.count("*").alias("sessions"), *sums)
+    metros = mapped.select("campaign_name", "metro_key").where("campaign_name is not null").distinct()
+    rank = F.row_number().over(Window.partitionBy(*day).orderBy("campaign_name"))
+    rows = join_known(spend, metros, "campaign_name").withColumn("campaign", spend_campaign()).withColumn("place", rank)
+    known = rows.join(credit.withColumn("place", F.lit(1)), [*day, "place"], "left").fillna(0, ["sessions", *measures])
+    return known.select(
+        "date", "platform", "campaign_id", "campaign_name", F.lower(F.trim("campaign_name")).alias("campaign_name_norm"),
+        "metro_key", "spend", "impressions", "clicks", "sessions", *measures,
+        (F.col("platform_share") - F.col("spend")).alias("contribution"),
+        F.try_divide("net_revenue", "spend").alias("roas"), F.try_divide("spend", "orders").alias("cpa"),
+        F.when(F.col("date") < F.lit(cutover), "legacy").otherwise("current").alias("era"))
+
+
 def customer_cohorts(orders_c: DataFrame) -> DataFrame:
     """Customers by month of first purchase, and how many of them buy again in each later month.
 

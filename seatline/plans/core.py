@@ -20,6 +20,7 @@ from seatline.operators import marts
 from seatline.operators import orders as ords
 from seatline.operators import payments as pay
 from seatline.operators import reports as rep
+from seatline.operators import rollups
 from seatline.operators import staging as st
 from seatline.operators import transfers as tr
 from seatline.operators import spend as sp
@@ -266,15 +267,23 @@ class Core:
     @cached_property
     def daily_kpis(self) -> DataFrame:
         return ords.daily_kpis(
-            self.spark, self.sessions, self.classified_sessions, self.orders_c, self.bridge,
-            self.order_items_c, self.events_c, self.bookings,
+            self.sessions, self.classified_sessions, self.orders_c, self.bridge,
+            self.order_items_c, self.events_c, self.bookings, self.t.read("date_flags"),
         )
 
+    @cached_property
+    def credited_sessions(self) -> DataFrame:
+        return rollups.credit_ad_clicks(self.sessions, self.t.read("ad_clicks"), self.bridge)
+
+    @cached_property
+    def campaign_sessions(self) -> DataFrame:
+        return rollups.campaign_sessions(self.credited_sessions, self.repaired_sessions, self.classified_sessions)
+
     @cached_property
     def paid_performance(self) -> DataFrame:
-        return ords.paid_performance(
-            self.spend, self.mapped_spend, self.sessions, self.repaired_sessions, self.classified_sessions,
-            self.orders_c, self.bridge, self.bookings, self.params.cutover,
+        return rollups.paid_performance(
+            self.spend, self.mapped_spend, self.campaign_sessions, self.bridge, self.orders_c, self.bookings,
+            self.params.cutover,
         )
 
     @cached_property

@@ -65,7 +65,7 @@ def test_campaign_sessions_count_only_on_days_with_spend(spark, orders):
                                      "session_key string, session_date date, source string, campaign string")
     classified = spark.createDataFrame([("s3", "Paid Social"), ("s4", "Paid Social")], "session_key string, channel string")
     bridge = spark.createDataFrame([("a", "s1"), ("b", "s1"), ("t", "s3")], BRIDGE)
-    got = rows(rollups.campaign_rollup(spend, credited, repaired, classified, bridge, orders),
+    got = rows(rollups.campaign_rollup(spend, rollups.campaign_sessions(credited, repaired, classified), bridge, orders),
                "platform", "campaign", "sessions", "orders", "net_revenue", "cvr", "roas", "cpa")
     assert got == {("google", "7", 1, 2, 130.0, 2.0, 13.0, 5.0), ("meta", "spring", 1, 0, 0.0, 0.0, 0.0, None)}
 
