@@ -216,15 +216,15 @@ class Core:
         return self._keep(sp.map_campaigns(self.spend, self.t.read("campaign_prefixes"), self.metros))
 
     # ------------------------------------------------------------ economics
+    @cached_property
+    def order_bills(self) -> DataFrame:
+        return econ.order_bills(self.orders, self.refunds, self.legacy_orders, self.transactions)
+
     @cached_property
     def allocated_lines(self) -> DataFrame:
         """Lines with order amounts allocated, before transfers move money."""
-        stripe = econ.ledger_by_order(self.transactions)
-        lines = econ.line_inputs(
-            self.order_items, self.orders, self.tickets, self.refunds, self.legacy_lines,
-            self.legacy_orders, self.legacy_products, self.events_c, stripe,
-        )
-        return self._keep(econ.allocate_order_amounts(lines, self.params))
+        lines = econ.priced_lines(self.order_items, self.tickets, self.legacy_lines, self.legacy_products, self.events_c)
+        return self._keep(econ.allocate_order_amounts(lines, self.order_bills, self.params))
 
     @cached_property
     def item_economics(self) -> DataFrame:
