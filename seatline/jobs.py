@@ -531,7 +531,7 @@ def check_economics(spark: SparkSession, base: str) -> DataFrame:
     from seatline.operators import audits
 
     c = _core(spark, base)
-    return audits.check_economics(c.item_economics, c.orders_c, c.allocated_lines, c.held_seats)
+    return audits.check_economics(c.item_economics, c.orders_c, c.allocated_lines, c.held_seats, c.order_bills)
 
 
 def check_invariants(spark: SparkSession, base: str, as_of=None) -> DataFrame:

@@ -105,11 +105,12 @@ def check_freshness(spark, raw: DataFrame, hits: DataFrame, as_of: dt.datetime)
                     (F.col("newest").isNull() | (age_micros > limit_micros)).alias("stale"))
 
 
-def check_economics(economics: DataFrame, orders_c: DataFrame, items_inputs: DataFrame, held: DataFrame) -> DataFrame:
+def check_economics(economics: DataFrame, orders_c: DataFrame, items_inputs: DataFrame, held: DataFrame,
+                    bills: DataFrame) -> DataFrame:
     """Conservation per root order and per line.
 
-    - allocated realized revenue, refunds, disputes and fees equal the order-level source
-      amounts (within a cent), summed with transfer lines credited to their root;
+    - allocated refunds, disputes and actual fees equal what the order's bill says, and realized
+      revenue what its lines had before transfers (within a cent, transfer lines credited to their root);
     - transferred seats: seats kept by root lines plus seats held by transfers equal the
       seats the root bought;
     - shares sum to net on every line.
@@ -122,10 +123,11 @@ def check_economics(economics: DataFrame, orders_c: DataFrame, items_inputs: Dat
         F.sum("seats_purchased").alias("seats_bought"),
     )
     src = items_inputs.groupBy(F.col("order_key").alias("_o")).agg(
-        F.sum("realized_revenue").alias("s_realized"), F.sum("refunded_amount").alias("s_refunded"),
-        F.sum("disputed_amount").alias("s_disputed"), F.sum("processing_fee").alias("s_fee"),
+        F.sum("realized_revenue").alias("s_realized"),
         F.sum(F.when(F.col("item_kind") == "ticket", F.col("seats")).otherwise(0)).alias("s_seats"),
-    )
+    ).join(bills.select(
+        F.col("order_key").alias("_o"), F.when(~F.col("returned_in_full"), F.col("order_refunded")).alias("s_refunded"),
+        F.col("order_disputed").alias("s_disputed"), F.when(F.col("charged"), F.col("actual_fee")).alias("s_fee")), "_o")
     transfers_only = held.where(F.col("root_order_key").isNotNull()).select(F.col("order_key").alias("_t")).distinct()
     j = alloc.join(src, F.col("order_key") == F.col("_o")).join(transfers_only, F.col("order_key") == F.col("_t"), "left_anti")
     measures = [("realized_revenue", "realized", "s_realized"), ("refunded_amount", "refunded", "s_refunded"),

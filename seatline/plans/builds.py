@@ -89,7 +89,8 @@ def nightly_build(spark: SparkSession, base: str, params: Params | None = None,
     for name in NIGHTLY:
         _write(core, name, out, rows)
     _audit("check_constraints", audits.check_constraints(core.orders, core.order_items, core.tickets, core.refunds, core.events), rows)
-    _audit("check_economics", audits.check_economics(core.item_economics, core.orders_c, core.allocated_lines, core.held_seats), rows)
+    _audit("check_economics", audits.check_economics(core.item_economics, core.orders_c, core.allocated_lines, core.held_seats,
+                                                    core.order_bills), rows)
     _audit("check_payloads", audits.check_payloads(core.t.change_logs(), params.as_of), rows)
     _audit("check_freshness", audits.check_freshness(spark, core.t.raw_log(), hits, params.as_of_ts).where("stale"), rows)
     _audit("search_consistency", reports.search_consistency_audit(core.search_totals, core.search_pages, core.search_queries,

@@ -133,3 +133,17 @@ def test_personal_data_is_found_by_name_and_by_text(spark):
         "params array<struct<key string, text string>>, gift_card_key string, Phone_Number int")
     assert rows(audits.check_columns({"hits": table}), "column_name", "suspicious_name", "rows_with_at") == {
         ("params.text", False, 1), ("gift_card_key", False, 1), ("Phone_Number", True, 0)}
+
+
+def test_a_cent_lost_between_bill_and_lines_is_reported(spark, orders):
+    lines = spark.createDataFrame(
+        [("l", "d", "ticket", 1, 1, 10.0, 0.0, 0.0, 0.58, 3.77, 5.65, 9.42, None)],
+        "order_item_key string, order_key string, item_kind string, seats bigint, seats_purchased bigint, realized_revenue double, "
+        "refunded_amount double, disputed_amount double, processing_fee double, platform_share double, instructor_share double, "
+        "net_distributable double, transfer_root_order_key string")
+    held = spark.createDataFrame([], "order_key string, root_order_key string")
+    bill = "order_key string, returned_in_full boolean, order_refunded double, order_disputed double, charged boolean, actual_fee double"
+    priced = orders.selectExpr("*", "0D as gift_card_applied")
+    for fee, found in ((0.58, set()), (0.60, {("processing_fee", 0.60, 0.58)})):
+        bills = spark.createDataFrame([("d", False, 0.0, 0.0, True, fee)], bill)
+        assert rows(audits.check_economics(lines, priced, lines, held, bills), "measure", "expected", "actual") == found
