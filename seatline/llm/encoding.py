@@ -22,6 +22,9 @@ MARK[[ord(c) for c in ".,;:!?"]] = True
 WIDE_SPACE = np.zeros(256, bool)
 WIDE_SPACE[[0xC2, 0x80, 0x81, 0x9A]] = True
 
+# Python doubles a dictionary's memory just above this size.
+MOST_STRETCHES = 690_000
+
 _ENCODERS: dict[str, Encoder] = {}
 
 
@@ -33,7 +36,7 @@ def encoder(path: str) -> Encoder:
 
 
 class Encoder:
-    def __init__(self, path: str, most: int = 800_000):
+    def __init__(self, path: str, most: int = MOST_STRETCHES):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
