@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatline.config import Params
 from seatline.operators import rollups
 from seatline.operators import staging as st
-from seatline.sources.tables import Tables
+from seatline.sources.tables import Tables, landed_version
 
 DEFAULT = Params()
 
@@ -109,19 +109,17 @@ _CORES: dict = {}
 def _core(spark: SparkSession, base: str, params: Params | None = None):
     """The warehouse graph for these tables, shared by the jobs of one Spark application.
 
-    Shared core tables are materialized once per application and reused by every
-    later job over the same folder and parameters, as a build reuses the core tables it
-    wrote. A new application (or other tables or parameters) starts a new graph.
+    Shared core tables are stored once and reused by every later job over the same folder and
+    parameters, until a loader changes the landed tables.
     """
     from seatline.plans.core import Core
 
     params = params or DEFAULT
     key = (spark.sparkContext.applicationId, base, params)
-    core = _CORES.get(key)
-    if core is None:
-        core = Core(spark, base, params)
-        _CORES[key] = core
-    return core
+    version = landed_version(spark, base)
+    if key not in _CORES or _CORES[key][0] != version:
+        _CORES[key] = version, Core(spark, base, params)
+    return _CORES[key][1]
 
 
 def sanitize_payments(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,12 @@ from seatline.functions.columns import as_double, business_date
 from seatline.operators.spatial import max_radius, points_in_circles
 
 CURRENT, LEGACY = "current", "legacy"
+EVENT_COLUMNS = [
+    "event_key", "title", "url_path", "event_date", "start_at", "end_at", "time_zone", "venue_key", "metro_key",
+    "instructor_key", "category", "event_type", "theme", "status", "capacity", "ticket_price", "is_virtual", "no_tickets",
+    "wordpress_source_id", "updated_at", "seats_sold", "event_source", "capacity_source", "seats_available",
+    "has_event_date", "era",
+]
 
 
 # ---------------------------------------------------------------- metros and venues
@@ -195,6 +201,22 @@ def era_of_date(d, cutover) -> F.Column:
     return F.when(d < F.lit(cutover), LEGACY).otherwise(CURRENT)
 
 
+def archive_event_facts(legacy_orders: DataFrame, legacy_lines: DataFrame, legacy_products: DataFrame,
+                        legacy_events: DataFrame) -> DataFrame:
+    """What the archive knows about each of its events, one row per piece of evidence: ticket products (capacity,
+    regular price), paid lines (seats, list value) and the event's own cost."""
+    products = legacy_products.where((F.col("product_kind") == "ticket") & F.col("woo_event_id").isNotNull())
+    paid = legacy_orders.where(F.col("status").isin(*LEGACY_PAID_STATUSES)).select("order_key")
+    lines = legacy_lines.join(products.select("woo_product_id", "woo_event_id"), "woo_product_id").join(paid, "order_key", "left_semi")
+    return (
+        products.select("woo_event_id", F.lit(True).alias("on_sale"), F.col("ticket_capacity").alias("seats_offered"),
+                        "regular_price", F.col("name").alias("product_name"))
+        .unionByName(lines.select("woo_event_id", F.col("quantity").alias("archive_seats"),
+                                  F.col("subtotal").alias("list_value")), allowMissingColumns=True)
+        .unionByName(legacy_events.select("woo_event_id", "event_cost"), allowMissingColumns=True)
+    )
+
+
 def conform_events(
     spark: SparkSession,
     events: DataFrame,
@@ -208,117 +230,63 @@ def conform_events(
     xwalk: DataFrame,
     cutover,
 ) -> DataFrame:
-    """Current events plus archive-only events built from ticket products.
+    """Every event of both shops under one key, described by the shop that knows it best.
+
+    Sales and offers of both shops are stacked and summed once per archive id or event. One set of rules
+    then settles capacity, price and seats, whichever shop an event comes from. Archive events count only if
+    tickets were on sale for them.
 
-    Imported events dated before the cutover (or undated) prefer the archive capacity;
-    others their own non-zero one. Price: own non-zero, else archive, else own. Seats
-    sold: live tickets on current-shop orders plus paid archive seats.
+    Capacity: imported events dated before the cutover (or undated) take the archive's; others their own
+    unless it is zero. Price: the event's own unless it is zero, else the archive's average list price sold,
+    regular price or event cost. Seats sold: live tickets of current orders plus paid archive seats.
     """
-    ticket_products = legacy_products.where(
-        (F.col("product_kind") == "ticket") & F.col("woo_event_id").isNotNull()
-    )
-    woo_products = ticket_products.groupBy("woo_event_id").agg(
-        F.nullif(F.sum("ticket_capacity"), F.lit(0)).alias("w_capacity"),
-        F.max("regular_price").alias("w_regular_price"),
-        F.min("name").alias("w_product_name"),
-    )
-    paid_legacy = legacy_orders.where(F.col("status").isin(*LEGACY_PAID_STATUSES)).select("order_key")
-    woo_sales = (
-        legacy_lines.join(ticket_products.select("woo_product_id", "woo_event_id"), "woo_product_id")
-        .join(paid_legacy, "order_key")
-        .groupBy("woo_event_id")
-        .agg(
-            F.sum("quantity").alias("w_seats"),
-            F.try_divide(F.sum("subtotal"), F.sum("quantity")).alias("w_avg_price"),
-        )
-    )
-    le = legacy_events.select(
-        "woo_event_id", F.col("title").alias("w_title"), F.col("status").alias("w_status"),
-        F.col("url").alias("w_url"), F.col("event_date").alias("w_event_date"),
-        F.col("start_at").alias("w_start_at"), F.col("event_timezone").alias("w_zone"),
-        "woo_venue_id", "woo_organizer_id", F.col("event_cost").alias("w_cost"),
-    )
-    woo_event = (
-        woo_products.join(le, "woo_event_id", "left").join(woo_sales, "woo_event_id", "left")
-        .withColumn("w_price", F.coalesce("w_avg_price", "w_regular_price", "w_cost"))
-        .withColumn("w_seats", F.coalesce("w_seats", F.lit(0).cast("bigint")))
-    )
-    sold = (
-        tickets.join(orders.where(F.col("source") == "webapp").select("order_key"), "order_key")
-        .groupBy("event_key")
-        .agg(F.count_if(F.col("status").isin("Active", "Paid", "Used")).alias("c_seats"))
-    )
-    loc = localize_events(spark, events)
-    vmetro = venues_c.select(F.col("venue_key").alias("_vk"), F.col("metro_key").alias("_vmetro"))
-    legacy_import = F.col("wordpress_source_id").isNotNull() & (
-        F.col("event_date").isNull() | (F.col("event_date") < F.lit(cutover))
-    )
-    own_cap = F.nullif(F.col("capacity"), F.lit(0))
-    cur = (
-        events.join(loc, "event_key", "left")
-        .join(vmetro, F.col("venue_key") == F.col("_vk"), "left")
-        .join(sold, "event_key", "left")
-        .join(woo_event, F.col("wordpress_source_id") == F.col("woo_event_id"), "left")
-        .withColumn("_imp", legacy_import)
-        .select(
-            "event_key", "title", "url_path", "event_date", "start_at", "end_at",
-            F.coalesce("time_zone", F.lit(BUSINESS_ZONE)).alias("time_zone"),
-            "venue_key", F.coalesce("metro_key", "_vmetro").alias("metro_key"), "instructor_key",
-            "category", "event_type", "theme", "status",
-            F.when(F.col("_imp"), F.coalesce("w_capacity", own_cap)).otherwise(F.coalesce(own_cap, "w_capacity")).alias("capacity"),
-            F.coalesce(F.nullif(F.col("ticket_price"), F.lit(0.0)), "w_price", "ticket_price").alias("ticket_price"),
-            "is_virtual", "no_tickets", "wordpress_source_id", "updated_at",
-            (F.coalesce("c_seats", F.lit(0)) + F.coalesce("w_seats", F.lit(0))).cast("bigint").alias("seats_sold"),
-            F.lit("cms").alias("event_source"),
-            F.when(F.col("_imp") & F.col("w_capacity").isNotNull(), "woo_products")
-            .when(own_cap.isNotNull(), "cms")
-            .when(F.col("w_capacity").isNotNull(), "woo_products")
-            .otherwise("none").alias("capacity_source"),
-        )
-    )
-    vx = xwalk.where(F.col("dimension") == "venue").select(F.col("legacy_id").alias("_vl"), F.col("key").alias("_vkey"))
-    ix = xwalk.where(F.col("dimension") == "instructor").select(F.col("legacy_id").alias("_il"), F.col("key").alias("_ikey"))
-    imported_ids = events.where(F.col("wordpress_source_id").isNotNull()).select(
-        F.col("wordpress_source_id").alias("woo_event_id")
-    )
-    leg = (
-        woo_event.join(imported_ids, "woo_event_id", "left_anti")
-        .join(vx, F.col("woo_venue_id") == F.col("_vl"), "left")
-        .join(ix, F.col("woo_organizer_id") == F.col("_il"), "left")
-        .join(vmetro, F.col("_vkey") == F.col("_vk"), "left")
-        .select(
-            F.concat(F.lit("woo-ev-"), F.col("woo_event_id")).alias("event_key"),
-            F.coalesce("w_title", "w_product_name").alias("title"),
-            F.col("w_url").alias("url_path"),
-            F.col("w_event_date").alias("event_date"),
-            F.col("w_start_at").alias("start_at"),
-            F.lit(None).cast("timestamp").alias("end_at"),
-            F.coalesce("w_zone", F.lit(BUSINESS_ZONE)).alias("time_zone"),
-            F.col("_vkey").alias("venue_key"),
-            F.col("_vmetro").alias("metro_key"),
-            F.col("_ikey").alias("instructor_key"),
-            F.lit(None).cast("string").alias("category"),
-            F.lit(None).cast("string").alias("event_type"),
-            F.lit(None).cast("string").alias("theme"),
-            F.col("w_status").alias("status"),
-            F.col("w_capacity").alias("capacity"),
-            F.col("w_price").alias("ticket_price"),
-            F.lit(None).cast("boolean").alias("is_virtual"),
-            F.lit(None).cast("boolean").alias("no_tickets"),
-            F.col("woo_event_id").alias("wordpress_source_id"),
-            F.lit(None).cast("timestamp").alias("updated_at"),
-            F.col("w_seats").cast("bigint").alias("seats_sold"),
-            F.lit("woo_archive").alias("event_source"),
-            F.when(F.col("w_capacity").isNotNull(), "woo_products").otherwise("none").alias("capacity_source"),
-        )
-    )
-    u = cur.unionByName(leg)
-    return u.select(
-        "*",
-        F.when(F.col("capacity").isNotNull(), F.greatest(F.col("capacity") - F.col("seats_sold"), F.lit(0))).alias("seats_available"),
-        F.col("event_date").isNotNull().alias("has_event_date"),
-        F.when(F.col("event_date").isNull() & F.col("wordpress_source_id").isNotNull(), LEGACY)
-        .otherwise(era_of_date(F.col("event_date"), cutover)).alias("era"),
+    offers = archive_event_facts(legacy_orders, legacy_lines, legacy_products, legacy_events).groupBy("woo_event_id").agg(
+        F.sum("archive_seats").alias("archive_seats"),
+        F.nullif(F.sum("seats_offered"), F.lit(0)).alias("archive_capacity"),
+        F.coalesce(F.try_divide(F.sum("list_value"), F.sum("archive_seats")), F.max("regular_price"),
+                   F.max("event_cost")).alias("archive_price"),
+        F.min("product_name").alias("product_name"), F.max("on_sale").alias("on_sale"),
+    ).where("on_sale").withColumnRenamed("woo_event_id", "wordpress_source_id")
+    live = tickets.where(F.col("status").isin("Active", "Paid", "Used")).join(
+        orders.where(F.col("source") == "webapp").select("order_key"), "order_key", "left_semi",
+    ).groupBy("event_key").agg(F.count(F.lit(1)).alias("shop_seats"))
+
+    current = events.join(localize_events(spark, events), "event_key", "left").join(live, "event_key", "left").select(
+        "event_key", "title", "url_path", "event_date", "start_at", "end_at", "time_zone", "venue_key", "metro_key",
+        "instructor_key", "category", "event_type", "theme", "status", "capacity", "ticket_price", "is_virtual", "no_tickets",
+        "wordpress_source_id", "updated_at", "shop_seats", F.lit("cms").alias("event_source"))
+    key_of = {d: xwalk.where(F.col("dimension") == d).select(F.col("legacy_id").alias(f"woo_{n}_id"), F.col("key").alias(f"{d}_key"))
+              for d, n in (("venue", "venue"), ("instructor", "organizer"))}
+    archived = legacy_events.join(key_of["venue"], "woo_venue_id", "left").join(key_of["instructor"], "woo_organizer_id", "left").select(
+        F.col("woo_event_id").alias("wordpress_source_id"), "title", F.col("url").alias("url_path"), "event_date", "start_at",
+        F.col("event_timezone").alias("time_zone"), "venue_key", "instructor_key", "status")
+    imported = events.where(F.col("wordpress_source_id").isNotNull()).select("wordpress_source_id")
+    archive_only = offers.select("wordpress_source_id", "product_name").join(imported, "wordpress_source_id", "left_anti").join(
+        archived, "wordpress_source_id", "left").select(
+        F.concat(F.lit("woo-ev-"), "wordpress_source_id").alias("event_key"), F.coalesce("title", "product_name").alias("title"),
+        *[c for c in archived.columns if c != "title"], F.lit("woo_archive").alias("event_source"))
+
+    metro_of = venues_c.select("venue_key", F.col("metro_key").alias("venue_metro_key"))
+    own = F.nullif(F.col("capacity"), F.lit(0))
+    archive_first = F.col("wordpress_source_id").isNotNull() & F.coalesce(F.col("event_date") < F.lit(cutover), F.lit(True))
+    from_archive = F.col("archive_capacity").isNotNull() & (archive_first | own.isNull())
+    return (
+        current.unionByName(archive_only, allowMissingColumns=True)
+        .join(offers.drop("product_name", "on_sale"), "wordpress_source_id", "left").join(metro_of, "venue_key", "left")
+        .withColumns({
+            "time_zone": F.coalesce("time_zone", F.lit(BUSINESS_ZONE)),
+            "metro_key": F.coalesce("metro_key", "venue_metro_key"),
+            "capacity": F.when(from_archive, F.col("archive_capacity")).otherwise(own),
+            "capacity_source": F.when(from_archive, "woo_products").when(own.isNotNull(), "cms").otherwise("none"),
+            "ticket_price": F.coalesce(F.nullif("ticket_price", F.lit(0.0)), "archive_price", "ticket_price"),
+            "seats_sold": F.coalesce("shop_seats", F.lit(0)) + F.coalesce("archive_seats", F.lit(0)),
+            "has_event_date": F.col("event_date").isNotNull(),
+            "era": F.when(F.col("event_date").isNull() & F.col("wordpress_source_id").isNotNull(), LEGACY)
+            .otherwise(era_of_date(F.col("event_date"), cutover)),
+        })
+        .withColumn("seats_available", F.when(F.col("capacity") > F.col("seats_sold"), F.col("capacity") - F.col("seats_sold"))
+                    .when(F.col("capacity").isNotNull(), F.lit(0)))
+        .select(*EVENT_COLUMNS)
     )
 
 

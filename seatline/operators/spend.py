@@ -11,9 +11,6 @@ from seatline.functions.columns import ws_trim
 from seatline.operators.dedupe import latest_per_key
 from seatline.sources.spend_csv import ingest_spend_csv
 
-# Prefix seeds up to this many rows are broadcast to the prefix-matching join.
-BROADCAST_PREFIXES = 100_000
-
 
 def search_ads_daily(ad_stats: DataFrame) -> DataFrame:
     """Search-ads spend per (date, campaign), named by the campaign's latest snapshot."""
@@ -65,15 +62,14 @@ def unify_spend(ad_stats: DataFrame, spend_lines: DataFrame, connector: DataFram
 def map_campaigns(spend: DataFrame, prefixes: DataFrame, metros: DataFrame) -> DataFrame:
     """Metro of the longest matching campaign-name prefix (case-sensitive); unmatched rows kept.
 
-    Matching runs on distinct campaign names only (a handful per day even at scale)
-    against the prefix seed, broadcast behind a size check, then joins back.
+    Each distinct name is cut to every length a pattern can have, and the cuts are joined to the patterns by equality.
     """
     names = spend.select("campaign_name").distinct().where(F.col("campaign_name").isNotNull())
-    seed = prefixes.select("campaign_name_pattern", "metro_slug")
-    if seed.count() <= BROADCAST_PREFIXES:
-        seed = F.broadcast(seed)
-    matched = names.join(seed, F.col("campaign_name").startswith(F.col("campaign_name_pattern")))
-    best = matched.groupBy("campaign_name").agg(
+    longest = prefixes.agg(F.max(F.length("campaign_name_pattern"))).first()[0] or 0
+    lengths = F.sequence(F.lit(0), F.least(F.length("campaign_name"), F.lit(longest)))
+    cuts = names.select("campaign_name", F.explode(lengths).alias("_n")).select(
+        "campaign_name", F.left("campaign_name", "_n").alias("campaign_name_pattern"))
+    best = cuts.join(prefixes.select("campaign_name_pattern", "metro_slug"), "campaign_name_pattern").groupBy("campaign_name").agg(
         F.min(F.struct((-F.length("campaign_name_pattern")).alias("_l"), "campaign_name_pattern", "metro_slug")).alias("_b")
     ).select(F.col("campaign_name").alias("_name"), F.col("_b.metro_slug").alias("metro_slug"))
     slugs = metros.where(F.col("slug").isNotNull()).groupBy(F.col("slug").alias("_slug")).agg(

@@ -175,8 +175,11 @@ class Core:
 
     @cached_property
     def flat_hits(self) -> DataFrame:
-        """Flattened hits with the ecommerce id and value kept for purchase work."""
-        return self._keep(web.flatten_web_events(self.web_hits, self.params.web_since, extra=True))
+        """Flattened hits with the ecommerce id and value kept for purchase work.
+
+        Never stored: each reader scans only the columns of the landed hits that it needs.
+        """
+        return web.flatten_web_events(self.web_hits, self.params.web_since, extra=True)
 
     @cached_property
     def sessions(self) -> DataFrame:

@@ -7,8 +7,9 @@ All instants are UTC. Checkpoints go to the shared folder named by
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -48,22 +49,18 @@ def local_session(app: str = "seatline", partitions: int = 8) -> SparkSession:
     return prepare(spark)
 
 
-def materialize(df):
-    """Cut a long lineage with a reliable checkpoint in the shared checkpoint folder.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write a table that feeds many others as Parquet under the shared checkpoint folder, and read it back.
 
-    Shared core tables (conformed events, matched ledger, transfers, allocations) feed
-    many outputs; checkpointing them keeps each downstream plan short (analysis and
-    optimization of the full lineage would otherwise repeat in every consumer) and
-    lets a lost executor recompute from the checkpoint files instead of from the raw
-    logs. An eager reliable checkpoint computes the table in one job.
+    Its readers plan from there instead of from the raw logs, read only the columns they need, filter in the
+    scan, and join by the table's real size. A lost executor never costs the work before it.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the shared checkpoint folder, unique to this run."""
-    import uuid
-
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"

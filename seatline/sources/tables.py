@@ -25,6 +25,16 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def landed_version(spark: SparkSession, base: str) -> tuple[int, int, int]:
+    """Files, bytes and latest change under ``base``; it differs once a loader has added or replaced rows."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(base)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = files.getContentSummary(folder)
+    changed = max((s.getModificationTime() for s in files.listStatus(folder)), default=0)
+    return size.getFileCount(), size.getLength(), changed
+
+
 class Tables:
     """Access to the landed tables under ``base`` (one ``<name>.parquet`` per table)."""
 

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from seatline.operators.conform import localize_events
+from seatline.operators.conform import conform_events, localize_events
 
 
 def test_local_wall_time_and_zone_fallback(spark):
@@ -20,3 +20,42 @@ def test_local_wall_time_and_zone_fallback(spark):
     assert got["bad"]["zone_used"] == "America/New_York"
     assert got["nul"]["zone_used"] == "America/New_York"
     assert got["exp"]["start_at"] == dt.datetime(2026, 3, 1, 2, 0) and got["exp"]["zone_used"] is None
+
+
+EVENT = ("event_key string, wordpress_source_id string, event_date date, capacity bigint, ticket_price double, venue_key string, "
+         "metro_key string, title string, url_path string, start_time string, end_time string, time_zone string, start_at_utc timestamp, "
+         "end_at_utc timestamp, instructor_key string, category string, event_type string, theme string, status string, "
+         "is_virtual boolean, no_tickets boolean, updated_at timestamp")
+
+
+def test_archive_and_own_facts_settle_an_event(spark):
+    def table(columns, *rows):
+        names = [c.split()[0] for c in columns.split(", ")]
+        return spark.createDataFrame([dict(zip(names, r)) for r in rows], columns)
+
+    before, after = dt.date(2026, 3, 1), dt.date(2026, 8, 1)
+    events = table(EVENT, ("old", "1", before, 20, 0.0, "v1"), ("new", "2", after, 10, 30.0, "v1", "m9"), ("own", None, after, 0, 0.0),
+                   ("undated", "3", None, 6, 15.0))
+    tickets = table("order_key string, event_key string, status string", ("web", "old", "Active"), ("web", "old", "Used"),
+                    ("web", "old", "Refunded"), ("copy", "old", "Active"))
+    orders = table("order_key string, source string", ("web", "webapp"), ("copy", "wordpressImport"))
+    legacy_orders = table("order_key string, status string", ("paid", "completed"), ("failed", "failed"))
+    products = table("woo_product_id string, product_kind string, woo_event_id string, ticket_capacity bigint, regular_price double, name string",
+                     ("p1", "ticket", "1", 5, 60.0, "A"), ("p1b", "ticket", "1", 7, 60.0, "B"), ("p2", "ticket", "2", 8, 60.0, "C"),
+                     ("p7", "ticket", "7", 2, 45.0, "Only a product"), ("p8", "gift_card", "8", 9, 9.0, "D"))
+    lines = table("order_key string, woo_product_id string, quantity bigint, subtotal double", ("paid", "p1", 3, 150.0),
+                  ("failed", "p1", 4, 4.0), ("paid", "p7", 3, None))
+    archive = table("woo_event_id string, title string, status string, url string, event_date date, start_at timestamp, "
+                    "event_timezone string, woo_venue_id string, woo_organizer_id string, event_cost double", ("1", "A"), ("8", "No tickets"))
+    venues = table("venue_key string, metro_key string", ("v1", "m1"))
+    crosswalk = table("dimension string, legacy_id string, key string", ("event", "1", "old"))
+    found = conform_events(spark, events, tickets, orders, legacy_orders, lines, products, archive, venues, crosswalk, dt.date(2026, 6, 19))
+    got = {r[0]: tuple(r)[1:] for r in found.select(
+        "event_key", "capacity", "capacity_source", "ticket_price", "seats_sold", "seats_available", "metro_key", "era").collect()}
+    assert got == {
+        "old": (12, "woo_products", 50.0, 5, 7, "m1", "legacy"),
+        "new": (10, "cms", 30.0, 0, 10, "m9", "current"),
+        "own": (None, "none", 0.0, 0, None, None, "current"),
+        "undated": (6, "cms", 15.0, 0, 6, None, "legacy"),
+        "woo-ev-7": (2, "woo_products", 45.0, 3, 0, None, "legacy"),
+    }
