@@ -1,15 +1,15 @@
 """Whole-warehouse runs: the nightly build, the hourly refresh and the morning brief.
 
-A build writes each table once (Parquet, overwrite) under an output folder and reads
-downstream tables back from what it wrote, so every stage plans over a short lineage
-and a failed stage can be rerun alone. The result is a run summary: one row per table
-with its row count, seconds and status, plus audit violation counts.
+A build writes each table once, as Parquet in a new folder, and builds later tables from what it wrote, so
+that every stage plans over a short lineage. The result is a run summary: one row per table
+with its row count, seconds, status and path, plus audit violation counts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,33 +18,70 @@ from seatline.config import Params
 from seatline.operators import audits, reports, web
 from seatline.plans.core import Core
 from seatline.session import scratch_path
+from seatline.sources.tables import read_if_written
 from seatline.streaming import incremental
 
 SUMMARY_SCHEMA = "step string, kind string, rows long, seconds double, status string, detail string"
 
-# Models refreshed every hour (with their ancestors); everything else is daily.
+# Tables refreshed every hour, each after those it is built from; the rest are daily.
 HOURLY = [
-    "orders", "order_items", "tickets", "refunds", "events", "ledger", "transactions", "events_c", "order_items_c",
-    "transfer_roots", "held_seats", "identity", "orders_c", "item_economics", "bookings", "daily_kpis", "reconciliation",
+    "orders", "order_items", "tickets", "refunds", "events", "metros", "legacy_orders", "legacy_lines", "ledger", "matched_payments",
+    "transactions", "venues_c", "crosswalk", "events_c", "order_items_c", "refunds_c", "zip_metros", "transfer_roots", "held_seats",
+    "identity", "orders_c", "allocated_lines", "item_economics", "bookings", "daily_kpis", "reconciliation",
 ]
 NIGHTLY = HOURLY + [
-    "metros", "venues_c", "instructors_c", "crosswalk", "tickets_c", "refunds_c", "zip_metros", "spend", "mapped_spend",
-    "allocation", "curve", "event_econ", "peers", "customers", "paid_performance", "segments", "inventory",
-    "search_totals", "search_pages", "search_queries",
+    "instructors_c", "tickets_c", "spend", "mapped_spend", "allocation", "curve", "event_econ", "peers", "customers",
+    "repaired_sessions", "paid_performance", "segments", "inventory", "search_totals", "search_pages", "search_queries",
 ]
 
 
-def _write(core: Core, name: str, out: str, rows: list) -> None:
+def _write(core: Core, name: str, folder: str, rows: list) -> None:
+    """Write one table, and let every later one read it from there."""
     t0 = time.time()
+    path = f"{folder}/{name}"
     try:
-        df = getattr(core, name)
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        n = core.spark.read.parquet(f"{out}/{name}").count()
-        rows.append((name, "table", n, round(time.time() - t0, 3), "ok", None))
+        getattr(core, name).write.parquet(path)
+        table = core.spark.read.parquet(path)
+        setattr(core, name, table)
+        rows.append((name, "table", table.count(), round(time.time() - t0, 3), "ok", path))
     except Exception as exc:  # a failed table is reported and the run goes on, as the scheduler does
         rows.append((name, "table", None, round(time.time() - t0, 3), "error", str(exc)[:500]))
 
 
+def refresh_web(core: Core, out: str, rows: list) -> None:
+    """Bring the stored sessions and order links up to date, and let every later table read them.
+
+    A run reads the days since the last stored session, and a few before them for late hits. Links come first, so
+    that a run that breaks off between the two is made good by the next.
+    """
+    spark, params = core.spark, core.params
+    links_path, sessions_path = f"{out}/session_orders", f"{out}/sessions"
+    last = params.as_of - dt.timedelta(days=1)
+    stored = read_if_written(spark, sessions_path)
+    latest = params.web_since if stored is None else stored.agg(F.max("session_date")).first()[0]
+    days = max((last - latest).days, 0) + params.lookback_days
+    for path, refresh in (
+        (links_path, lambda: incremental.merge_bridge(spark, core.web_hits, links_path, last, days, params.web_since)),
+        (sessions_path, lambda: incremental.refresh_sessions(
+            spark, core.web_hits, sessions_path, last, days, params.web_since, params.cutover)),
+    ):
+        t0 = time.time()
+        rows.append((path.rsplit("/", 1)[1], "incremental", refresh(), round(time.time() - t0, 3), "ok", path))
+    links, sessions = read_if_written(spark, links_path), read_if_written(spark, sessions_path)
+    if links is not None:
+        core.bridge = links
+    if sessions is not None:
+        core.sessions = sessions.drop("channel", "landing_path", "search_term", "era")
+        core.classified_sessions = sessions.select("session_key", "session_date", "channel", "landing_path", "search_term", "era")
+
+
+def _build(core: Core, names: list[str], out: str, rows: list) -> None:
+    refresh_web(core, out, rows)
+    folder = f"{out}/tables-{uuid.uuid4().hex[:12]}"
+    for name in names:
+        _write(core, name, folder, rows)
+
+
 def _audit(name: str, df: DataFrame, rows: list) -> None:
     t0 = time.time()
     try:
@@ -58,41 +95,28 @@ def _audit(name: str, df: DataFrame, rows: list) -> None:
 
 
 def hourly_build(spark: SparkSession, base: str, params: Params | None = None, out: str | None = None) -> DataFrame:
-    """Refresh the hourly-tagged models and their ancestors after loaders appended rows."""
-    core = Core(spark, base, params)
-    out = out or scratch_path(spark, "hourly-build")
+    """Refresh the hourly tables and all they are built from after loaders appended rows."""
+    core = Core(spark, base, params, keep=False)
     rows: list = []
-    for name in HOURLY:
-        _write(core, name, out, rows)
+    _build(core, HOURLY, out or scratch_path(spark, "hourly-build"), rows)
     _audit("check_constraints", audits.check_constraints(core.orders, core.order_items, core.tickets, core.refunds, core.events), rows)
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
 def nightly_build(spark: SparkSession, base: str, params: Params | None = None, out: str | None = None) -> DataFrame:
-    """Full daily build: core tables, marts, reports and audits, with the web models
-    refreshed incrementally over the lookback."""
+    """Full daily build: core tables, marts, reports and audits.
+
+    Runs that share ``out`` share the stored sessions and order links, which each only brings up to date.
+    """
     params = params or Params()
-    core = Core(spark, base, params)
-    out = out or scratch_path(spark, "nightly-build")
+    core = Core(spark, base, params, keep=False)
     rows: list = []
-    hits = core.web_hits
-    last = params.as_of - dt.timedelta(days=1)
-    for label, fn in (
-        ("core_sessions", lambda: incremental.refresh_sessions(
-            spark, hits, f"{out}/core_sessions", last, (last - params.web_since).days, params.web_since, params.cutover)),
-        ("core_session_orders", lambda: incremental.merge_bridge(
-            spark, hits, f"{out}/core_session_orders", last, params.lookback_days, params.web_since, first_run=True)),
-    ):
-        t0 = time.time()
-        n = fn()
-        rows.append((label, "incremental", n, round(time.time() - t0, 3), "ok", None))
-    for name in NIGHTLY:
-        _write(core, name, out, rows)
+    _build(core, NIGHTLY, out or scratch_path(spark, "nightly-build"), rows)
     _audit("check_constraints", audits.check_constraints(core.orders, core.order_items, core.tickets, core.refunds, core.events), rows)
     _audit("check_economics", audits.check_economics(core.item_economics, core.orders_c, core.allocated_lines, core.held_seats,
                                                     core.order_bills), rows)
     _audit("check_payloads", audits.check_payloads(core.t.change_logs(), params.as_of), rows)
-    _audit("check_freshness", audits.check_freshness(spark, core.t.raw_log(), hits, params.as_of_ts).where("stale"), rows)
+    _audit("check_freshness", audits.check_freshness(spark, core.t.raw_log(), core.web_hits, params.as_of_ts).where("stale"), rows)
     _audit("search_consistency", reports.search_consistency_audit(core.search_totals, core.search_pages, core.search_queries,
                                                                    params.as_of), rows)
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
