@@ -16,22 +16,27 @@ from seatline.llm.simhash import near_duplicates
 from seatline.llm.storage import stored
 from seatline.llm.toxicity import score_toxicity
 
+KEY = "_row_key"
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep documents that pass the quality rules, by themselves and by their host."""
-    return _kept(docs, judge_documents(docs).where("kept"))
+    docs = _keyed(docs)
+    return _kept(docs, judge_documents(docs, carry=(KEY,)).where("kept"))
 
 
 def toxic_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep documents that are not toxic, as learned from the labels."""
     labels = spark.read.parquet(f"{base}/labels.parquet")
-    return _kept(docs, score_toxicity(docs, labels).where("predicted = 0"))
+    docs = _keyed(docs)
+    return _kept(docs, score_toxicity(docs, labels, carry=(KEY,)).where("predicted = 0"))
 
 
 def near_duplicate_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    first = near_duplicates(docs).where("doc_id <=> component_id")
-    return _kept(docs, first).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-duplicates: one with the group's smallest id, if it has ids at all."""
+    docs = _keyed(docs)
+    first = near_duplicates(docs, carry=(KEY,)).where("doc_id <=> component_id").groupBy("group_print").agg(F.min(KEY).alias(KEY))
+    return docs.join(first.select(KEY), KEY, "left_semi").dropDuplicates([KEY]).drop(KEY)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -55,7 +60,16 @@ def run(spark: SparkSession, base: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, base)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a digest of id, source and text, which are all that a verdict depends on.
+
+    So it tells rows apart that have no id or share one. Lengths and marks for what is missing keep it unambiguous.
+    """
+    parts = (F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce(F.length("source"), F.lit(-1)).cast("string"),
+             "source", "text")
+    return docs.withColumn(KEY, F.sha2(F.concat_ws(" ", *parts).cast("binary"), 256))
+
+
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``verdicts``; rows that share an id stay or go together."""
-    ids = verdicts.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+    """The rows of ``docs`` whose key is in ``verdicts``, without the key."""
+    return docs.join(verdicts.select(KEY), KEY, "left_semi").drop(KEY)

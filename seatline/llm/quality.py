@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatline.llm.storage import small_text_batches, stored
-from seatline.llm.words import SPACE, slices, split_words, text_bytes
+from seatline.llm.words import SPACE, column_types, slices, split_words, text_bytes
 
 SYMBOL = np.zeros(256, bool)
 SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
@@ -24,18 +24,18 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def judge_documents(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5,
-                    most_failures: float = 0.5, smallest_host: int = 20) -> DataFrame:
+                    most_failures: float = 0.5, smallest_host: int = 20, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per document (``doc_id``, ``source`` as its host, ``text``) with its measures and verdicts.
 
     ``base_failed``: fewer than ``least_words`` words, or more than ``most_repeated`` of them lie in
     repeated three-word windows. ``host_rate``: the host's shrunk failure rate. ``kept``: false for
     documents that failed and for all of a host whose rate exceeds ``most_failures``, given at least
     ``smallest_host`` documents. A missing text has no words; documents without a source are judged
-    by themselves only (``host_rate`` is null).
+    by themselves only (``host_rate`` is null). Columns of ``docs`` named in ``carry`` are returned too.
     """
     failed = ((F.col("n_words") < least_words)
               | (F.col("n_repeat_words") > most_repeated * F.col("n_words")))
-    measured = stored(measure_texts(docs).withColumn("base_failed", failed), "text-measures")
+    measured = stored(measure_texts(docs, carry).withColumn("base_failed", failed), "text-measures")
     rates = host_rates(measured)
     rejected = F.coalesce((F.col("host_rate") > most_failures) & (F.col("host_docs") >= smallest_host), F.lit(False))
     with_host = measured.where("source is not null").join(rates, "source", "left")
@@ -43,7 +43,7 @@ def judge_documents(docs: DataFrame, least_words: int = 50, most_repeated: float
         {"host_docs": F.lit(None).cast("long"), "host_rate": F.lit(None).cast("double")})
     return (with_host.unionByName(without)
             .withColumn("kept", ~F.col("base_failed") & ~rejected)
-            .select("doc_id", "source", *MEASURES, "base_failed", "host_rate", "kept"))
+            .select("doc_id", *carry, "source", *MEASURES, "base_failed", "host_rate", "kept"))
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
@@ -68,24 +68,25 @@ def host_rates(measured: DataFrame) -> DataFrame:
     return hosts.select("source", "host_docs", ((bad + mean * strength) / (n + strength)).alias("host_rate"))
 
 
-def measure_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and the measures of each whole text; words are parted by ASCII white space.
+def measure_texts(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``source``, the columns in ``carry`` and the measures of each whole text; words are parted by ASCII white space.
 
     ``word_chars``: characters in words. ``n_symbols``: characters of ``#*$%&|<>``. ``n_dup_lines``:
     lines with a word that equal an earlier line. ``n_repeat_words``: words in three-word windows that
     the text has more than once, the first occurrence included.
     """
     small_text_batches(docs.sparkSession)
+    labels = (*carry, "doc_id", "source")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in slices(batch.column("text")):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, len(texts)), batch.column("source").slice(start, len(texts)),
-                     *map(pa.array, _measures(texts))], ["doc_id", "source", *MEASURES])
+                    [*(batch.column(c).slice(start, len(texts)) for c in labels), *map(pa.array, _measures(texts))],
+                    [*labels, *MEASURES])
 
-    columns = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
-    return columns.mapInArrow(measure, "doc_id long, source string, " + ", ".join(f"{m} long" for m in MEASURES))
+    columns = docs.select(*carry, F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
+    return columns.mapInArrow(measure, column_types(columns, labels) + ", ".join(f"{m} long" for m in MEASURES))
 
 
 def _measures(texts: pa.LargeStringArray) -> list[np.ndarray]:

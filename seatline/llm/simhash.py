@@ -25,49 +25,52 @@ from xxhash import xxh64_intdigest
 
 from seatline.llm.components import smallest_reachable
 from seatline.llm.storage import small_text_batches, stored
-from seatline.llm.words import SPACE, slices, text_bytes
+from seatline.llm.words import SPACE, column_types, slices, text_bytes
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4, segments: int = 3,
-                    crowd: int = 2000) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (a long) and ``component_id`` of every row of ``docs``.
+                    crowd: int = 2000, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``fingerprint``, ``group_print`` (longs) and ``component_id`` of every row of ``docs``.
 
-    Documents are linked if their fingerprints differ in ``bits`` bits or fewer; ``component_id`` is the
-    smallest ``doc_id`` reachable over links. Texts without words, missing ones too, have fingerprint 0
+    Documents are linked if their fingerprints differ in ``bits`` bits or fewer. Over links, ``group_print`` is
+    the smallest fingerprint and ``component_id`` the smallest ``doc_id`` that can be reached; the latter is null
+    in groups without ids. Columns of ``docs`` named in ``carry`` are returned too. Texts without words, missing ones too, have fingerprint 0
     and are linked like any other. More ``segments`` mean fewer lookups with more matches each: three
     suit up to some hundred million different fingerprints, two suit more.
     """
-    prints = stored(fingerprints(docs, words), "fingerprints")
+    prints = stored(fingerprints(docs, words, carry), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
     links = stored(linked_fingerprints(distinct.select("fingerprint"), bits, segments, crowd), "links")
-    nodes = distinct.alias("n")
-    ends = (links.join(nodes, F.col("a") == F.col("n.fingerprint")).select("b", F.col("first_doc").alias("u"))
-            .join(nodes, F.col("b") == F.col("n.fingerprint")).select("u", F.col("first_doc").alias("v")))
-    smallest = smallest_reachable(ends)
-    groups = (distinct.join(smallest, F.col("first_doc") == F.col("node"), "left")
-              .select("fingerprint", F.coalesce("smallest", "first_doc").alias("component_id")))
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = smallest_reachable(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    members = stored(distinct.join(smallest, F.col("fingerprint") == F.col("node"), "left")
+                     .select("fingerprint", "first_doc", F.coalesce("smallest", "fingerprint").alias("group_print")), "members")
+    first = members.groupBy("group_print").agg(F.min("first_doc").alias("component_id"))
+    # A large group makes one large key here; its rows are narrow, and Spark splits such a join.
+    groups = stored(members.join(first, "group_print").select("fingerprint", "group_print", "component_id"), "groups")
+    return prints.join(groups, "fingerprint").select("doc_id", *carry, "fingerprint", "group_print", "component_id")
 
 
-def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
+def fingerprints(docs: DataFrame, words: int = 4, carry: tuple[str, ...] = ()) -> DataFrame:
     """The SimHash of each whole text over shingles of ``words`` words, with A-Z in lower case.
 
     Shingles are words joined by a space and hashed by XXH64 with seed 42, repeats included; a text
     with fewer words is one shingle.
     """
     small_text_batches(docs.sparkSession)
+    labels = (*carry, "doc_id")
+    columns = docs.select(*carry, F.col("doc_id").cast("long"), "text")
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in slices(batch.column("text")):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, len(texts)), pa.array(simhashes(texts, words).view(np.int64))],
-                    ["doc_id", "fingerprint"])
+                    [*(batch.column(c).slice(start, len(texts)) for c in labels),
+                     pa.array(simhashes(texts, words).view(np.int64))], [*labels, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(fingerprint, "doc_id long, fingerprint long")
+    return columns.mapInArrow(fingerprint, column_types(columns, labels) + "fingerprint long")
 
 
 def simhashes(texts: pa.LargeStringArray, words: int) -> np.ndarray:

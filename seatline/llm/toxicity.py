@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatline.llm.storage import small_text_batches, stored
-from seatline.llm.words import Words, slices, split_words
+from seatline.llm.words import Words, column_types, slices, split_words
 
 LETTERS = 4  # of a word that make its term
 PRIOR = 0.3  # weight of the corpus prior, as a share of the labelled counts
@@ -41,26 +41,28 @@ class Calibration:
     threshold: float
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 100_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 100_000,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on) and ``passages`` for every whole text.
 
     ``labels`` (``doc_id``, ``toxic``) are what the operator learns from: at most ``most_labels`` of
     them, chosen by a hash of the id; corpus frequencies come from all documents. Passages have
     ``first_word``, ``last_word`` and ``score``. A missing or empty text scores 0. Rows with a repeated
     or missing ``doc_id`` are scored one by one. Without labels of both kinds every score is 0.
+    Columns of ``docs`` named in ``carry`` are returned too.
     """
     small_text_batches(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(*carry, F.col("doc_id").cast("long"), "text")
     sample = (labels.where("doc_id is not null and toxic is not null")
               .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels))
     sample = stored(sample.withColumn("calibrates", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(4)) == 0), "labels")
     scores = term_scores(texts, sample.where("not calibrates"))
-    found = stored(find_passages(texts, scores), "passages")
+    found = stored(find_passages(texts, scores, carry), "passages")
     chance = calibrate(found, sample.where("calibrates"))
     evidence = _evidence(chance)
     return found.withColumn("evidence", evidence).select(
-        "doc_id", (F.col("evidence") / (F.col("evidence") + chance.threshold)).alias("score"),
+        "doc_id", *carry, (F.col("evidence") / (F.col("evidence") + chance.threshold)).alias("score"),
         (F.col("evidence") >= chance.threshold).cast("int").alias("predicted"), "passages")
 
 
@@ -94,9 +96,10 @@ def term_scores(texts: DataFrame, labels: DataFrame) -> dict[str, float]:
     return {r.term: r.score for r in counts.where("toxic > 0").select("term", score.alias("score")).where("score > 0").collect()}
 
 
-def find_passages(texts: DataFrame, scores: dict[str, float]) -> DataFrame:
-    """``doc_id``, ``n_words`` and all maximal segments of each text as ``passages``."""
+def find_passages(texts: DataFrame, scores: dict[str, float], carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns in ``carry``, ``n_words`` and all maximal segments of each text as ``passages``."""
     passage = pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("score", pa.float64())])
+    labels = (*carry, "doc_id")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,10 +113,10 @@ def find_passages(texts: DataFrame, scores: dict[str, float]) -> DataFrame:
                      maximal_segments((at[a:b] - first).tolist(), value[at[a:b]].tolist(), NEUTRAL)]
                     for a, b, first in zip(bounds, bounds[1:], words.first)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, len(part)), pa.array(np.diff(words.first)),
-                     pa.array(segments, pa.list_(passage))], ["doc_id", "n_words", "passages"])
+                    [*(batch.column(c).slice(start, len(part)) for c in labels), pa.array(np.diff(words.first)),
+                     pa.array(segments, pa.list_(passage))], [*labels, "n_words", "passages"])
 
-    return texts.mapInArrow(find, "doc_id long, n_words long, "
+    return texts.mapInArrow(find, column_types(texts, labels) + "n_words long, "
                                   "passages array<struct<first_word: long, last_word: long, score: double>>")
 
 

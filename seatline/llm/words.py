@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -29,6 +30,11 @@ def slices(texts: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, pa.Larg
         start = stop
 
 
+def column_types(docs: DataFrame, names: tuple[str, ...]) -> str:
+    """The columns ``names`` of ``docs`` as the start of a schema, each followed by a comma."""
+    return "".join(f"`{name}` {docs.schema[name].dataType.simpleString()}, " for name in names)
+
+
 def text_offsets(texts: pa.LargeStringArray) -> np.ndarray:
     """Byte offset of each text in the column's buffer, and of the end."""
     if not len(texts):
