@@ -1,6 +1,8 @@
 """Toxic passages in documents, found as maximum-scoring segments.
 
-Terms are words cut to their first letters, so inflected forms count together. A term's score
+Words are runs of letters and digits. A word's terms are the word itself and its first letters, so
+inflected forms also count together; in scripts without spaces every character is a word, and its term
+is the characters from there on. A word scores as its highest term. A term's score
 is its log-odds between toxic and clean documents, with a Dirichlet prior in proportion to its
 frequency in the whole corpus, less three standard errors; terms without clear evidence are
 neutral and cost a little. A linear scan then finds all maximal segments of each text.
@@ -13,6 +15,8 @@ passage counts by how unlikely it is under that law, and a document by the sum.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,14 +26,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatline.llm.storage import small_text_batches, stored
-from seatline.llm.words import Words, column_types, slices, split_words
+from seatline.llm.words import column_types, slices, split_words
 
-LETTERS = 4  # of a word that make its term
+LETTERS = 4  # of a word that make its stem
 PRIOR = 0.3  # weight of the corpus prior, as a share of the labelled counts
 ERRORS = 3.0  # standard errors taken off a log-odds
 NEUTRAL = 0.01  # what a neutral word costs
 CLEAN_COST = 2  # how many missed toxic documents a wrongly marked clean one weighs
 MARKS = ".,;:!?()[]\"'«»“”„‘’"
+# Accents and vowel signs, which Python does not count as letters, and joiners that are not seen.
+SIGNS = "".join(chr(c) for c in range(0x300, 0x1F000) if unicodedata.category(chr(c))[0] == "M") + "\u00ad\u200c\u200d"
+RUN = re.compile(f"[^\\W_]+(?:[{SIGNS}]+[^\\W_]*)*")
+# Thai, Lao, Burmese and Khmer; from SYLLABLES on kana and Chinese characters, which say more each.
+SYLLABLES = "\u3040"
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+SCRIPTS = re.compile(f"([{UNSPACED}]+)|[^{UNSPACED}]+")
+SPACED = re.compile(f"[^{UNSPACED}]*")
 
 
 @dataclass(frozen=True)
@@ -73,7 +85,7 @@ def term_scores(texts: DataFrame, labels: DataFrame) -> dict[str, float]:
         for batch in batches:
             toxic = batch.column("toxic").fill_null(-1).to_numpy(zero_copy_only=False)
             for start, part in slices(batch.column("text")):
-                words = split_words(part)
+                words = split_terms(part)
                 if len(words.codes):
                     yield _term_counts(words, toxic[start:start + len(part)])
 
@@ -104,8 +116,8 @@ def find_passages(texts: DataFrame, scores: dict[str, float], carry: tuple[str,
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in slices(batch.column("text")):
-                words = split_words(part)
-                value = np.array([scores.get(t, 0.0) for t in _terms(words)])[words.codes] if len(words.codes) else np.zeros(0)
+                words = split_terms(part)
+                value = np.array([max(scores.get(t, 0.0) for t in terms) for terms in words.distinct] or [0.0])[words.codes]
                 at = np.flatnonzero(value)
                 bounds = np.searchsorted(at, words.first)
                 segments = [
@@ -173,17 +185,70 @@ def _evidence(chance: Calibration):
     return F.aggregate("passages", F.lit(0.0), lambda a, p: a + F.greatest(F.lit(0.0), p["score"] / chance.scale - by_chance))
 
 
-def _terms(words: Words) -> list[str]:
-    return [w.strip(MARKS).lower()[:LETTERS] for w in words.distinct.to_pylist()]
-
-
-def _term_counts(words: Words, toxic: np.ndarray) -> pa.RecordBatch:
+@dataclass
+class TermWords:
+    """Words of a batch of texts: ``codes`` index ``distinct``, the terms of each; text i has words first[i] to first[i + 1]."""
+
+    codes: np.ndarray
+    distinct: list[tuple[str, ...]]
+    first: np.ndarray
+
+
+def split_terms(texts: pa.LargeStringArray) -> TermWords:
+    stretches = split_words(texts)
+    distinct: list[tuple[str, ...]] = []
+    ends = [0]
+    for stretch in stretches.distinct.to_pylist():
+        distinct += words_of(stretch)
+        ends.append(len(distinct))
+    codes, sizes = _expanded(stretches.codes, np.array(ends))
+    return TermWords(codes, distinct, np.concatenate(([0], np.cumsum(sizes)))[stretches.first])
+
+
+def words_of(stretch: str) -> list[tuple[str, ...]]:
+    """The terms of each word in a stretch without white space; one without letters is a word as well."""
+    stretch = stretch.strip(MARKS).lower()
+    if stretch.isalnum() and (stretch.isascii() or SPACED.fullmatch(stretch)):
+        return [(stretch, stretch[:LETTERS])]
+    found: list[tuple[str, ...]] = []
+    for run in RUN.findall(stretch):
+        if run.isascii():
+            found.append((run, run[:LETTERS]))
+            continue
+        for part in SCRIPTS.finditer(run):
+            text = part[0]
+            if part[1]:
+                found += [(text[i:i + (2 if c >= SYLLABLES else LETTERS)],) for i, c in enumerate(text)]
+            else:
+                found.append((text, text[:LETTERS]))
+    # Words can be written with other signs in place of letters.
+    start = stretch[:LETTERS]
+    if not found:
+        return [(start,)]
+    if start not in found[0]:
+        found[0] += (start,)
+    return found
+
+
+def _expanded(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from ``ends[c]`` to before ``ends[c + 1]`` for each c of ``codes`` in turn, and how many each gives."""
+    sizes = np.diff(ends)[codes]
+    return np.repeat(ends[codes] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum()), sizes
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    numbers = np.sort(numbers)
+    return numbers[np.concatenate(([True], numbers[1:] != numbers[:-1]))]
+
+
+def _term_counts(words: TermWords, toxic: np.ndarray) -> pa.RecordBatch:
     """In how many documents each term occurs: of all, of the toxic and of the clean ones."""
-    terms = pa.array(_terms(words)).dictionary_encode()
-    of_word = np.asarray(terms.indices).astype(np.int64)[words.codes]
+    numbers: dict[str, int] = {}
+    terms = np.array([numbers.setdefault(t, len(numbers)) for word in words.distinct for t in word])
+    ends = np.concatenate(([0], np.cumsum(np.fromiter(map(len, words.distinct), np.int64, len(words.distinct)))))
     doc = np.repeat(np.arange(len(toxic)), np.diff(words.first))
-    once = np.unique(doc << 32 | of_word)
+    at, sizes = _expanded(words.codes, ends)
+    once = _distinct(np.repeat(doc, sizes) << 32 | terms[at])
     term, label = once & 0xFFFFFFFF, toxic[once >> 32]
-    size = len(terms.dictionary)
-    counts = [np.bincount(term[of], minlength=size) for of in (slice(None), label == 1, label == 0)]
-    return pa.RecordBatch.from_arrays([terms.dictionary, *map(pa.array, counts)], ["term", "docs", "toxic", "clean"])
+    counts = [np.bincount(term[of], minlength=len(numbers)) for of in (slice(None), label == 1, label == 0)]
+    return pa.RecordBatch.from_arrays([pa.array(list(numbers), pa.string()), *map(pa.array, counts)], ["term", "docs", "toxic", "clean"])

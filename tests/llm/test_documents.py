@@ -91,6 +91,28 @@ def test_toxicity_on_held_out_texts(spark, odd_documents):
     assert {r.predicted for r in score_toxicity(odd_documents, known.limit(0)).collect()} == {0}
 
 
+def test_toxic_words_anywhere_between_spaces(spark):
+    """Made up: unspaced scripts, words joined by other signs than spaces, and rude words that start like clean ones."""
+    rng = random.Random(6)
+    common = [f"{a}{b}" for a in "bcdfglmn" for b in ("amol", "erin", "osta", "ulip")] + ["grobnik", "vileda"]
+    signs = {"han": [chr(0x4E00 + i) for i in range(300)], "thai": [chr(0x0E01 + i) for i in range(40)]}
+    kinds = [(signs["han"], "", ["\u767d\u75f4", "\u7b28\u86cb"]), (signs["thai"], "", ["\u0e04\u0e27\u0e32\u0e22"]),
+             (common, "\u00a0", ["snarkle"]), (common, "/", ["snarkle"]), (common, " ", ["grobber", "vilesque"])]
+    rows = []
+    for i in range(1500):
+        units, joint, rude = kinds[i % 5]
+        words = rng.choices(units, k=80)
+        if i // 5 % 3 == 0:
+            for k in range(20, 32, 3):
+                words[k] = rng.choice(rude)
+        rows.append((i, joint.join(words), int(i // 5 % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = {r.doc_id: r.predicted for r in score_toxicity(docs.select("doc_id", "text"), docs.where("doc_id < 1000")).collect()}
+    for kind in range(5):
+        held_out = [(got[i], toxic) for i, _, toxic in rows[1000:] if i % 5 == kind]
+        assert sum(a != b for a, b in held_out) <= 3, kind
+
+
 def plain_fingerprint(text):
     words = re.findall(WORD, (text or "").translate({c: c + 32 for c in range(65, 91)}))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
