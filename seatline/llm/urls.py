@@ -1,8 +1,8 @@
 """Filtering URLs by rules, and by gradient-boosted trees where no rule fits.
 
 The trees see lexical features only: lengths, depth, the share of digits, character entropy, the
-number of parameters, and how often labelled URLs with the same host suffix are blocked. They are
-trained on URLs whose label is known. Everything runs as DataFrame expressions.
+number of parameters, and how often URLs with the same host suffix are blocked by rules. The trees
+are trained on a sample of the URLs that rules cover, the rates count all of them. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from seatline.llm.storage import stored
 
-SUFFIX_BUCKETS = 4096
 COUNTED = "abcdefghijklmnopqrstuvwxyz0123456789-._~/?#&=%:@+"
 FEATURES = ("url_length", "host_length", "path_length", "depth", "host_labels", "digit_ratio", "entropy", "parameters",
             "hyphens", "suffix_rate", "domain_rate")
@@ -47,8 +46,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], most_labelled: int = 20_
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` (``allow`` or ``block``) and ``block_score`` of every URL.
 
     ``rules`` map a rule to its verdict. URLs that no rule covers are blocked if the trees' score exceeds
-    ``cutoff``. The trees learn from URLs that rules cover: at most ``most_labelled``, chosen by a hash. If those
-    have one verdict only, or there are none, uncovered URLs are allowed and have no score. A missing URL has an
+    ``cutoff``. The trees learn from distinct URLs that rules cover: at most ``most_labelled``, chosen by a hash, half
+    of them for each verdict if there are as many. If rules give one verdict only, or there are none, uncovered URLs are allowed and have no score. A missing URL has an
     empty host and path and is judged like any other; repeated rows are judged one by one.
     """
     host, path = host_and_path(F.col("url"))
@@ -58,14 +57,20 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], most_labelled: int = 20_
     parts = parts.withColumn("by_rule", by_rule)
     blocked = (F.col("by_rule") == "block").cast("double")
 
-    labelled = (parts.where("by_rule is not null").withColumn("label", blocked)
-                .orderBy(F.xxhash64("url"), "url").limit(most_labelled).select("url", "host", "path", "label"))
-    labelled = stored(labelled, "labelled-urls")
+    covered = parts.where("by_rule is not null").withColumn("label", blocked)
+    # A URL has one verdict, so copies agree in everything that is read here.
+    sample = [covered.where(F.col("label") == label).select("url", "host", "path", "label").distinct()
+              .orderBy(F.xxhash64("url"), "url").limit(most_labelled) for label in (0.0, 1.0)]
+    found = [stored(part, "labelled-urls") for part in sample]
+    allowed_n, blocked_n = (part.count() for part in found)
+    half = most_labelled // 2
+    shares = (max(half, most_labelled - blocked_n), max(half, most_labelled - allowed_n))
+    labelled = reduce(DataFrame.unionByName, (part.orderBy(F.xxhash64("url"), "url").limit(n) for part, n in zip(found, shares)))
     columns = ("page_id", "host", "path", "rule")
-    if labelled.select("label").distinct().count() < 2:
+    if not allowed_n or not blocked_n:
         return parts.select(*columns, F.coalesce("by_rule", F.lit("allow")).alias("verdict"),
                             F.lit(None).cast("double").alias("block_score"))
-    rates = {name: suffix_rates(labelled, key) for name, key in _suffixes().items()}
+    rates = {name: stored(suffix_rates(covered, name, key), "suffix-rates") for name, key in _suffixes().items()}
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     training = stored(lexical_features(labelled, rates).select("label", *FEATURES), "url-features")
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1).fit(assembler.transform(training))
@@ -88,20 +93,15 @@ def lexical_features(urls: DataFrame, rates: dict[str, DataFrame]) -> DataFrame:
         "parameters": F.regexp_count(url, F.lit("[?&][^?&#]*=")), "hyphens": F.regexp_count("host", F.lit("-"))}
     found = urls.withColumns({name: value.cast("double") for name, value in measures.items()})
     for name, key in _suffixes().items():
-        # At most SUFFIX_BUCKETS rows, whatever the number of hosts.
-        found = found.withColumn("bucket", _bucket(key)).join(F.broadcast(rates[name]), "bucket", "left").drop("bucket")
-        found = found.withColumn(name, F.coalesce("rate", F.lit(0.5))).drop("rate")
+        found = found.withColumn("suffix", key).join(rates[name], "suffix", "left").drop("suffix")
+        found = found.withColumn(name, F.coalesce(name, F.lit(0.5)))
     return found
 
 
-def suffix_rates(labelled: DataFrame, key: Column) -> DataFrame:
-    """How often URLs of a host suffix are blocked; suffixes are hashed to a fixed number of buckets."""
-    return labelled.groupBy(_bucket(key).alias("bucket")).agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("rate"))
+def suffix_rates(covered: DataFrame, name: str, key: Column) -> DataFrame:
+    """How often URLs of each host ``suffix`` are blocked, as column ``name``."""
+    return covered.groupBy(key.alias("suffix")).agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias(name))
 
 
 def _suffixes() -> dict[str, Column]:
     return {"suffix_rate": F.substring_index("host", ".", -1), "domain_rate": F.substring_index("host", ".", -2)}
-
-
-def _bucket(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(SUFFIX_BUCKETS))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatline.llm.chat import conversation_digests, format_conversations, learned_texts, parse_turns
-from seatline.llm.urls import judge_urls
+from seatline.llm.urls import host_and_path, judge_urls, suffix_rates
 from seatline.llm.vectors import top_inner_products
 from seatline.llm.warc import assemble_captures, page_number, read_records, write_archives
 
@@ -40,6 +40,18 @@ def test_urls_by_trees(spark):
     assert sum(r.rule is None for r in got) == 200 and all(0 <= r.block_score <= 1 for r in got)
 
 
+def test_urls_learn_from_all_that_rules_cover(spark):
+    common = [(i, "http://a.com/fr/same") for i in range(300)]  # one URL that would fill a sample by itself
+    rows = common + [(1000 + i, f"http://s{i}.com/{'de' if i % 2 else 'fr'}/x") for i in range(200)]
+    pages = spark.createDataFrame(rows + [(5000, "http://s1.com/it/x")], "page_id long, url string")
+    got = judge_urls(pages, RULES, most_labelled=20).collect()
+    assert len(got) == len(rows) + 1 and all(r.block_score is not None for r in got)
+    host, path = host_and_path(F.col("url"))
+    covered = pages.select("url", host.alias("host"), path.alias("path"), F.col("url").contains("/de/").cast("double").alias("label"))
+    rates = {r.suffix: r.domain_rate for r in suffix_rates(covered, "domain_rate", F.substring_index("host", ".", -2)).collect()}
+    assert len(rates) == 201 and rates["a.com"] == 1 / 302 and rates["s3.com"] == 2 / 3
+
+
 def test_archives(spark, folder):
     common, short = "<p>é</p>" * 20, "tiny"
     rows = [(i, f"http://h/{i} b", common if i % 3 else f"{i}" * 60) for i in range(5, 40)]
