@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatline.llm import chunked_bpe, packing, quality, simhash, token_files, toxicity, urls, vectors, warc
+from seatline.llm import chunked_bpe, packing, phrases, quality, simhash, token_counts, token_files, toxicity, urls, vectors, warc
 from seatline.session import scratch_path
 from seatline.sources.tables import Tables
 
@@ -86,3 +86,14 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Every document's fingerprint and group of near-duplicates."""
     found = simhash.near_duplicates(Tables(spark, base).read("documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def language_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return phrases.collocations(Tables(spark, base).read("documents"))
+
+
+def document_lengths(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's length in bytes and tokens, and whether it exceeds a window of 4,096 tokens."""
+    counted = token_counts.count_tokens(Tables(spark, base).read("documents"), tokenizer_file("piece_bpe_32k.model"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from seatline.session import scratch_path
 
@@ -21,6 +22,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_order(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """``rows``, stored, with their ``position`` in the order of ``by``, from 0; every partition holds a range."""
+    numbered = stored(rows.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_row", F.monotonically_increasing_id()), "ordered")
+    part = F.shiftrightunsigned("_row", 33)  # where Spark keeps the number of the partition
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: this running sum and its broadcast stay small.
+    bases = numbered.groupBy(part.alias("_part")).count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
+    position = F.col("_base") + F.col("_row").bitwiseAND((1 << 33) - 1)
+    return numbered.withColumn("_part", part).join(F.broadcast(bases), "_part").withColumn("position", position).drop("_part", "_base", "_row")
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder given as a URI (``file:``, ``hdfs:``, ``s3:``) or a plain path."""
     if re.match(r"file:/(?!/)", uri):
