@@ -2,8 +2,8 @@
 
 Counting all short runs of words by their text would shuffle the corpus several times over. Instead, every
 run gets a 64-bit fingerprint from prefix polynomials over the hashes of its words, and only fingerprints
-are counted, each with a pointer to a text that holds the run. The texts of the few frequent runs are
-looked up afterwards. Pointers carry part of a second, independent hash: where it differs within one
+are counted, each with a pointer to a text that holds the run. A run of three words or more is counted only
+if both shorter runs inside it are frequent. The texts of the few frequent runs are looked up afterwards. Pointers carry part of a second, independent hash: where it differs within one
 fingerprint, different runs were counted as one, and those are counted again by their text.
 """
 
@@ -30,6 +30,8 @@ CAPITAL[ord("A"):ord("Z") + 1] = True
 
 BASE = 0x9E3779B97F4A7C15  # of the polynomials; odd, so that it has an inverse
 SLICE = 8 << 20
+PLACES = (1 << 48) - 1
+FILTER_BITS = 26
 FOUND = "lang string, phrase string, n_words int"
 
 
@@ -78,22 +80,30 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, bits: int
     """
     small_text_batches(docs.sparkSession, rows=20_000)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"),
-                        F.shiftrightunsigned(F.xxhash64("doc_id", "lang", "text"), 16).alias("place"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, part in _runs(batches, longest, bits):
-            yield runs.counted(part.column("place").to_numpy())
-
-    # Each slice of text sends a fingerprint once. Most are rare, so adding them up before the shuffle would not shrink them further.
-    frequent = stored(texts.mapInArrow(count, "print long, n long, pointer long").repartition("print").groupBy("print").agg(
-        F.sum("n").alias("count"), F.min("pointer").alias("low"), F.max("pointer").alias("high")).where(F.col("count") >= least), "frequent")
+                        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("lang", "text")).bitwiseAND(PLACES).alias("place"))
+
+    def frequent_runs(lengths: range, inner: np.ndarray | None) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for runs, part in _runs(batches, lengths, bits, inner):
+                yield runs.counted(part.column("place").to_numpy())
+
+        # Each slice of text sends a fingerprint once. Most are rare, so adding up before the shuffle would hardly shrink them.
+        return stored(texts.mapInArrow(count, "print long, n long, pointer long").repartition("print").groupBy("print").agg(
+            F.sum("n").alias("count"), F.min("pointer").alias("low"), F.max("pointer").alias("high")).where(F.col("count") >= least), "frequent")
+
+    frequent = last = frequent_runs(range(min(longest, 2) + 1), None)
+    for length in range(3, longest + 1):
+        last = frequent_runs(range(length, length + 1), _bitmap(last))
+        frequent = frequent.unionByName(last)
+    frequent = frequent.groupBy("print").agg(F.sum("count").alias("count"), F.min("low").alias("low"), F.max("high").alias("high"))
     mixed = F.shiftright("low", 48) != F.shiftright("high", 48)
-
-    wanted = frequent.where(~mixed).groupBy(F.col("low").bitwiseAND((1 << 48) - 1).alias("place")).agg(F.collect_list("print").alias("prints"))
+    wanted = frequent.where(~mixed).groupBy(F.col("low").bitwiseAND(PLACES).alias("place")).agg(F.collect_list("print").alias("prints"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, part in _runs(batches, longest, bits):
-            yield runs.read(part.column("prints").combine_chunks().flatten().to_numpy())
+        for batch in batches:
+            prints = batch.column("prints").flatten().to_numpy()
+            for runs, _ in _runs([batch], range(longest + 1), bits, own=prints):
+                yield runs.read()
 
     found = texts.join(wanted, "place").mapInArrow(read, f"print long, n long, {FOUND}").select("print", "lang", "phrase", "n_words")
     counted = found.dropDuplicates(["print"]).join(frequent.select("print", "count"), "print").drop("print")
@@ -104,99 +114,137 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, bits: int
         return stored(counted, "phrases")
 
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, _ in _runs(batches, longest, bits):
-            yield runs.read(shared)
+        for runs, _ in _runs(batches, range(longest + 1), bits, own=shared):
+            yield runs.read()
 
     again = texts.mapInArrow(recount, f"print long, n long, {FOUND}").groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("count"))
     return stored(counted.unionByName(again.where(F.col("count") >= least)), "phrases")
 
 
-def _runs(batches: Iterator[pa.RecordBatch], longest: int, bits: int) -> Iterator[tuple[Runs, pa.Table]]:
+def _bitmap(frequent: DataFrame) -> np.ndarray:
+    """One bit for each fingerprint, by its last ``FILTER_BITS`` bits; of the same size for any corpus."""
+    bit = F.col("print").bitwiseAND((1 << FILTER_BITS) - 1) + 1  # buckets and positions count from 1
+    rows = frequent.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    found = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for row in rows.collect():
+        found[(row.bucket - 1) * len(row.bits):][:len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return found
+
+
+def _has(bitmap: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    bit = prints & ((1 << FILTER_BITS) - 1)
+    return bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+
+
+def _runs(batches: Iterator[pa.RecordBatch], lengths: range, bits: int, inner: np.ndarray | None = None,
+          own: np.ndarray | None = None) -> Iterator[tuple[Runs, pa.Table]]:
     """The runs of words in each slice of texts, and the rows that the texts come from."""
     for batch in batches:
         table = pa.Table.from_batches([batch])
         for start, texts in slices(batch.column("text"), SLICE):
             part = table.slice(start, len(texts))
-            runs = runs_of_words(texts, part.column("lang").combine_chunks(), longest, bits)
+            runs = Runs.of(Words(texts, part.column("lang").combine_chunks(), bits), lengths, inner, own)
             if len(runs.prints):
                 yield runs, part
 
 
+class Words:
+    """The words of a slice of texts in lower case, with sums that give the fingerprint of any run of them."""
+
+    def __init__(self, texts: pa.LargeStringArray, langs: pa.StringArray, bits: int):
+        data, offsets = text_bytes(texts)
+        data = np.where(CAPITAL[data], data + np.uint8(32), data)
+        gap = GAP[data]
+        cut = np.ones(len(data) + 1, bool)
+        cut[1:-1] = gap[1:] != gap[:-1]
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
+        coded = pieces(data, cuts).dictionary_encode()
+        is_word = ~gap[cuts[:-1]] if len(data) else np.zeros(0, bool)
+        starts = cuts[:-1][is_word]
+        self.codes, self.distinct = np.asarray(coded.indices)[is_word], coded.dictionary
+        self.text = (np.searchsorted(offsets, starts, "right") - 1).astype(np.int32)
+        self.stretch = np.cumsum(BREAK[data], dtype=np.int32)[starts] + self.text  # alike for words with no break between them
+        spoken = langs.dictionary_encode()
+        self.langs, self.lang = spoken.dictionary, np.asarray(spoken.indices)[self.text]
+        self.bits = bits
+
+        n = len(self.codes)
+        power, self.inverse = _powers(BASE, n), _powers(pow(BASE, -1, 1 << 64), n)
+        self.sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(h[self.codes] * power[:-1], dtype=np.uint64)))
+                     for h in _hashes(self.distinct.to_pylist()).T]
+        self.lang_hash = _hashes(self.langs.to_pylist())
+
+    def hashed(self, first: np.ndarray, length: int, which: int = 0) -> np.ndarray:
+        """The first or second hash of the runs of ``length`` words from ``first`` on."""
+        sums, (salt,) = self.sums[which], _hashes([str(length)])
+        run = (sums[first + length] - sums[first]) * self.inverse[first]
+        return (run + self.lang_hash[self.lang[first], which]) * (salt[which] | np.uint64(1))
+
+    def prints(self, first: np.ndarray, length: int) -> np.ndarray:
+        return (self.hashed(first, length) >> np.uint64(64 - self.bits)).view(np.int64)
+
+
 @dataclass
 class Runs:
-    """Runs of words in a slice of texts: fingerprint, second hash, text, first word, number of words, occurrences."""
+    """Runs of words: fingerprint, top of the second hash, first word, length, occurrences."""
 
+    words: Words
     prints: np.ndarray
     checks: np.ndarray
-    text: np.ndarray
     first: np.ndarray
-    size: np.ndarray
+    length: np.ndarray
     weight: np.ndarray
-    codes: np.ndarray
-    distinct: pa.LargeStringArray
-    langs: pa.StringArray
+
+    @classmethod
+    def of(cls, words: Words, lengths: range, inner: np.ndarray | None, own: np.ndarray | None) -> Runs:
+        """All runs of the given lengths between breaks; the empty one, per language, counts its words.
+
+        ``inner`` is a bitmap that must hold both runs shorter by a word; ``own`` lists the fingerprints looked for.
+        """
+        columns = []
+        for length in lengths:
+            if length:
+                first = np.flatnonzero(words.stretch[length - 1:] == words.stretch[:max(len(words.stretch) - length + 1, 0)])
+                weight = np.ones(len(first), np.int64)
+            else:
+                _, first, weight = np.unique(words.lang, return_index=True, return_counts=True)
+            if inner is not None:
+                kept = _has(inner, words.prints(first, length - 1)) & _has(inner, words.prints(first + 1, length - 1))
+                first, weight = first[kept], weight[kept]
+            prints = words.prints(first, length)
+            if own is not None:
+                kept = np.isin(prints, own)
+                first, weight, prints = first[kept], weight[kept], prints[kept]
+            checks = (words.hashed(first, length, 1) >> np.uint64(48)).astype(np.uint16)
+            columns.append((prints, checks, first.astype(np.int32), np.full(len(first), length, np.int8), weight))
+        return cls(words, *map(np.concatenate, zip(*columns)))
 
     def counted(self, places: np.ndarray) -> pa.RecordBatch:
         """Occurrences of each fingerprint, with one pointer: 16 bits of the second hash, 48 bits for the row."""
-        order, starts = self._groups(np.arange(len(self.prints)))
-        one = order[starts]
-        pointer = (self.checks[one] & np.uint64(0xFFFF << 48)) | places[self.text[one]].astype(np.uint64)
+        one, count = self._groups()
+        pointer = (self.checks[one].astype(np.uint64) << np.uint64(48)) | places[self.words.text[self.first[one]]].astype(np.uint64)
         return pa.RecordBatch.from_arrays(
-            [pa.array(self.prints[one]), pa.array(np.add.reduceat(self.weight[order], starts)), pa.array(pointer.view(np.int64))],
-            ["print", "n", "pointer"])
-
-    def read(self, wanted: np.ndarray) -> pa.RecordBatch:
-        """The words and occurrences of the runs with a fingerprint in ``wanted``."""
-        order, starts = self._groups(np.flatnonzero(np.isin(self.prints, wanted)))
-        one = order[starts]
-        words = self.distinct.take(pa.array(np.unique(self.codes))).to_pylist()
-        code = np.searchsorted(np.unique(self.codes), self.codes)
-        phrases = [" ".join(words[c] for c in code[a:a + n].tolist()) for a, n in zip(self.first[one].tolist(), self.size[one].tolist())]
-        count = np.add.reduceat(self.weight[order], starts) if len(starts) else np.zeros(0, np.int64)
+            [pa.array(self.prints[one]), pa.array(count), pa.array(pointer.view(np.int64))], ["print", "n", "pointer"])
+
+    def read(self) -> pa.RecordBatch:
+        """The words and occurrences of each run."""
+        one, count = self._groups()
+        used, codes = np.unique(self.words.codes, return_inverse=True)
+        names = self.words.distinct.take(pa.array(used)).to_pylist()
+        phrases = [" ".join(names[c] for c in codes[a:a + n].tolist()) for a, n in zip(self.first[one].tolist(), self.length[one].tolist())]
         return pa.RecordBatch.from_arrays(
-            [pa.array(self.prints[one]), pa.array(count), self.langs.take(pa.array(self.text[one])).cast(pa.string()),
-             pa.array(phrases, pa.string()), pa.array(self.size[one].astype(np.int32))], ["print", "n", "lang", "phrase", "n_words"])
+            [pa.array(self.prints[one]), pa.array(count), self.words.langs.take(pa.array(self.words.lang[self.first[one]])).cast(pa.string()),
+             pa.array(phrases, pa.string()), pa.array(self.length[one].astype(np.int32))], ["print", "n", "lang", "phrase", "n_words"])
 
-    def _groups(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``rows`` ordered by fingerprint, and where a fingerprint or second hash begins there."""
-        order = rows[np.argsort(self.prints[rows], kind="stable")]
+    def _groups(self) -> tuple[np.ndarray, np.ndarray]:
+        """One run for each fingerprint and second hash, and how often it occurs; split groups do no harm."""
+        order = np.argsort(self.prints, kind="stable")
         prints, checks = self.prints[order], self.checks[order]
-        return order, np.flatnonzero(np.concatenate((np.ones(min(len(order), 1), bool), (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1]))))
-
-
-def runs_of_words(texts: pa.LargeStringArray, langs: pa.StringArray, longest: int, bits: int) -> Runs:
-    """All runs of 1 to ``longest`` words between breaks, and an empty one per language that counts its words."""
-    data, offsets = text_bytes(texts)
-    data = np.where(CAPITAL[data], data + np.uint8(32), data)
-    gap = GAP[data]
-    cut = np.ones(len(data) + 1, bool)
-    cut[1:-1] = gap[1:] != gap[:-1]
-    cut[offsets] = True
-    cuts = np.flatnonzero(cut)
-    coded = pieces(data, cuts).dictionary_encode()
-    is_word = ~gap[cuts[:-1]] if len(data) else np.zeros(0, bool)
-    starts, codes = cuts[:-1][is_word], np.asarray(coded.indices)[is_word]
-    text = np.searchsorted(offsets, starts, "right") - 1
-    stretch = np.cumsum(BREAK[data], dtype=np.int64)[starts] + text  # alike for words with no break between them
-
-    spoken = langs.dictionary_encode()
-    lang = np.asarray(spoken.indices)[text]
-    word_hash, lang_hash = (_hashes(d.to_pylist()) for d in (coded.dictionary, spoken.dictionary))
-    n = len(codes)
-    power, inverse = _powers(BASE, n), _powers(pow(BASE, -1, 1 << 64), n)
-    sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(h[codes] * power[:-1], dtype=np.uint64))) for h in word_hash.T]
-
-    first, size = [], []
-    for length in range(1, longest + 1):
-        whole = np.flatnonzero(stretch[length - 1:] == stretch[:n - length + 1]) if n >= length else np.zeros(0, np.int64)
-        first.append(whole)
-        size.append(np.full(len(whole), length, np.int64))
-    _, one, words = np.unique(lang, return_index=True, return_counts=True)
-    first, size = np.concatenate([*first, one]), np.concatenate([*size, np.zeros(len(one), np.int64)])
-    weight = np.concatenate((np.ones(len(first) - len(one), np.int64), words))
-    salt = _hashes([str(k) for k in range(longest + 1)]) | np.uint64(1)
-    prints, checks = (((s[first + size] - s[first]) * inverse[first] + lang_hash[lang[first], k]) * salt[size, k] for k, s in enumerate(sums))
-    return Runs((prints >> np.uint64(64 - bits)).view(np.int64), checks, text[first], first, size, weight, codes, coded.dictionary, langs)
+        new = np.ones(len(order), bool)
+        new[1:] = (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1])
+        starts = np.flatnonzero(new)
+        return order[starts], np.add.reduceat(self.weight[order], starts) if len(starts) else np.zeros(0, np.int64)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
