@@ -32,7 +32,7 @@ BASE = 0x9E3779B97F4A7C15  # of the polynomials; odd, so that it has an inverse
 SLICE = 8 << 20
 PLACES = (1 << 48) - 1
 FILTER_BITS = 26
-FOUND = "lang string, phrase string, n_words int"
+FOUND = "print long, mark int, n long, lang string, phrase string, n_words int"
 
 
 def collocations(docs: DataFrame, most: int = 2000, longest: int = 3, least: int = 10, covered: int = 50, bits: int = 64) -> DataFrame:
@@ -67,10 +67,11 @@ def collocations(docs: DataFrame, most: int = 2000, longest: int = 3, least: int
         "lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
     ranked = in_order(kept, "lang", F.desc("score"), F.desc("a"), "phrase")
-    first = ranked.groupBy("lang").agg(F.min("position").alias("first"))
     words = counted.where("n_words = 0").select("lang", F.col("count").alias("n"))
-    return (ranked.join(first.join(words, "lang"), "lang").withColumn("rank", F.expr("position - first + 1"))
-            .where(F.col("rank") <= most).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+    places = (ranked.groupBy("lang").agg(F.min("position").alias("first")).join(words, "lang")
+              .select("lang", "n", F.posexplode(F.expr(f"sequence(first, first + {most - 1})")).alias("before", "position")))
+    # By position too, so that the phrases of a large language meet their ranks in many tasks.
+    return ranked.join(places, ["lang", "position"]).select("lang", (F.col("before") + 1).alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, bits: int = 64) -> DataFrame:
@@ -105,8 +106,9 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, bits: int
             for runs, _ in _runs([batch], range(longest + 1), bits, own=prints):
                 yield runs.read()
 
-    found = texts.join(wanted, "place").mapInArrow(read, f"print long, n long, {FOUND}").select("print", "lang", "phrase", "n_words")
-    counted = found.dropDuplicates(["print"]).join(frequent.select("print", "count"), "print").drop("print")
+    found = texts.join(wanted, "place").mapInArrow(read, FOUND).drop("n").dropDuplicates(["print", "mark"])
+    marked = frequent.select("print", F.shiftrightunsigned("low", 48).cast("int").alias("mark"), "count")
+    counted = found.join(marked, ["print", "mark"]).drop("print", "mark")
 
     # Fingerprints of 64 bits are shared by next to none of the frequent phrases, however large the corpus.
     shared = np.array([r[0] for r in frequent.where(mixed).select("print").collect()], np.int64)
@@ -117,7 +119,7 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, bits: int
         for runs, _ in _runs(batches, range(longest + 1), bits, own=shared):
             yield runs.read()
 
-    again = texts.mapInArrow(recount, f"print long, n long, {FOUND}").groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("count"))
+    again = texts.mapInArrow(recount, FOUND).groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("count"))
     return stored(counted.unionByName(again.where(F.col("count") >= least)), "phrases")
 
 
@@ -234,8 +236,8 @@ class Runs:
         names = self.words.distinct.take(pa.array(used)).to_pylist()
         phrases = [" ".join(names[c] for c in codes[a:a + n].tolist()) for a, n in zip(self.first[one].tolist(), self.length[one].tolist())]
         return pa.RecordBatch.from_arrays(
-            [pa.array(self.prints[one]), pa.array(count), self.words.langs.take(pa.array(self.words.lang[self.first[one]])).cast(pa.string()),
-             pa.array(phrases, pa.string()), pa.array(self.length[one].astype(np.int32))], ["print", "n", "lang", "phrase", "n_words"])
+            [pa.array(self.prints[one]), pa.array(self.checks[one].astype(np.int32)), pa.array(count), self.words.langs.take(pa.array(self.words.lang[self.first[one]])).cast(pa.string()),
+             pa.array(phrases, pa.string()), pa.array(self.length[one].astype(np.int32))], ["print", "mark", "n", "lang", "phrase", "n_words"])
 
     def _groups(self) -> tuple[np.ndarray, np.ndarray]:
         """One run for each fingerprint and second hash, and how often it occurs; split groups do no harm."""
