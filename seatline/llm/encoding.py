@@ -8,6 +8,8 @@ equals encoding each text whole; it is several times faster on real text.
 
 from __future__ import annotations
 
+from sys import getsizeof
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -24,6 +26,8 @@ WIDE_SPACE[[0xC2, 0x80, 0x81, 0x9A]] = True
 
 # Python doubles a dictionary's memory just above this size.
 MOST_STRETCHES = 690_000
+MOST_BYTES = 120 << 20  # of all stretches; in scripts without spaces they are long
+ENTRY = 110  # bytes that an entry takes besides its text
 
 _ENCODERS: dict[str, Encoder] = {}
 
@@ -52,6 +56,7 @@ class Encoder:
         self._length = np.zeros(1 << 16, np.int64)
         self._ids = np.zeros(1 << 18, np.uint32)
         self._used = 0
+        self._bytes = 0
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and where each text's ids start (one more for the end)."""
@@ -67,16 +72,17 @@ class Encoder:
         return ids, np.concatenate(([0], ends))[np.searchsorted(cuts, offsets)]
 
     def _slots(self, stretches: list[str]) -> np.ndarray:
-        if len(self._slot) + len(stretches) > self.most:
+        if len(self._slot) + len(stretches) > self.most or self._bytes > MOST_BYTES:
             self._forget()
         known = self._slot
         new = [s for s in stretches if s not in known]
+        self._bytes += sum(map(getsizeof, new)) + ENTRY * len(new)
         for k in range(0, len(new), 20_000):
             self._add(new[k:k + 20_000])
         return np.fromiter(map(known.__getitem__, stretches), np.int64, len(stretches))
 
     def _add(self, stretches: list[str]) -> None:
-        flat, length = self._by_library(stretches)
+        flat, length = self.by_library(stretches)
         first, last = len(self._slot), len(self._slot) + len(stretches)
         self._start, self._length = (_room(a, last) for a in (self._start, self._length))
         self._ids = _room(self._ids, self._used + len(flat))
@@ -86,7 +92,7 @@ class Encoder:
         self._used += len(flat)
         self._slot.update(zip(stretches, range(first, last), strict=True))
 
-    def _by_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def by_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and how many each has; many short texts in one call where that is safe."""
         mark = None if self.parting is None else self.tokenizer.id_to_token(self.parting)
         if mark is None or any(mark in t for t in texts):

@@ -67,9 +67,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 def tokenizer_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    tokenizer = tokenizer_file("word_bpe_49k.json")
-    encoded = chunked_bpe.encode_texts(Tables(spark, base).read("documents"), tokenizer)
-    return chunked_bpe.decode_ids(encoded, tokenizer).select(
+    coded = chunked_bpe.round_trip(Tables(spark, base).read("documents"), tokenizer_file("word_bpe_49k.json"))
+    return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

@@ -1,5 +1,6 @@
 """Encoding, decoding, token files and packing against the tokenizers library itself."""
 
+import dataclasses
 import os
 import zlib
 from collections import defaultdict
@@ -12,7 +13,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seatline.llm.chunked_bpe import chunk_cuts, decode_ids, encode_chunked, encode_texts
+from seatline.llm import chunked_bpe, encoding
+from seatline.llm.chunked_bpe import chunk_cuts, decode_ids, encode_chunked, encode_texts, round_trip
 from seatline.llm.encoding import encoder
 from seatline.llm.packing import pack_documents
 from seatline.llm.token_files import read_token_files, write_token_files
@@ -48,10 +50,47 @@ def test_shared_passages_are_cut_alike():
     assert len(cuts[0] & cuts[1]) > 20 and len(cuts[0] ^ cuts[1]) <= 4
 
 
+def prose(n):
+    """Made up for the test: many different words, so that chunks have word starts and joins."""
+    pick = np.random.default_rng(n)
+    return "".join("".join(map(chr, pick.integers(97, 123, pick.integers(1, 9)))) + " \n."[pick.integers(0, 3)] for _ in range(n))
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_joins_of_chunks_are_repaired(name, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    texts = [prose(3000), prose(2500), "x" + prose(3000), "\u6f22\u5b57" * 9000]
+    expected = [library(path)(t) for t in texts]
+
+    def ids():
+        found, starts = encode_chunked(pa.array(texts, pa.large_string()), path)
+        return [found[a:b].tolist() for a, b in zip(starts, starts[1:])]
+
+    assert ids() == expected
+    # Chunks that claim other ids for their outer words than the library gives: the joins don't agree, so the text is encoded whole.
+    table = {t: dataclasses.replace(c, last_ids=b"none") for t, c in chunked_bpe._TABLES[path].items() if c.inner is not None}
+    for chunk in table.values():
+        chunk.inner = chunk.inner[:1]
+    chunked_bpe._TABLES[path].update(table)
+    assert ids() == expected
+    chunked_bpe._TABLES.clear()
+
+
+def test_tables_are_limited_by_bytes(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], FILES[1])
+    monkeypatch.setattr(encoding, "MOST_BYTES", 1 << 20)
+    coder = encoding.Encoder(path)
+    for k in range(12):
+        coder.encode(pa.array([chr(0x4E00 + k) * 100_000], pa.large_string()))
+        assert coder._bytes < 2 << 20
+
+
 def test_round_trip(odd_documents, tokenizers):
     path = os.path.join(tokenizers, FILES[1])
     tokenizer = Tokenizer.from_file(path)
     got = decode_ids(encode_texts(odd_documents, path), path).collect()
+    assert sorted(map(str, round_trip(odd_documents, path).collect())) == sorted(map(str, got))
+    assert round_trip(odd_documents.limit(0), path).count() == 0
     expected = [(r.doc_id, library(path)(r.text)) for r in odd_documents.collect()]
     key = lambda r: (r[0] is not None, r[0] or 0, r[1])
     assert sorted(((r.doc_id, r.ids) for r in got), key=key) == sorted(expected, key=key)
