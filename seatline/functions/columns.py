@@ -37,7 +37,9 @@ def json_object(payload: Column | str, schema: T.DataType) -> Column:
     malformed = "_malformed"
     parsed = F.from_json(p, T.StructType([*schema.fields, T.StructField(malformed, T.StringType())]),
                          {"columnNameOfCorruptRecord": malformed})
-    return F.when(F.ltrim(p).startswith("{") & parsed[malformed].isNull(), parsed.dropFields(malformed))
+    # Bound once as a list's element: Spark would otherwise parse the text again for every field that is read.
+    whole = F.transform(F.array(parsed), lambda o: F.when(o[malformed].isNull(), F.struct(*(o[f.name].alias(f.name) for f in schema.fields))))
+    return F.when(F.ltrim(p).startswith("{"), whole[0])
 
 
 def is_json_object(payload: Column | str) -> Column:

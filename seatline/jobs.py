@@ -7,6 +7,7 @@ Spark session and the folder of landed tables, plus optional parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatline.config import Params
 from seatline.operators import rollups
@@ -263,6 +264,18 @@ def spend_file_report(spark: SparkSession, base: str) -> DataFrame:
     return spend_csv.spend_file_report(Tables(spark, base).read("spend_csv_lines"))
 
 
+def load_spend_files(spark: SparkSession, base: str) -> DataFrame:
+    """Load the landed spend files in two runs, as if half of them came later; returns the stored spend table."""
+    from seatline.session import scratch_path
+    from seatline.sources import spend_csv
+
+    lines = Tables(spark, base).read("spend_csv_lines")
+    path = scratch_path(spark, "spend")
+    for arrived in (lines.where(F.crc32(F.concat_ws("|", "file_name", "generation").cast("binary")) % 2 == 0), lines):
+        spend_csv.load_spend_files(spark, arrived, path)
+    return spend_csv.spend_table(spark, path).read().drop("line_number")
+
+
 def unify_spend(spark: SparkSession, base: str) -> DataFrame:
     return _core(spark, base).spend
 
@@ -619,14 +632,14 @@ def ingest_search_stats(spark: SparkSession, base: str, as_of=None) -> DataFrame
 # ---------------------------------------------------------------- streams and incremental refresh
 
 def latest_versions_stream(spark: SparkSession, base: str, files_per_batch: int = 64) -> DataFrame:
-    """Both change logs landed as load-day files and reduced by the streaming job."""
+    """Both change logs land in load order and are merged as they arrive."""
     from seatline.session import scratch_path
     from seatline.streaming import latest
 
     root = scratch_path(spark, "latest-stream")
     latest.land_change_logs(Tables(spark, base).change_logs(), f"{root}/landed")
-    latest.run_latest_stream(spark, f"{root}/landed", f"{root}/updates", f"{root}/checkpoint", files_per_batch)
-    return latest.read_latest(spark, f"{root}/updates")
+    versions = latest.merge_change_logs(spark, [f"{root}/landed"], f"{root}/newest", files_per_batch)
+    return versions.read().select("source", "entity", "key", "updated_at", "payload", "_loaded_at")
 
 
 def _refresh_dates(end, days: int):
@@ -656,22 +669,27 @@ def web_sessions_incremental(spark: SparkSession, base: str, as_of=None, runs: i
 
 
 def order_bridge_incremental(spark: SparkSession, base: str, as_of=None, runs: int = 3) -> DataFrame:
-    """A first merge up to a few days before the run date, then daily insert-only merges
-    over the lookback and a replay of the last run; returns the stored bridge."""
+    """Purchase hits land up to a few days before the run date, then day by day; each time the new ones are merged.
+
+    A last run finds nothing new. Returns the stored bridge.
+    """
     import datetime as dt
 
     from seatline.session import scratch_path
     from seatline.streaming import incremental
 
     as_of = as_of or DEFAULT.as_of
-    hits = Tables(spark, base).read("web_hits")
-    path = scratch_path(spark, "bridge")
+    purchases = Tables(spark, base).read("web_hits").where("event_name = 'purchase'")
+    root = scratch_path(spark, "bridge")
+    day = F.to_date("event_date", "yyyyMMdd")
     last = as_of - dt.timedelta(days=1)
-    incremental.merge_bridge(spark, hits, path, last - dt.timedelta(days=runs), DEFAULT.lookback_days, DEFAULT.web_since,
-                             first_run=True)
-    for d in _refresh_dates(last, runs) + [last]:
-        incremental.merge_bridge(spark, hits, path, d, DEFAULT.lookback_days, DEFAULT.web_since)
-    return spark.read.parquet(path).select("order_key", "session_key", "purchased_at")
+    first = last - dt.timedelta(days=runs)
+    for landed in (day <= first, *(day == d for d in _refresh_dates(last, runs)), None):
+        if landed is not None:
+            purchases.where(landed).repartitionByRange("event_timestamp").sortWithinPartitions("event_timestamp").write.mode(
+                "append").parquet(f"{root}/landed")
+        links = incremental.merge_bridge(spark, f"{root}/landed", f"{root}/bridge", DEFAULT.web_since)
+    return links.read().select("order_key", "session_key", "purchased_at")
 
 
 # ---------------------------------------------------------------- whole runs

@@ -330,6 +330,12 @@ def _paths(kind: T.DataType) -> Iterator[list[str]]:
         yield []
 
 
+def personal_names(tables: dict[str, DataFrame]) -> list[tuple[str, str]]:
+    """Table and column wherever a column's name suggests personal data; reads no rows."""
+    return [(table, ".".join([field.name, *steps])) for table, df in tables.items()
+            for field in df.schema for steps in _paths(field.dataType) if seems_personal([field.name, *steps][-1])]
+
+
 def check_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """Columns whose name or text suggests personal data; each table is read once."""
     found = []

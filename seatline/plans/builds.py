@@ -20,6 +20,7 @@ from seatline.plans.core import Core
 from seatline.session import scratch_path
 from seatline.sources.tables import read_if_written
 from seatline.streaming import incremental
+from seatline.streaming import latest as newest
 
 SUMMARY_SCHEMA = "step string, kind string, rows long, seconds double, status string, detail string"
 
@@ -55,31 +56,53 @@ def refresh_web(core: Core, out: str, rows: list) -> None:
     that a run that breaks off between the two is made good by the next.
     """
     spark, params = core.spark, core.params
-    links_path, sessions_path = f"{out}/session_orders", f"{out}/sessions"
+    sessions_path = f"{out}/sessions"
     last = params.as_of - dt.timedelta(days=1)
     stored = read_if_written(spark, sessions_path)
     latest = params.web_since if stored is None else stored.agg(F.max("session_date")).first()[0]
     days = max((last - latest).days, 0) + params.lookback_days
-    for path, refresh in (
-        (links_path, lambda: incremental.merge_bridge(spark, core.web_hits, links_path, last, days, params.web_since)),
-        (sessions_path, lambda: incremental.refresh_sessions(
-            spark, core.web_hits, sessions_path, last, days, params.web_since, params.cutover)),
-    ):
-        t0 = time.time()
-        rows.append((path.rsplit("/", 1)[1], "incremental", refresh(), round(time.time() - t0, 3), "ok", path))
-    links, sessions = read_if_written(spark, links_path), read_if_written(spark, sessions_path)
+
+    t0 = time.time()
+    links = incremental.merge_bridge(spark, core.t.path("web_hits"), f"{out}/session_orders", params.web_since).read()
     if links is not None:
         core.bridge = links
+    rows.append(("session_orders", "incremental", links.count() if links else 0, round(time.time() - t0, 3), "ok", f"{out}/session_orders"))
+
+    t0 = time.time()
+    written = incremental.refresh_sessions(spark, core.web_hits, sessions_path, last, days, params.web_since, params.cutover)
+    rows.append(("sessions", "incremental", written, round(time.time() - t0, 3), "ok", sessions_path))
+    sessions = read_if_written(spark, sessions_path)
     if sessions is not None:
         core.sessions = sessions.drop("channel", "landing_path", "search_term", "era")
         core.classified_sessions = sessions.select("session_key", "session_date", "channel", "landing_path", "search_term", "era")
 
 
+def refresh_versions(core: Core, out: str, rows: list) -> None:
+    """Merge newly landed change rows into the stored newest versions, and stage every table from those."""
+    t0 = time.time()
+    path = f"{out}/newest_versions"
+    versions = newest.merge_change_logs(core.spark, [core.t.path("raw_log"), core.t.path("metro_log")], path).read()
+    metros = (F.col("source") == "shop") & (F.col("entity") == "metros")
+    core.t.replace("raw_log", versions.where(~metros))
+    core.t.replace("metro_log", versions.where(metros).drop("source", "entity"))
+    rows.append(("newest_versions", "incremental", versions.count(), round(time.time() - t0, 3), "ok", path))
+
+
+def _summary(spark: SparkSession, rows: list) -> DataFrame:
+    """One row per step; fails if a table could not be written, after all others were."""
+    failed = {r[0]: r[5] for r in rows if r[1] == "table" and r[4] == "error"}
+    if failed:
+        raise RuntimeError(f"tables that could not be built: {failed}")
+    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+
+
 def _build(core: Core, names: list[str], out: str, rows: list) -> None:
     refresh_web(core, out, rows)
     folder = f"{out}/tables-{uuid.uuid4().hex[:12]}"
     for name in names:
         _write(core, name, folder, rows)
+    found = audits.personal_names({r[0]: core.spark.read.parquet(r[5]) for r in rows if r[1] == "table" and r[4] == "ok"})
+    rows.append(("personal_names", "audit", len(found), 0.0, "fail" if found else "pass", ", ".join(map(".".join, found)) or None))
 
 
 def _audit(name: str, df: DataFrame, rows: list) -> None:
@@ -95,12 +118,17 @@ def _audit(name: str, df: DataFrame, rows: list) -> None:
 
 
 def hourly_build(spark: SparkSession, base: str, params: Params | None = None, out: str | None = None) -> DataFrame:
-    """Refresh the hourly tables and all they are built from after loaders appended rows."""
+    """Refresh the hourly tables and all they are built from after loaders appended rows.
+
+    Runs that share ``out`` read only change rows and web hits that landed since the last one.
+    """
     core = Core(spark, base, params, keep=False)
     rows: list = []
-    _build(core, HOURLY, out or scratch_path(spark, "hourly-build"), rows)
+    out = out or scratch_path(spark, "hourly-build")
+    refresh_versions(core, out, rows)
+    _build(core, HOURLY, out, rows)
     _audit("check_constraints", audits.check_constraints(core.orders, core.order_items, core.tickets, core.refunds, core.events), rows)
-    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+    return _summary(spark, rows)
 
 
 def nightly_build(spark: SparkSession, base: str, params: Params | None = None, out: str | None = None) -> DataFrame:
@@ -119,7 +147,7 @@ def nightly_build(spark: SparkSession, base: str, params: Params | None = None,
     _audit("check_freshness", audits.check_freshness(spark, core.t.raw_log(), core.web_hits, params.as_of_ts).where("stale"), rows)
     _audit("search_consistency", reports.search_consistency_audit(core.search_totals, core.search_pages, core.search_queries,
                                                                    params.as_of), rows)
-    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+    return _summary(spark, rows)
 
 
 BRIEF_SCHEMA = "section string, item string, measure string, value double, text string"

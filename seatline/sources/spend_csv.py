@@ -9,9 +9,13 @@ collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatline.operators.dedupe import latest_per_key
+from seatline.session import materialize
+from seatline.sources.keyed_table import KeyedTable
+
 # Header synonyms (lower-cased, trimmed) to the canonical column.
 HEADER_SYNONYMS = {
     "day": "date",
@@ -77,6 +81,12 @@ def _platform(file_name: Column) -> Column:
     return F.nullif(F.regexp_extract(file_name, r"(?:^|/)(meta|pinterest)(?:/|$)", 1), F.lit(""))
 
 
+SPEND = ["platform", "key", "date", "campaign_name", "spend", "impressions", "clicks", "file_name", "updated_at"]
+TABLE = ["key", "platform", "date", "campaign_name", "spend", "impressions", "clicks", "file_name", "generation", "line_number"]
+REPORT = ("file_name string, generation long, platform string, status string, data_rows long, skipped_rows long, "
+          "error_line int, error_value string")
+
+
 def parse_spend_lines(lines: DataFrame) -> DataFrame:
     """Every data line of every file, typed, with its file's header positions and a
     per-row error (field text) where a value cannot be parsed."""
@@ -148,23 +158,45 @@ def spend_file_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_spend_csv(lines: DataFrame, loaded: DataFrame | None = None, keep_line: bool = False) -> DataFrame:
-    """Typed daily spend rows of accepted files.
+def ingest_spend_csv(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+    """Typed daily spend rows of accepted files."""
+    accepted = spend_file_report(lines).where("status = 'accepted'")
+    return _accepted_rows(lines, accepted).select(*SPEND, *(["line_number"] if keep_line else []))
+
+
+def _accepted_rows(lines: DataFrame, accepted: DataFrame) -> DataFrame:
+    rows = parse_spend_lines(lines).where("has_campaign").join(accepted, ["file_name", "generation"], "left_semi")
+    return rows.withColumns({
+        "key": F.lower(F.sha1(F.concat_ws("|", F.col("platform"), F.date_format("date", "yyyy-MM-dd"), F.col("campaign_name")))),
+        "impressions": F.col("impressions").cast("bigint"), "clicks": F.col("clicks").cast("bigint"),
+        "updated_at": F.timestamp_micros(F.col("generation"))})
+
+
+# ---------------------------------------------------------------- loading with a ledger
 
-    ``loaded`` lists (file_name, generation) pairs already loaded; those are skipped.
+def spend_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Stored spend, one row per platform, day and campaign: that of the newest upload."""
+    return KeyedTable(spark, path, ["key"], ["generation", "file_name", "line_number"], buckets=8)
+
+
+def spend_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """What became of every upload: the newest entry of each, with the columns of ``spend_file_report``."""
+    entries = spend_table(spark, path).notes(REPORT)
+    return latest_per_key(entries, ["file_name", "generation"], ["merge"])
+
+
+def load_spend_files(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Load the uploads among ``lines`` that were not loaded before; returns their new entries in the ledger.
+
+    An upload is one generation of a file. Its rows and its entry become visible together. A rejected upload changes no
+    row and is looked at again in later runs, but enters the ledger only once while the finding stays the same.
     """
-    report = spend_file_report(lines).where(F.col("status") == "accepted").select("file_name", "generation")
-    if loaded is not None:
-        report = report.join(loaded.select("file_name", "generation"), ["file_name", "generation"], "left_anti")
-    rows = parse_spend_lines(lines).where("has_campaign").join(report, ["file_name", "generation"], "left_semi")
-    out = rows.select(
-        "platform",
-        F.lower(F.sha1(F.concat_ws("|", F.col("platform"), F.date_format("date", "yyyy-MM-dd"), F.col("campaign_name")))).alias("key"),
-        "date", "campaign_name", "spend",
-        F.col("impressions").cast("bigint").alias("impressions"),
-        F.col("clicks").cast("bigint").alias("clicks"),
-        "file_name",
-        F.timestamp_micros(F.col("generation")).alias("updated_at"),
-        *(["line_number"] if keep_line else []),
-    )
-    return out
+    known = spend_ledger(spark, path)
+    loaded = known.where("status = 'accepted'")
+    fresh = lines.join(loaded, ["file_name", "generation"], "left_anti")
+    report = materialize(spend_file_report(fresh), "spend-report")
+    news = report.exceptAll(known.select(report.columns))
+    if not news.isEmpty():
+        rows = _accepted_rows(fresh, report.where("status = 'accepted'")).select(*TABLE)
+        spend_table(spark, path).merge(rows, notes=news)
+    return news

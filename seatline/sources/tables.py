@@ -11,6 +11,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seatline.session import prepare
 
@@ -25,6 +26,17 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_landed_stream(spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files as they land at ``path``, which is a folder of them or a single one."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
+        return reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString())
+    return reader.parquet(path)
+
+
 def landed_version(spark: SparkSession, base: str) -> tuple[int, int, int]:
     """Files, bytes and latest change under ``base``; it differs once a loader has added or replaced rows."""
     jvm = spark.sparkContext._jvm
@@ -43,12 +55,19 @@ class Tables:
         self.base = base
         self._scans: dict[str, DataFrame] = {}
 
+    def path(self, name: str) -> str:
+        return os.path.join(self.base, f"{name}.parquet")
+
     def read(self, name: str) -> DataFrame:
         """The table's scan; one DataFrame per table, so file listing happens once."""
         if name not in self._scans:
-            self._scans[name] = self.spark.read.parquet(os.path.join(self.base, f"{name}.parquet"))
+            self._scans[name] = self.spark.read.parquet(self.path(name))
         return self._scans[name]
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Let every later reader of a table have ``rows`` instead."""
+        self._scans[name] = rows
+
     def raw_log(self) -> DataFrame:
         return self.read("raw_log")
 

@@ -1,50 +1,50 @@
 """Newest version per key, maintained while change rows arrive as a stream.
 
-A streaming aggregate keeps, per (source, entity, key), the greatest
-(updated_at, _loaded_at, payload) seen so far in Spark's state store; each micro-batch
-emits only the keys it changed (update mode), appended to an updates table through
-``foreachBatch``. The reduction is a maximum, so it is the same whatever the batch
-boundaries, and a late row with an older version never wins. Progress lives in the
-streaming checkpoint: after a stop the query resumes from the last committed batch,
-and a re-emitted batch only appends values that are already the maximum.
+Every micro-batch of newly landed files is merged into a stored table of newest versions, which rewrites only
+the buckets of keys that changed. The result is a maximum, so it is the same whatever the batch boundaries, and a
+late row with an older version never wins. The streaming checkpoint remembers which files were taken; a batch that
+is repeated after a stop has the same number again, so it replaces its first attempt.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatline.operators.dedupe import latest_per_key
+from seatline.sources.keyed_table import KeyedTable
+from seatline.sources.tables import read_landed_stream
 
 LOG_SCHEMA = ("source string, entity string, key string, updated_at timestamp, payload string, "
               "_loaded_at timestamp, _run_id string")
 KEYS = ["source", "entity", "key"]
 
 
-def land_change_logs(logs: DataFrame, path: str) -> None:
-    """Write change rows as a landed folder, one partition per load day (a stream source)."""
-    logs.withColumn("load_day", F.to_date("_loaded_at")).repartition("load_day").write.mode("append").partitionBy(
-        "load_day").parquet(path)
-
-
-def run_latest_stream(spark: SparkSession, source_path: str, updates_path: str, checkpoint: str,
-                      files_per_batch: int = 64) -> None:
-    """Process every landed file not yet committed, then stop (available-now trigger)."""
-    stream = spark.readStream.schema(LOG_SCHEMA + ", load_day date").option(
-        "maxFilesPerTrigger", files_per_batch).parquet(source_path)
-    best = stream.groupBy(*KEYS).agg(F.max(F.struct("updated_at", "_loaded_at", "payload")).alias("v"))
+def newest_versions(spark: SparkSession, path: str, buckets: int = 32) -> KeyedTable:
+    """The stored table of newest versions: by version, then load time, then payload text."""
+    return KeyedTable(spark, f"{path}/versions", KEYS, ["updated_at", "_loaded_at", "payload"], buckets)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*KEYS, "v.updated_at", "v.payload", "v._loaded_at").withColumn(
-            "batch_id", F.lit(batch_id)).write.mode("append").parquet(updates_path)
 
-    q = (best.writeStream.outputMode("update").foreachBatch(append)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def read_latest(spark: SparkSession, updates_path: str) -> DataFrame:
-    """Current newest version per key: the maximum over all emitted updates."""
-    u = spark.read.parquet(updates_path).select(*KEYS, "updated_at", "payload", "_loaded_at")
-    return latest_per_key(u, KEYS, ["updated_at", "_loaded_at", "payload"]).select(
-        "source", "entity", "key", "updated_at", "payload", "_loaded_at")
+def land_change_logs(logs: DataFrame, path: str) -> None:
+    """Write change rows in load order, as loaders do."""
+    logs.repartitionByRange("_loaded_at").sortWithinPartitions("_loaded_at").write.mode("append").parquet(path)
+
+
+def merge_change_logs(spark: SparkSession, logs: Sequence[str], path: str, files_per_batch: int | None = None,
+                      buckets: int = 32) -> KeyedTable:
+    """Merge every file of the change logs that was not merged before, then stop.
+
+    ``logs`` are folders or files of change rows; rows without a source are versions of the shop's metros.
+    ``path`` holds the stored versions and the progress.
+    """
+    table = newest_versions(spark, path, buckets)
+    stream = None
+    for log in logs:
+        rows = read_landed_stream(spark, log, LOG_SCHEMA, files_per_batch).withColumns(
+            {"source": F.coalesce("source", F.lit("shop")), "entity": F.coalesce("entity", F.lit("metros"))})
+        stream = rows if stream is None else stream.unionByName(rows)
+    query = (stream.writeStream.foreachBatch(lambda batch, number: table.merge(batch, number) and None)
+             .option("checkpointLocation", f"{path}/progress").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return table
