@@ -24,30 +24,29 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def judge_documents(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5,
-                    most_failures: float = 0.5, smallest_host: int = 20, carry: tuple[str, ...] = ()) -> DataFrame:
+                    most_failures: float = 0.5, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per document (``doc_id``, ``source`` as its host, ``text``) with its measures and verdicts.
 
     ``base_failed``: fewer than ``least_words`` words, or more than ``most_repeated`` of them lie in
     repeated three-word windows. ``host_rate``: the host's shrunk failure rate. ``kept``: false for
-    documents that failed and for all of a host whose rate exceeds ``most_failures``, given at least
-    ``smallest_host`` documents. A missing text has no words; documents without a source are judged
-    by themselves only (``host_rate`` is null). Columns of ``docs`` named in ``carry`` are returned too.
+    documents that failed and for all of a host whose rate exceeds ``most_failures``. A missing text has no
+    words; documents without a source are judged by themselves only (``host_rate`` is null). Every row gives one row,
+    repeated ones too; an empty table gives an empty one. Columns of ``docs`` named in ``carry`` are returned too.
     """
     failed = ((F.col("n_words") < least_words)
               | (F.col("n_repeat_words") > most_repeated * F.col("n_words")))
     measured = stored(measure_texts(docs, carry).withColumn("base_failed", failed), "text-measures")
     rates = host_rates(measured)
-    rejected = F.coalesce((F.col("host_rate") > most_failures) & (F.col("host_docs") >= smallest_host), F.lit(False))
+    rejected = F.coalesce(F.col("host_rate") > most_failures, F.lit(False))
     with_host = measured.where("source is not null").join(rates, "source", "left")
-    without = measured.where("source is null").withColumns(
-        {"host_docs": F.lit(None).cast("long"), "host_rate": F.lit(None).cast("double")})
+    without = measured.where("source is null").withColumn("host_rate", F.lit(None).cast("double"))
     return (with_host.unionByName(without)
             .withColumn("kept", ~F.col("base_failed") & ~rejected)
             .select("doc_id", *carry, "source", *MEASURES, "base_failed", "host_rate", "kept"))
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """``source``, ``host_docs`` and ``host_rate``: the failure rate shrunk with an empirical beta prior.
+    """``source`` and ``host_rate``: the failure rate shrunk with an empirical beta prior.
 
     The prior has the hosts' mean failure rate, and the strength at which binomial draws from it
     vary as the observed rates do (method of moments).
@@ -58,14 +57,14 @@ def host_rates(measured: DataFrame) -> DataFrame:
     total, failures, hosts_n, squares, spread = hosts.agg(
         F.sum(n), F.sum(bad), F.count("*"), F.sum(n * n), F.sum(bad * bad / n)).first()
     if not total:
-        return hosts.select("source", "host_docs", F.lit(None).cast("double").alias("host_rate"))
+        return hosts.select("source", F.lit(None).cast("double").alias("host_rate"))
     mean = failures / total
     within = mean * (1 - mean)
     # Weighted variance between hosts, less what chance alone gives.
     effective = total - squares / total
     between = (spread - total * mean * mean - (hosts_n - 1) * within) / effective if effective else 0.0
     strength = min(max(within / between - 1, 1.0), 1e6) if between > 0 else 1e6
-    return hosts.select("source", "host_docs", ((bad + mean * strength) / (n + strength)).alias("host_rate"))
+    return hosts.select("source", ((bad + mean * strength) / (n + strength)).alias("host_rate"))
 
 
 def measure_texts(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
