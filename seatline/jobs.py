@@ -368,10 +368,11 @@ def segment_events(spark: SparkSession, base: str) -> DataFrame:
     return _core(spark, base).segments
 
 
-def sellout_scorecard(spark: SparkSession, base: str, by: str = "year", min_events: int = 1) -> DataFrame:
+def sellout_scorecard(spark: SparkSession, base: str, min_events: int = 1) -> DataFrame:
+    """Fill and sell-out figures by year, market, class type and every other grouping."""
     from seatline.operators import reports as rep
 
-    return rep.sellout_scorecard(_core(spark, base).segments, by, min_events)
+    return rep.sellout_scorecard(_core(spark, base).segments, min_events=min_events)
 
 
 def sellout_timing(spark: SparkSession, base: str) -> DataFrame:

@@ -115,13 +115,14 @@ def conform_instructors(instructors: DataFrame, legacy_events: DataFrame) -> Dat
     return current.unionByName(legacy)
 
 
-def event_candidates(events: DataFrame, legacy_events: DataFrame) -> DataFrame:
-    """Event rows carrying an archive id: current events, then archive-only events."""
+def event_candidates(events: DataFrame, legacy_events: DataFrame, legacy_products: DataFrame) -> DataFrame:
+    """Current events carrying an archive id, then one event for every other id that an archive event or product names."""
     current = events.where(F.col("wordpress_source_id").isNotNull()).select(
         F.col("event_key").alias("key"), F.col("wordpress_source_id").alias("legacy_id"),
         F.lit(0).alias("pref"),
     )
-    ids = legacy_events.select(F.col("id").cast("string").alias("legacy_id")).distinct()
+    ids = legacy_events.select(F.col("id").cast("string").alias("legacy_id")).union(
+        legacy_products.select("woo_event_id")).where("legacy_id is not null").distinct()
     legacy = ids.join(current.select("legacy_id"), "legacy_id", "left_anti").select(
         F.concat(F.lit("woo-ev-"), F.col("legacy_id")).alias("key"), "legacy_id", F.lit(1).alias("pref")
     )
@@ -137,7 +138,8 @@ def crosswalk(candidates: DataFrame, dimension: str) -> DataFrame:
     )
 
 
-def legacy_crosswalk(venues_c: DataFrame, instructors_c: DataFrame, events: DataFrame, legacy_events: DataFrame) -> DataFrame:
+def legacy_crosswalk(venues_c: DataFrame, instructors_c: DataFrame, events: DataFrame, legacy_events: DataFrame,
+                     legacy_products: DataFrame) -> DataFrame:
     """Every archive id of venues, instructors and events mapped to exactly one key."""
     v = venues_c.where(F.col("wordpress_source_id").isNotNull()).select(
         F.col("venue_key").alias("key"), F.col("wordpress_source_id").alias("legacy_id"),
@@ -147,7 +149,7 @@ def legacy_crosswalk(venues_c: DataFrame, instructors_c: DataFrame, events: Data
         F.col("instructor_key").alias("key"), F.col("wordpress_source_id").alias("legacy_id"),
         F.when(F.col("instructor_source") == "cms", 0).otherwise(1).alias("pref"),
     )
-    e = event_candidates(events, legacy_events)
+    e = event_candidates(events, legacy_events, legacy_products)
     return (
         crosswalk(v, "venue")
         .unionByName(crosswalk(i, "instructor"))

@@ -764,7 +764,8 @@ cands as (
   select 'event', j->>'wordpressSourceId', key, 0 from e where j->>'wordpressSourceId' is not null
   union all
   select 'event', cast(id as varchar), 'woo-ev-' || cast(id as varchar), 1
-  from (select distinct id from legacy_events)
+  from (select id from legacy_events union select tribe_wooticket_for_event from legacy_products
+        where tribe_wooticket_for_event is not null)
   where cast(id as varchar) not in (select j->>'wordpressSourceId' from e where j->>'wordpressSourceId' is not null)
 )
 select dimension, legacy_id, arg_min(key, (pref, key)) as key, count(*) as candidates

@@ -121,7 +121,8 @@ class Core:
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return self._keep(cf.legacy_crosswalk(self.venues_c, self.instructors_c, self.events, self.legacy_events_raw))
+        return self._keep(cf.legacy_crosswalk(
+            self.venues_c, self.instructors_c, self.events, self.legacy_events_raw, self.legacy_products))
 
     @cached_property
     def localized_events(self) -> DataFrame:
@@ -226,7 +227,7 @@ class Core:
     @cached_property
     def allocated_lines(self) -> DataFrame:
         """Lines with order amounts allocated, before transfers move money."""
-        lines = econ.priced_lines(self.order_items, self.tickets, self.legacy_lines, self.legacy_products, self.events_c)
+        lines = econ.priced_lines(self.order_items_c, self.order_items, self.tickets, self.legacy_lines)
         return self._keep(econ.allocate_order_amounts(lines, self.order_bills, self.params))
 
     @cached_property

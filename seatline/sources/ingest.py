@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seatline.operators.payments import ENTITY_KIND, sanitized_payload
@@ -52,15 +52,12 @@ def append_raw(rows: DataFrame, path: str, run_id: str, loaded_at: dt.datetime)
         "entity", "key", "updated_at", null_non_finite(F.col("payload")).alias("payload"),
         F.lit(loaded_at).cast("timestamp").alias("_loaded_at"), F.lit(run_id).alias("_run_id"),
     ).withColumn("load_day", F.to_date("_loaded_at"))
-    out = out.persist()
-    try:
-        n = out.count()
-        if n:
-            out.repartitionByRange("entity", "key").sortWithinPartitions("entity", "key").write.mode("append").partitionBy(
-                "load_day").parquet(path)
-        return n
-    finally:
-        out.unpersist()
+    if out.isEmpty():
+        return 0
+    written = Observation()  # counts what is written; below the range partitioning, its sample would count too
+    out.repartitionByRange("entity", "key").sortWithinPartitions("entity", "key").observe(written, F.count(F.lit(1)).alias("rows")).write.mode(
+        "append").partitionBy("load_day").parquet(path)
+    return written.get["rows"]
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from seatline.operators.conform import conform_events, localize_events
+from seatline.operators.conform import conform_events, conform_order_items, legacy_crosswalk, localize_events
 
 
 def test_local_wall_time_and_zone_fallback(spark):
@@ -59,3 +59,19 @@ def test_archive_and_own_facts_settle_an_event(spark):
         "undated": (6, "cms", 15.0, 0, 6, None, "legacy"),
         "woo-ev-7": (2, "woo_products", 45.0, 3, 0, None, "legacy"),
     }
+
+
+def test_an_event_known_only_from_its_tickets_reaches_its_lines(spark):
+    none = lambda columns: spark.createDataFrame([], columns)
+    events = spark.createDataFrame([("new", "1")], "event_key string, wordpress_source_id string")
+    products = spark.createDataFrame([("p1", "ticket", "1"), ("p7", "ticket", "7"), ("p7b", "ticket", "7"), ("g", "gift_card", None)],
+                                     "woo_product_id string, product_kind string, woo_event_id string")
+    xwalk = legacy_crosswalk(
+        none("venue_key string, wordpress_source_id string, venue_source string"),
+        none("instructor_key string, wordpress_source_id string, instructor_source string"), events,
+        spark.createDataFrame([(1,), (8,)], "id long"), products)
+    assert {tuple(r) for r in xwalk.collect()} == {("event", "1", "new", 1), ("event", "7", "woo-ev-7", 1), ("event", "8", "woo-ev-8", 1)}
+    lines = spark.createDataFrame([("l1", "o", "p7", 1, 5.0, 5.0), ("l2", "o", "g", 1, 5.0, 5.0)],
+                                  "order_item_key string, order_key string, woo_product_id string, quantity long, unit_price double, line_total double")
+    items = none("order_item_key string, order_key string, item_type string, event_key string, quantity long, unit_price double, line_total double")
+    assert {r.order_item_key: r.event_key for r in conform_order_items(items, lines, products, xwalk).collect()} == {"l1": "woo-ev-7", "l2": None}
