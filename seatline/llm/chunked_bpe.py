@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,7 +96,9 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             for k in range(0, batch.num_rows, 200):
                 part = batch.slice(k, 200)
-                yield pa.RecordBatch.from_arrays([*part.columns, _decoded(part.column("ids"), tokenizer)], ["doc_id", "ids", "text"])
+                lengths = pc.fill_null(pc.list_value_length(part.column("ids")), 0).to_numpy()
+                texts = _decoded(part.column("ids").flatten().to_numpy(), np.concatenate(([0], np.cumsum(lengths))), tokenizer)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
@@ -116,13 +119,13 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
                     own = ids[part[0]:part[-1]]
                     lists = pa.ListArray.from_arrays(pa.array(part - part[0], pa.int32()), pa.array(own.view(np.int32)))
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").slice(start + k, len(lists)), lists, _decoded(lists, tokenizer)], ["doc_id", "ids", "text"])
+                        [batch.column("doc_id").slice(start + k, len(lists)), lists, _decoded(ids, part, tokenizer)], ["doc_id", "ids", "text"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(code, "doc_id long, ids array<int>, text string")
 
 
-def _decoded(ids: pa.ListArray, tokenizer: str) -> pa.StringArray:
-    found = encoder(tokenizer).tokenizer.decode_batch([x or [] for x in ids.to_pylist()], skip_special_tokens=False)
+def _decoded(ids: np.ndarray, starts: np.ndarray, tokenizer: str) -> pa.StringArray:
+    found = encoder(tokenizer).tokenizer.decode_batch([ids[a:b].tolist() for a, b in zip(starts, starts[1:])], skip_special_tokens=False)
     return pa.array(found, pa.string())
 
 
