@@ -6,10 +6,12 @@ Spark session and the folder of landed tables, plus optional parameters.
 
 from __future__ import annotations
 
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatline.config import Params
+from seatline.config import BUSINESS_ZONE, Params
 from seatline.operators import rollups
 from seatline.operators import staging as st
 from seatline.sources.tables import Tables, landed_version
@@ -434,6 +436,16 @@ def radius_sync_plan(spark: SparkSession, base: str, previous_count: int | None
     return geo.radius_sync_plan(spark, c.inventory, c.geo_targets, c.params, previous_count)
 
 
+def next_geo_targets(spark: SparkSession, base: str, previous_count: int | None = None) -> DataFrame:
+    """The ad account's targets after this week's run, stored for the next one; unchanged if too few classes are left."""
+    from seatline.operators import geo
+    from seatline.session import materialize
+
+    c = _core(spark, base)
+    allowed = geo.inventory_verdict(spark, c.inventory, previous_count, c.params).first()["verdict"] == "allowed"
+    return materialize(geo.next_geo_targets(c.inventory, c.geo_targets, c.params, allowed), "geo-targets")
+
+
 # ---------------------------------------------------------------- rollups over purchases
 
 def sales_rollup(spark: SparkSession, base: str, since=None, until=None) -> DataFrame:
@@ -519,6 +531,29 @@ def check_columns(spark: SparkSession, base: str) -> DataFrame:
     return audits.check_columns({name: t.read(name) for name in LANDED})
 
 
+def monthly_order_checks(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Monthly shares of estimated fees and of orders that don't add up."""
+    from seatline.operators import audits
+
+    c = _core(spark, base)
+    return audits.monthly_order_checks(c.orders, c.order_items, c.transactions, as_of or DEFAULT.as_of)
+
+
+def restated_days(spark: SparkSession, base: str, earlier: str = "2026-10-01", later: str = "2026-11-01") -> DataFrame:
+    """Past days whose orders changed between two builds (UTC); each build stores its figures and knows only what had landed."""
+    import datetime as dt
+
+    from seatline.operators import audits
+    from seatline.session import materialize
+
+    def snapshot(at: str) -> DataFrame:
+        known = [Tables(spark, base).entity_log("shop", e).where(F.col("_loaded_at") < F.lit(at).cast("timestamp")) for e in ("orders", "refunds")]
+        return materialize(audits.order_figures(st.stage_orders(known[0]), st.stage_refunds(known[1])), f"order-figures-{at[:10]}")
+
+    until = dt.datetime.fromisoformat(earlier).replace(tzinfo=dt.UTC).astimezone(ZoneInfo(BUSINESS_ZONE)).date()
+    return audits.restated_days(snapshot(earlier), snapshot(later), until)
+
+
 def check_constraints(spark: SparkSession, base: str) -> DataFrame:
     from seatline.operators import audits
 

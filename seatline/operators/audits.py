@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seatline.functions.columns import is_json_object
+from seatline.config import CURRENT_PAID_STATUSES
+from seatline.functions.columns import business_date, is_json_object
 from seatline.operators.web import is_phantom
 
 ORDER_STATUSES = ("Pending", "Paid", "Abandoned", "Failed", "Refunded", "Partial Refund", "On Hold", "Draft", "Cancelled")
@@ -348,3 +349,59 @@ def check_columns(tables: dict[str, DataFrame]) -> DataFrame:
         ]
         found.append(df.agg(F.array(*columns).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns")))
     return reduce(DataFrame.unionByName, found).where("suspicious_name or rows_with_at > 0")
+
+
+# ---------------------------------------------------------------- months and restated days
+
+def _dated_sales(orders: DataFrame) -> DataFrame:
+    """Paid orders of the current shop with their ``order_date``; undated ones are left out."""
+    return orders.where((F.col("source") == "webapp") & F.col("status").isin(*CURRENT_PAID_STATUSES)).withColumn(
+        "order_date", business_date(F.coalesce("paid_at", "created_at"))).where("order_date is not null")
+
+
+def monthly_order_checks(orders: DataFrame, items: DataFrame, transactions: DataFrame, as_of: dt.date, least: int = 50,
+                         most: float = 0.02) -> DataFrame:
+    """Per month, ticket lines whose processing fee is only estimated, and orders whose lines don't add up to what was paid.
+
+    A fee is estimated as long as the ledger has no charge for the order; the last two days may still get theirs. A month
+    fails if more than ``most`` of at least ``least`` are wrong.
+    """
+    amount = lambda c: F.coalesce(c, F.lit(0.0))
+    sales = _dated_sales(orders).select("order_key", F.trunc("order_date", "month").alias("month"), "order_date", *(
+        amount(c).alias(c) for c in ("total", "discount", "service_fee", "gift_card_applied")))
+    lost = F.coalesce(F.col("status").isin("Transferred", "Expired"), F.lit(False))
+    lines = items.groupBy("order_key").agg(
+        F.sum(F.when(lost, 0.0).otherwise(amount("line_total"))).alias("listed"), F.count_if(F.col("item_type") == "ticket").alias("tickets"))
+    charged = transactions.where("source_object = 'charge' and order_key is not null").select("order_key", F.lit(True).alias("charged")).distinct()
+    found = sales.join(lines, "order_key").join(charged, "order_key", "left")
+    expected = F.col("listed") - F.least("discount", "listed") + F.col("service_fee")
+    off = F.abs(F.round(expected - F.col("total") - F.col("gift_card_applied"), 2)) > 0.01
+    due = (F.col("total") > 0) & (F.col("order_date") < F.lit(as_of - dt.timedelta(days=2)))
+    checks = F.array(
+        F.struct(F.lit("estimated_fee").alias("check_name"), F.when(due, F.col("tickets")).otherwise(0).alias("n"), F.col("charged").isNull().alias("bad")),
+        F.struct(F.lit("amount_mismatch").alias("check_name"), F.lit(1).cast("bigint").alias("n"), off.alias("bad")))
+    share = F.col("wrong") / F.col("counted")
+    return found.select("month", F.inline(checks)).groupBy("check_name", "month").agg(
+        F.sum("n").alias("counted"), F.sum(F.when(F.col("bad"), F.col("n")).otherwise(0)).alias("wrong")).where("counted > 0").withColumns(
+        {"share": share, "failing": (F.col("counted") >= least) & (share > most)})
+
+
+def order_figures(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+    """``order_key``, ``order_date`` and ``net`` (total less refunds) of all paid orders of the current shop."""
+    returned = refunds.where("status = 'Succeeded'").groupBy("order_key").agg(F.sum("amount").alias("returned"))
+    net = F.round(F.coalesce("total", F.lit(0.0)) - F.coalesce("returned", F.lit(0.0)), 2)
+    return _dated_sales(orders).join(returned, "order_key", "left").select("order_key", "order_date", net.alias("net"))
+
+
+def restated_days(before: DataFrame, after: DataFrame, until: dt.date) -> DataFrame:
+    """Days before ``until`` on which two snapshots of ``order_figures`` differ, with both sums.
+
+    An order that moved to another day changes both days.
+    """
+    sides = before.withColumn("side", F.lit("before")).unionByName(after.withColumn("side", F.lit("after")))
+    net = {side: F.max(F.when(F.col("side") == side, F.col("net"))).alias(f"net_{side}") for side in ("before", "after")}
+    orders = sides.where(F.col("order_date") < F.lit(until)).groupBy("order_date", "order_key").agg(*net.values())
+    return orders.groupBy("order_date").agg(
+        F.count("net_before").alias("orders_before"), F.count("net_after").alias("orders_after"),
+        *(F.round(F.coalesce(F.sum(f"net_{side}"), F.lit(0.0)), 2).alias(f"net_{side}") for side in net),
+        F.count_if(~F.col("net_before").eqNullSafe(F.col("net_after"))).alias("changed_orders")).where("changed_orders > 0")

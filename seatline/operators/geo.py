@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -94,9 +94,9 @@ def uncovered_listings(listings: DataFrame, geo_targets: DataFrame) -> DataFrame
 
 
 def cluster_points(listings: DataFrame, miles: float = 40.0) -> DataFrame:
-    """Greedy cover of listings with circles of ``miles``: repeatedly centre a circle on the
+    """Greedy cover of listings with circles: repeatedly centre a circle on the
     point whose circle holds the most remaining listings (ties: smallest event key) and
-    remove its members.
+    remove its members. A point's circle has ``miles``, or its own radius if listings have a column ``miles``.
 
     Distributed as rounds of local maxima: in each round every centre that ranks first
     (by remaining members, then key) among all centres sharing a remaining member with
@@ -106,15 +106,17 @@ def cluster_points(listings: DataFrame, miles: float = 40.0) -> DataFrame:
     checkpointed, keeping the plan of the next round short.
     """
     spark = listings.sparkSession
+    if "miles" not in listings.columns:
+        listings = listings.withColumn("miles", F.lit(float(miles)))
     pts = listings.groupBy("lat", "lng").agg(
-        F.count(F.lit(1)).alias("cnt"), F.min("event_key").alias("pid")).where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+        F.count(F.lit(1)).alias("cnt"), F.min("event_key").alias("pid"), F.max("miles").alias("miles")).where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
     pts = materialize(pts)
     centres = pts.select(F.col("pid").alias("c_id"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"),
-                         F.lit(float(miles)).alias("c_miles"))
+                         F.col("miles").alias("c_miles"))
     pairs = points_in_circles(
         pts.select(F.col("pid").alias("m_id"), F.col("lat").alias("m_lat"), F.col("lng").alias("m_lng"), F.col("cnt").alias("m_cnt")),
         centres, point_lat="m_lat", point_lon="m_lng", circle_lat="c_lat", circle_lon="c_lng", circle_miles="c_miles",
-        max_miles=float(miles),
+        max_miles=max_radius(pts, "miles"),
     ).select("c_id", "m_id", "m_cnt")
     pairs = materialize(pairs)
     accepted_all = None
@@ -142,11 +144,11 @@ def cluster_points(listings: DataFrame, miles: float = 40.0) -> DataFrame:
         "c_id", "city").agg(F.count(F.lit(1)).alias("n")).groupBy(F.col("c_id").alias("_nc")).agg(
         F.min(F.struct((-F.col("n")).alias("n"), F.col("city").alias("c"))).alias("_b")).select("_nc", F.col("_b.c").alias("name"))
     circles = accepted_all.groupBy("c_id").agg(F.first("score").alias("members")).join(
-        pts.select(F.col("pid").alias("c_id"), "lat", "lng"), "c_id").join(cities, F.col("c_id") == F.col("_nc"), "left")
+        pts.select(F.col("pid").alias("c_id"), "lat", "lng", "miles"), "c_id").join(cities, F.col("c_id") == F.col("_nc"), "left")
     w = Window.orderBy(F.col("members").desc(), F.col("c_id"))
     return circles.select(
         F.row_number().over(w).cast("int").alias("circle_no"), F.col("c_id").alias("center_event_key"), "lat", "lng",
-        F.lit(float(miles)).alias("miles"), F.col("members").cast("bigint").alias("members"), "name")
+        "miles", F.col("members").cast("bigint").alias("members"), "name")
 
 
 def plan_radii(listings: DataFrame, geo_targets: DataFrame, params: Params) -> DataFrame:
@@ -244,3 +246,68 @@ def radius_sync_plan(spark: SparkSession, listings: DataFrame, geo_targets: Data
         F.col("lat2").alias("lat"), F.col("lng2").alias("lng"), F.lit(None).cast("string").alias("name"),
         F.concat(F.lit("last4_min="), F.col("last4_min").cast("string")).alias("detail"))
     return head.unionByName(plan).unionByName(clusters).unionByName(promos)
+
+
+def _classes_inside(listings: DataFrame, circles: DataFrame) -> DataFrame:
+    """``target_id`` and the number of listings in its circle, for circles with any."""
+    return _pairs(listings, _circles(circles)).groupBy(F.col("c_id").alias("target_id")).agg(F.count("*").alias("inside"))
+
+
+def circles_near_metros(listings: DataFrame, metros: DataFrame, params: Params) -> DataFrame:
+    """``listings`` with the radius of a new circle around each: it stops at the edge of the nearest metro, within limits."""
+    reach = metros.select(F.col("lat").alias("m_lat"), F.col("lng").alias("m_lng"), F.col("miles").alias("m_miles"),
+                          (F.col("miles") + params.cluster_miles).alias("m_reach"))
+    near = points_in_circles(listings.select("event_key", "lat", "lng"), reach, point_lat="lat", point_lon="lng", circle_lat="m_lat",
+                             circle_lon="m_lng", circle_miles="m_reach", max_miles=max_radius(reach, "m_reach"))
+    gaps = near.groupBy("event_key").agg(F.min(F.col("distance_miles") - F.col("m_miles")).alias("gap"))
+    widest = F.least(F.col("gap"), F.lit(params.cluster_miles))
+    return listings.join(gaps, "event_key", "left").withColumn(
+        "miles", F.greatest(F.lit(params.radius_floor_miles), F.round(widest, 1))).drop("gap")
+
+
+def class_history(geo_targets: DataFrame, runs: int) -> DataFrame:
+    """``kind``, ``lat2``, ``lng2`` and ``earlier``: the most classes in each of the place's last ``runs`` runs, oldest first."""
+    place = ["kind", F.round("lat", 2).alias("lat2"), F.round("lng", 2).alias("lng2")]
+    per_run = geo_targets.groupBy(*place, "run_at").agg(F.max(F.coalesce("classes", F.lit(0))).alias("classes"))
+    newest = Window.partitionBy("kind", "lat2", "lng2").orderBy(F.desc("run_at"))
+    kept = per_run.withColumn("n", F.row_number().over(newest)).where(F.col("n") <= runs)
+    return kept.groupBy("kind", "lat2", "lng2").agg(F.sort_array(F.collect_list(F.struct("run_at", "classes")))["classes"].alias("earlier"))
+
+
+TARGETS = ["target_id", "center_event_key", "kind", "status", "sync_paused", "lat", "lng", "miles", "classes", "history"]
+
+
+def next_geo_targets(listings: DataFrame, geo_targets: DataFrame, params: Params, allowed: bool = True) -> DataFrame:
+    """The targets after this run: as ``plan_radii`` changes them, with new circles around classes that none covers.
+
+    ``history`` ends with this run's count of classes. If the run is not ``allowed``, as the inventory can't be trusted,
+    targets and history stay what they were.
+    """
+    latest = latest_targets(geo_targets).withColumn("center_event_key", F.lit(None).cast("string"))
+    place = [F.round("lat", 2).alias("lat2"), F.round("lng", 2).alias("lng2")]
+
+    def with_history(targets: DataFrame, history: Column) -> DataFrame:
+        earlier = class_history(geo_targets, params.history_runs)
+        return targets.select("*", *place).join(earlier, ["kind", "lat2", "lng2"], "left").withColumn("history", history).select(*TARGETS)
+
+    if not allowed:
+        return with_history(latest.withColumn("classes", F.col("classes").cast("bigint")), F.col("earlier"))
+
+    plan = plan_radii(listings, geo_targets, params).select("target_id", "action", "new_miles")
+    kept = materialize(latest.drop("classes").join(plan, "target_id").where((F.col("kind") == "metro") | (F.col("action") != "remove")))
+    circles = kept.withColumn("miles", F.coalesce("new_miles", "miles"))
+    changed = kept.join(_classes_inside(listings, circles), "target_id", "left").withColumns({
+        "status": F.when(F.col("action") == "pause", "PAUSED").when(F.col("action") == "enable", "ENABLED").otherwise(F.col("status")),
+        "sync_paused": F.when(F.col("action") == "pause", True).when(F.col("action") == "enable", False).otherwise(F.col("sync_paused")),
+        "miles": F.when(F.col("action") == "trim", F.col("new_miles")).otherwise(F.col("miles")),
+        "classes": F.coalesce("inside", F.lit(0)).cast("bigint")})
+
+    covering = circles.where("kind = 'metro' or status = 'ENABLED'")
+    inside = _pairs(listings, _circles(covering)).select(F.col("p_key").alias("event_key")).distinct()
+    outside = circles_near_metros(listings.join(inside, "event_key", "left_anti"), latest.where("kind = 'metro'"), params)
+    added = cluster_points(outside).select(
+        F.lit(None).cast("bigint").alias("target_id"), "center_event_key", F.lit("radius").alias("kind"), F.lit("ENABLED").alias("status"),
+        F.lit(None).cast("boolean").alias("sync_paused"), "lat", "lng", "miles", F.col("members").alias("classes"))
+    counted = F.concat(F.coalesce("earlier", F.array().cast("array<bigint>")), F.array("classes"))
+    newest = F.slice(counted, F.greatest(F.size(counted) - params.history_runs + 1, F.lit(1)), params.history_runs)
+    return with_history(changed.select(*added.columns).unionByName(added), newest)

@@ -3,7 +3,7 @@ import math
 import random
 
 from seatline.config import Params
-from seatline.operators.geo import cluster_points, promotion_streaks
+from seatline.operators.geo import cluster_points, next_geo_targets, promotion_streaks
 
 R = 3958.8
 
@@ -84,3 +84,27 @@ def test_circles_across_the_date_line(spark):
         spark.createDataFrame(circles, "c long, c_lat double, c_lon double, r double"),
         point_lat="lat", point_lon="lon", circle_lat="c_lat", circle_lon="c_lon", circle_miles="r", max_miles=130.0)
     assert {(r.p, r.c) for r in got.collect()} == {(p[0], c[0]) for p in points for c in circles if miles(*p[1:], *c[1:3]) <= c[3]}
+
+
+def test_the_next_targets_carry_their_history(spark):
+    runs = [dt.datetime(2026, 9, 1) + dt.timedelta(days=7 * k) for k in range(13)]
+    schema = ("run_at timestamp, target_id long, kind string, name string, status string, sync_paused boolean, lat double, lng double, "
+              "miles double, classes long")
+    targets = [(t, 1, "metro", "city", "ENABLED", False, 30.0, -90.0, 20.0, k) for k, t in enumerate(runs)]
+    targets += [(runs[-1], 2, "metro", "quiet", "ENABLED", False, 40.0, -90.0, 20.0, 3), (runs[-1], 3, "metro", "back", "PAUSED", True, 45.0, -90.0, 20.0, None),
+                (runs[-1], 4, "radius", "near", "ENABLED", None, 30.0, -89.5, 30.0, 5), (runs[-1], 5, "radius", "in", "ENABLED", None, 30.0, -90.1, 30.0, 5),
+                (runs[0], 9, "radius", "old", "ENABLED", None, 30.601, -90.0, 9.0, 7), (runs[0], 8, "radius", "old", "ENABLED", None, 30.6, -90.0, 9.0, None)]
+    # A degree of latitude has about 69.1 miles, one of longitude at 30 degrees north about 59.8.
+    listings = [("a", 30.0, -90.0), ("b", 30.0, -89.55), ("c", 45.0, -90.0), ("d", 30.6, -90.0), ("e", 30.9, -90.0), ("f", 35.0, -90.0), ("g", 35.5, -90.0)]
+    listings = spark.createDataFrame([(*r, "Town") for r in listings], "event_key string, lat double, lng double, city string")
+    targets = spark.createDataFrame(targets, schema)
+    got = {r.target_id or r.center_event_key: r for r in next_geo_targets(listings, targets, Params()).collect()}
+    assert {k: (r.status, r.sync_paused, r.miles, r.classes, r.history) for k, r in got.items()} == {
+        1: ("ENABLED", False, 20.0, 1, [*range(2, 13), 1]),
+        2: ("PAUSED", True, 20.0, 0, [3, 0]), 3: ("ENABLED", False, 20.0, 1, [0, 1]),
+        4: ("ENABLED", None, 10.0, 1, [5, 1]),  # trimmed to the least radius, as the metro's edge is 9.9 miles away
+        "d": ("ENABLED", None, 21.5, 2, [7, 2]),  # 41.5 miles from the metro's centre
+        "f": ("ENABLED", None, 40.0, 2, [2]),
+    }
+    stored = {r.target_id: r for r in next_geo_targets(listings, targets, Params(), allowed=False).collect()}
+    assert set(stored) == {1, 2, 3, 4, 5} and stored[1].history == list(range(1, 13)) and stored[3].status == "PAUSED"
