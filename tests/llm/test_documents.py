@@ -39,6 +39,13 @@ def test_measures(spark, odd_documents):
     assert judge_documents(docs.limit(0)).count() == 0
 
 
+def test_small_hosts_are_judged_like_large_ones(spark):
+    good = " ".join(f"word{i}" for i in range(60))  # made up for the test
+    rows = [(100 * h + i, good if h % 2 or i == 0 else "short", f"host{h}") for h in range(8) for i in range(5)]
+    judged = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("not base_failed").collect()
+    assert {(int(r.source[4:]) % 2, r.kept) for r in judged} == {(0, False), (1, True)}
+
+
 def test_bad_hosts_are_rejected_whole(spark):
     good, bad = " ".join(f"w{i}" for i in range(60)), "too short"
     rows = [(i, good if i % 10 else bad, f"fine{i % 4}") for i in range(400)]
