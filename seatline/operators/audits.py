@@ -112,6 +112,7 @@ def check_economics(economics: DataFrame, orders_c: DataFrame, items_inputs: Dat
 
     - allocated refunds, disputes and actual fees equal what the order's bill says, and realized
       revenue what its lines had before transfers (within a cent, transfer lines credited to their root);
+    - realized revenue of a paid order of either shop equals its recorded total (a warning, as shops charge taxes and postage too);
     - transferred seats: seats kept by root lines plus seats held by transfers equal the
       seats the root bought;
     - shares sum to net on every line.
@@ -146,9 +147,10 @@ def check_economics(economics: DataFrame, orders_c: DataFrame, items_inputs: Dat
     shares = economics.where(F.abs(F.col("platform_share") + F.col("instructor_share") - F.col("net_distributable")) > 0.01).select(
         F.lit("shares_sum_to_net").alias("check_name"), F.col("order_item_key").alias("order_key"), F.lit("shares").alias("measure"),
         F.col("net_distributable").alias("expected"), (F.col("platform_share") + F.col("instructor_share")).alias("actual"))
-    current = orders_c.where((F.col("era") == "current") & ~F.col("is_transfer")).select(
+    # What the customer was charged, as the shops recorded it; an archive order without a total was not paid for.
+    priced = orders_c.where(~F.col("is_transfer") & ((F.col("era") == "current") | (F.col("gross_revenue") > 0))).select(
         F.col("order_key").alias("_co"), (F.col("gross_revenue") + F.coalesce("gift_card_applied", F.lit(0.0))).alias("_total"))
-    realized = alloc.join(current, F.col("order_key") == F.col("_co")).where(F.abs(F.col("realized") - F.col("_total")) > 0.01).select(
+    realized = alloc.join(priced, F.col("order_key") == F.col("_co")).where(F.abs(F.col("realized") - F.col("_total")) > 0.01).select(
         F.lit("realized_matches_total").alias("check_name"), "order_key", F.lit("realized_revenue").alias("measure"),
         F.col("_total").alias("expected"), F.col("realized").alias("actual"))
     out = parts[0]

@@ -147,3 +147,15 @@ def test_a_cent_lost_between_bill_and_lines_is_reported(spark, orders):
     for fee, found in ((0.58, set()), (0.60, {("processing_fee", 0.60, 0.58)})):
         bills = spark.createDataFrame([("d", False, 0.0, 0.0, True, fee)], bill)
         assert rows(audits.check_economics(lines, priced, lines, held, bills), "measure", "expected", "actual") == found
+
+
+def test_archive_lines_are_held_against_the_order_total(spark):
+    line = ("order_item_key string, order_key string, item_kind string, seats bigint, seats_purchased bigint, realized_revenue double, refunded_amount double, "
+            "disputed_amount double, processing_fee double, platform_share double, instructor_share double, net_distributable double, transfer_root_order_key string")
+    lines = spark.createDataFrame([(k, k, "ticket", 1, 1, 10.0, 0.0, 0.0, 0.0, 4.0, 6.0, 10.0, None) for k in ("right", "short", "unpaid")], line)
+    totals = spark.createDataFrame([("right", 10.0), ("short", 12.0), ("unpaid", 0.0)], "order_key string, gross_revenue double").selectExpr(
+        "*", "'legacy' as era", "false as is_transfer", "null as gift_card_applied")
+    bills = totals.selectExpr("order_key", "false as returned_in_full", "0D as order_refunded", "0D as order_disputed", "false as charged", "0D as actual_fee")
+    held = spark.createDataFrame([], "order_key string, root_order_key string")
+    got = audits.check_economics(lines, totals, lines, held, bills)
+    assert rows(got, "check_name", "order_key", "expected", "actual", "severity") == {("realized_matches_total", "short", 12.0, 10.0, "warn")}
