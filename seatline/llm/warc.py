@@ -30,42 +30,48 @@ RECORD = {"warc_type": pa.string(), "record_id": pa.string(), "concurrent_to": p
           "target_uri": pa.string(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "payload": pa.binary()}
 
 
-def record_id(kind: str, page_id: int) -> str:
-    """The record's identifier, a version 8 UUID that holds its kind and the page's id (of up to 62 bits)."""
-    number = 0x7365_6174_6C69 << 80 | 8 << 76 | KINDS.index(kind) << 64 | 2 << 62 | page_id & (1 << 62) - 1
+def record_id(kind: str, page_id: int | None, key: str, copy: int = 0) -> str:
+    """The record's identifier: a version 8 UUID of its kind, the page's id (of up to 62 bits) and a digest that tells captures apart.
+
+    ``key`` stands for id, URL and payload, ``copy`` counts rows that agree in them.
+    """
+    mark = int(hashlib.sha256(f"{key} {copy}".encode()).hexdigest()[:28], 16)
+    low, unnamed = (mark, 4) if page_id is None else (page_id, 0)
+    number = mark >> 64 << 80 | 8 << 76 | (KINDS.index(kind) | unnamed) << 64 | 2 << 62 | low & (1 << 62) - 1
     return f"<urn:uuid:{uuid.UUID(int=number)}>"
 
 
 def page_number(identifier: Column) -> Column:
-    """The page id in an identifier made by ``record_id``."""
+    """The page id in an identifier made by ``record_id``; NULL for pages without one."""
     digits = F.replace(F.regexp_extract(identifier, "urn:uuid:([0-9a-f-]+)", 1), F.lit("-"), F.lit(""))
     number = F.conv(F.right(digits, F.lit(16)), 16, -10).cast("long")
     # Sixty-two bits with their sign: the two above mark the kind of identifier.
-    return F.shiftright(F.shiftleft(number, 2), 2)
+    return F.when(F.substring(digits, 16, 1) < "4", F.shiftright(F.shiftleft(number, 2), 2))
 
 
 def write_archives(pages: DataFrame, folder: str, least_shared: int = 100) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) to ``folder``; returns the names of the ``file``s.
 
-    The payload is the html in UTF-8; a missing one is empty. Of pages with equal payloads of at least
-    ``least_shared`` bytes, the one with the smallest id is the response and the others revisit it. Rows that
-    share a ``page_id`` are one page: that with the smallest digest counts. Rows without one are left out.
+    Every row is a capture of its own, also if rows share a ``page_id``, have none or are equal. The payload is the html in
+    UTF-8; a missing one is empty. Of captures with equal payloads of at least ``least_shared`` bytes, one with the
+    smallest id is the response and the others revisit it.
     """
     small_text_batches(pages.sparkSession)
     system, path = open_folder(folder)
     system.create_dir(path, recursive=True)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    pages = pages.where("page_id is not null").select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
-    digests = pages.select("page_id", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("size"))
-    digests = stored(digests.groupBy("page_id").agg(F.min(F.struct("digest", "size")).alias("d")).select("page_id", "d.*"),
-                     "payload-digests")
-    shared = (digests.where(F.col("size") >= least_shared).groupBy("digest")
-              .agg(F.min("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    pages = pages.select(F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"))
+    digest = F.sha2("payload", 256)
+    key = F.concat_ws(" ", F.coalesce(F.col("page_id").cast("string"), F.lit("-")), digest, "url")
+    pages = pages.withColumn("key", F.sha2(key.cast("binary"), 256))
+    rows = stored(pages.select("key", "page_id", digest.alias("digest"), F.octet_length("payload").alias("size"))
+                  .groupBy("key", "page_id", "digest", "size").agg(F.count("*").alias("copies")), "payload-digests")
+    first = F.min(F.struct(F.isnull("page_id"), "page_id", "key"))
+    shared = (rows.where(F.col("size") >= least_shared).groupBy("digest").agg(first.alias("holder"), F.sum("copies").alias("n"))
+              .where("n > 1").select("digest", F.struct("holder.page_id", "holder.key").alias("holder")))
     # A very common payload makes one large key here; its rows are narrow, and Spark splits such a join.
-    plan = digests.join(shared, "digest", "left").select(
-        "page_id", "digest", F.when(F.col("holder") != F.col("page_id"), F.col("holder")).alias("holder"))
-    planned = (pages.withColumn("digest", F.sha2("payload", 256)).join(plan.hint("merge"), ["page_id", "digest"])
-               .select("page_id", "url", "payload", "digest", "holder"))
+    plan = rows.join(shared, "digest", "left").select("key", "digest", "copies", "holder")
+    planned = pages.join(plan.hint("merge"), "key")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
@@ -73,13 +79,15 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 100) -> Da
         with system.open_output_stream(f"{path}/{name}", compression=None) as out:
             for batch in batches:
                 for page in batch.to_pylist():
-                    if page["page_id"] != last:  # copies of a row lie next to each other
-                        out.write(b"".join(map(_compressed, _transaction(page))))
-                    last = page["page_id"]
+                    # Equal rows lie next to each other, and the first stands for all. Should Spark part them, the same
+                    # records are written again, under the same identifiers.
+                    for copy in range(page["copies"] if page["key"] != last else 0):
+                        out.write(b"".join(map(_compressed, _transaction(page, copy))))
+                    last = page["key"]
         if last is not None:
             yield pa.RecordBatch.from_pydict({"file": [name]})
 
-    return stored(planned.sortWithinPartitions("page_id").mapInArrow(write, "file string"), "archives")
+    return stored(planned.sortWithinPartitions("key").mapInArrow(write, "file string"), "archives")
 
 
 def read_records(files: DataFrame, folder: str, payload: bool = True) -> DataFrame:
@@ -122,22 +130,26 @@ def assemble_captures(records: DataFrame) -> DataFrame:
             .agg(*(F.min(F.when(kind == k, fields)).alias(k) for k in KINDS)))
 
 
-def _transaction(page: dict) -> Iterator[bytes]:
-    page_id, uri, payload = page["page_id"], _line(page["url"]), page["payload"]
-    response = record_id("response", page_id)
+def _transaction(page: dict, copy: int) -> Iterator[bytes]:
+    uri, payload, holder = _line(page["url"]), page["payload"], page["holder"]
+    request, response, metadata = (record_id(kind, page["page_id"], page["key"], copy) for kind in KINDS)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     common = {"WARC-Target-URI": uri} if uri else {}
     digest = {"WARC-Payload-Digest": f"sha256:{page['digest']}"}
-    yield _record("request", record_id("request", page_id), "application/http;msgtype=request",
+    yield _record("request", request, "application/http;msgtype=request",
                   f"GET {uri or '/'} HTTP/1.1\r\n\r\n".encode(), common | {"WARC-Concurrent-To": response})
-    if page["holder"] is None:
+    if holder is None or (holder["key"] == page["key"] and copy == 0):
         yield _record("response", response, "application/http;msgtype=response", http + payload, common | digest)
     else:
         yield _record("revisit", response, "application/http;msgtype=response", http, common | digest | {
-            "WARC-Refers-To": record_id("response", page["holder"]),
+            "WARC-Refers-To": record_id("response", holder["page_id"], holder["key"]),
             "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"})
-    yield _record("metadata", record_id("metadata", page_id), "application/warc-fields",
-                  f"page-id: {page_id}\r\n".encode(), common | {"WARC-Concurrent-To": response})
+    yield _record("metadata", metadata, "application/warc-fields",
+                  _page_fields(page["page_id"]), common | {"WARC-Concurrent-To": response})
+
+
+def _page_fields(page_id: int | None) -> bytes:
+    return b"" if page_id is None else f"page-id: {page_id}\r\n".encode()
 
 
 def _record(kind: str, identifier: str, content_type: str, block: bytes, headers: dict[str, str]) -> bytes:

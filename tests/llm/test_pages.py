@@ -55,20 +55,28 @@ def test_urls_learn_from_all_that_rules_cover(spark):
 def test_archives(spark, folder):
     common, short = "<p>é</p>" * 20, "tiny"
     rows = [(i, f"http://h/{i} b", common if i % 3 else f"{i}" * 60) for i in range(5, 40)]
-    rows += [(50, None, None), (51, "", short), (52, "http://a", short), (-7, "http://neg", common), (52, "http://a", short), (None, "u", "x")]
+    rows += [(50, None, None), (51, "", short), (52, "http://a", short), (-7, "http://neg", common)]
+    # Rows that share an id, have none or are equal.
+    rows += [(52, "http://a", short), (None, "u", "x"), (None, "u", "x"), (None, "v", common), (5, "http://h/again", common), (-7, "http://neg", common)]
     pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id long, url string, html string, payload string")
     where = folder()
     records = read_records(write_archives(pages.repartition(3), where), where)
-    got = {r.page_id: r for r in assemble_captures(records).withColumn("page_id", page_number(F.col("capture_id"))).collect()}
-    assert sorted(got) == sorted({r[0] for r in rows if r[0] is not None})
-    for page_id, _, html in rows[:-1]:
-        payload, response = (html or "").encode(), got[page_id].response
-        assert response.payload_bytes == len(payload) and response.payload_digest == hashlib.sha256(payload).hexdigest()
-        revisit = html == common and page_id != -7
-        assert response.warc_type == ("revisit" if revisit else "response")
-        assert response.payload == (None if revisit else payload)
-        assert (response.refers_to == got[-7].capture_id) == revisit
-        assert got[page_id].request.warc_type == "request" and got[page_id].metadata.warc_type == "metadata"
+    captures = assemble_captures(records).withColumn("page_id", page_number(F.col("capture_id"))).collect()
+    uri = lambda url: (url or "").replace(" ", "%20") or None
+    digest = lambda html: hashlib.sha256((html or "").encode()).hexdigest()
+    key = lambda capture: tuple(map(str, capture))
+    assert sorted(((c.page_id, c.response.target_uri, c.response.payload_digest) for c in captures), key=key) == sorted(
+        ((i, uri(url), digest(html)) for i, url, html in rows), key=key)
+    texts = {digest(html): (html or "").encode() for _, _, html in rows}
+    first, = (c for c in captures if c.response.payload_digest == digest(common) and c.response.warc_type == "response")
+    assert first.page_id == -7
+    for c in captures:
+        payload = texts[c.response.payload_digest]
+        revisit = payload == common.encode() and c is not first
+        assert c.response.warc_type == ("revisit" if revisit else "response") and c.response.payload_bytes == len(payload)
+        assert c.response.payload == (None if revisit else payload)
+        assert c.response.refers_to == (first.capture_id if revisit else None)
+        assert c.request.warc_type == "request" and c.metadata.warc_type == "metadata"
     assert read_records(write_archives(pages.limit(0), where), where).count() == 0
 
 
