@@ -1,13 +1,14 @@
 """URL filters, web archives, vector search and chat formatting."""
 
 import hashlib
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from seatline.llm.chat import conversation_digests, format_conversations, learned_texts, parse_turns
-from seatline.llm.urls import host_and_path, judge_urls, suffix_rates
+from seatline.llm.urls import host_and_path, judge_urls, lexical_features, suffix_rates
 from seatline.llm.vectors import top_inner_products
 from seatline.llm.warc import assemble_captures, page_number, read_records, write_archives
 
@@ -52,6 +53,26 @@ def test_urls_learn_from_all_that_rules_cover(spark):
     assert len(rates) == 201 and rates["a.com"] == 1 / 302 and rates["s3.com"] == 2 / 3
 
 
+def test_url_features(spark):
+    rows = [("http://one.de/a-b/c?x=1&y=", 1.0, 1), ("http://two.fr/", 0.0, 3), ("http://a.two.fr/7", 1.0, 1)]
+    urls = spark.createDataFrame(rows, "url string, label double, copies long")
+    host, path = host_and_path(F.col("url"))
+    urls = urls.withColumns({"host": host, "path": path})
+    covered = urls.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    rates = {"suffix_rate": suffix_rates(covered, "suffix_rate", F.substring_index("host", ".", -1)),
+             "domain_rate": suffix_rates(covered, "domain_rate", F.substring_index("host", ".", -2))}
+    names = ("url_length", "host_length", "path_length", "depth", "host_labels", "digit_ratio", "parameters", "hyphens", "domain_rate")
+    got = {r.url: r for r in lexical_features(urls, rates).collect()}
+    assert [got[rows[0][0]][n] for n in names] == pytest.approx([26, 6, 6, 2, 1, 1 / 26, 2, 0, 2 / 3])
+    assert [got[rows[2][0]][n] for n in names] == pytest.approx([17, 8, 2, 1, 2, 1 / 17, 0, 0, 2 / 6])
+    for url, row in got.items():
+        shares = [url.count(c) / len(url) for c in set(url)]
+        assert row.entropy == pytest.approx(-sum(p * math.log2(p) for p in shares))
+    # While learning, a URL doesn't count for its own domain; these three lie in different parts.
+    own = {r.url: r.domain_rate for r in lexical_features(urls, rates, labelled=True).collect()}
+    assert own == pytest.approx({rows[0][0]: 1 / 2, rows[1][0]: 2 / 3, rows[2][0]: 1 / 5})
+
+
 def test_archives(spark, folder):
     common, short = "<p>é</p>" * 20, "tiny"
     rows = [(i, f"http://h/{i} b", common if i % 3 else f"{i}" * 60) for i in range(5, 40)]
