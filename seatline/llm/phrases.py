@@ -140,14 +140,16 @@ def _has(bitmap: np.ndarray, prints: np.ndarray) -> np.ndarray:
 
 def _runs(batches: Iterator[pa.RecordBatch], lengths: range, bits: int, inner: np.ndarray | None = None,
           own: np.ndarray | None = None) -> Iterator[tuple[Runs, pa.Table]]:
-    """The runs of words in each slice of texts, and the rows that the texts come from."""
+    """The runs of words in each slice of texts, by length, and the rows that the texts come from."""
     for batch in batches:
         table = pa.Table.from_batches([batch])
         for start, texts in slices(batch.column("text"), SLICE):
             part = table.slice(start, len(texts))
-            runs = Runs.of(Words(texts, part.column("lang").combine_chunks(), bits), lengths, inner, own)
-            if len(runs.prints):
-                yield runs, part
+            words = Words(texts, part.column("lang").combine_chunks(), bits)
+            for length in lengths:  # one at a time, as their arrays are far larger than the text
+                runs = Runs.of(words, length, inner, own)
+                if len(runs.prints):
+                    yield runs, part
 
 
 class Words:
@@ -175,7 +177,8 @@ class Words:
         power, self.inverse = _powers(BASE, n), _powers(pow(BASE, -1, 1 << 64), n)
         self.sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(h[self.codes] * power[:-1], dtype=np.uint64)))
                      for h in _hashes(self.distinct.to_pylist()).T]
-        self.lang_hash = _hashes(self.langs.to_pylist())
+        # With a tab, which no word has: else the word 'en' in 'de' would count as the word 'de' in 'en'.
+        self.lang_hash = _hashes([f"{lang}\t" for lang in self.langs.to_pylist()])
 
     def hashed(self, first: np.ndarray, length: int, which: int = 0) -> np.ndarray:
         """The first or second hash of the runs of ``length`` words from ``first`` on."""
@@ -189,38 +192,35 @@ class Words:
 
 @dataclass
 class Runs:
-    """Runs of words: fingerprint, top of the second hash, first word, length, occurrences."""
+    """Runs of ``length`` words: fingerprint, top of the second hash, first word, occurrences."""
 
     words: Words
+    length: int
     prints: np.ndarray
     checks: np.ndarray
     first: np.ndarray
-    length: np.ndarray
     weight: np.ndarray
 
     @classmethod
-    def of(cls, words: Words, lengths: range, inner: np.ndarray | None, own: np.ndarray | None) -> Runs:
-        """All runs of the given lengths between breaks; the empty one, per language, counts its words.
+    def of(cls, words: Words, length: int, inner: np.ndarray | None, own: np.ndarray | None) -> Runs:
+        """All runs of the given length between breaks; the empty one, per language, counts its words.
 
         ``inner`` is a bitmap that must hold both runs shorter by a word; ``own`` lists the fingerprints looked for.
         """
-        columns = []
-        for length in lengths:
-            if length:
-                first = np.flatnonzero(words.stretch[length - 1:] == words.stretch[:max(len(words.stretch) - length + 1, 0)])
-                weight = np.ones(len(first), np.int64)
-            else:
-                _, first, weight = np.unique(words.lang, return_index=True, return_counts=True)
-            if inner is not None:
-                kept = _has(inner, words.prints(first, length - 1)) & _has(inner, words.prints(first + 1, length - 1))
-                first, weight = first[kept], weight[kept]
-            prints = words.prints(first, length)
-            if own is not None:
-                kept = np.isin(prints, own)
-                first, weight, prints = first[kept], weight[kept], prints[kept]
-            checks = (words.hashed(first, length, 1) >> np.uint64(48)).astype(np.uint16)
-            columns.append((prints, checks, first.astype(np.int32), np.full(len(first), length, np.int8), weight))
-        return cls(words, *map(np.concatenate, zip(*columns)))
+        if length:
+            first = np.flatnonzero(words.stretch[length - 1:] == words.stretch[:max(len(words.stretch) - length + 1, 0)])
+            weight = np.ones(len(first), np.int32)
+        else:
+            _, first, weight = np.unique(words.lang, return_index=True, return_counts=True)
+        if inner is not None:
+            kept = _has(inner, words.prints(first, length - 1)) & _has(inner, words.prints(first + 1, length - 1))
+            first, weight = first[kept], weight[kept]
+        prints = words.prints(first, length)
+        if own is not None:
+            kept = np.isin(prints, own)
+            first, weight, prints = first[kept], weight[kept], prints[kept]
+        checks = (words.hashed(first, length, 1) >> np.uint64(48)).astype(np.uint16)
+        return cls(words, length, prints, checks, first.astype(np.int32), weight)
 
     def counted(self, places: np.ndarray) -> pa.RecordBatch:
         """Occurrences of each fingerprint, with one pointer: 16 bits of the second hash, 48 bits for the row."""
@@ -232,12 +232,13 @@ class Runs:
     def read(self) -> pa.RecordBatch:
         """The words and occurrences of each run."""
         one, count = self._groups()
-        used, codes = np.unique(self.words.codes, return_inverse=True)
+        codes = self.words.codes[self.first[one][:, None] + np.arange(self.length)]
+        used, places = np.unique(codes, return_inverse=True)
         names = self.words.distinct.take(pa.array(used)).to_pylist()
-        phrases = [" ".join(names[c] for c in codes[a:a + n].tolist()) for a, n in zip(self.first[one].tolist(), self.length[one].tolist())]
+        phrases = [" ".join(names[c] for c in run) for run in places.reshape(codes.shape).tolist()]
         return pa.RecordBatch.from_arrays(
             [pa.array(self.prints[one]), pa.array(self.checks[one].astype(np.int32)), pa.array(count), self.words.langs.take(pa.array(self.words.lang[self.first[one]])).cast(pa.string()),
-             pa.array(phrases, pa.string()), pa.array(self.length[one].astype(np.int32))], ["print", "mark", "n", "lang", "phrase", "n_words"])
+             pa.array(phrases, pa.string()), pa.array(np.full(len(one), self.length, np.int32))], ["print", "mark", "n", "lang", "phrase", "n_words"])
 
     def _groups(self) -> tuple[np.ndarray, np.ndarray]:
         """One run for each fingerprint and second hash, and how often it occurs; split groups do no harm."""
@@ -246,7 +247,7 @@ class Runs:
         new = np.ones(len(order), bool)
         new[1:] = (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1])
         starts = np.flatnonzero(new)
-        return order[starts], np.add.reduceat(self.weight[order], starts) if len(starts) else np.zeros(0, np.int64)
+        return order[starts], np.add.reduceat(self.weight[order], starts, dtype=np.int64) if len(starts) else np.zeros(0, np.int64)
 
 
 def _powers(base: int, n: int) -> np.ndarray:

@@ -71,3 +71,9 @@ def test_longer_phrases_and_empty_tables(spark, rows):
     assert sorted(got) == sorted(plain(rows, 10_000, 5, 5, 80)) and max(len(r[2].split(" ")) for r in got) == 5
     assert collocations(docs.limit(0)).count() == 0
     assert collocations(docs.where("text is null")).count() == 0
+
+
+def test_words_that_name_languages(spark):
+    rows = [("en", "de de es")] * 12 + [("de", "en es")] * 15 + [("es", "de en")] * 11
+    docs = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "doc_id long, lang string, text string")
+    assert sorted(tuple(r) for r in collocations(docs).collect()) == sorted(plain(rows, 2000))
