@@ -9,6 +9,9 @@ Hamming ball around them; the matches are verified over all 64 bits.
 Equal fingerprints are one entry, so copies cost nothing. A segment value that very many
 different fingerprints share is not paired up: those are linked through the values halfway
 between them instead, whose number grows with the entries and not with their square.
+
+Spark can't foresee how many lookups a fingerprint makes and might take them for a small table to
+broadcast. Joins of tables that grow with the corpus therefore ask for a sort-merge join.
 """
 
 from __future__ import annotations
@@ -45,12 +48,12 @@ def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4, segments: in
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
     links = stored(linked_fingerprints(distinct.select("fingerprint"), bits, segments, crowd), "links")
     smallest = smallest_reachable(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
-    members = stored(distinct.join(smallest, F.col("fingerprint") == F.col("node"), "left")
+    members = stored(distinct.hint("merge").join(smallest, F.col("fingerprint") == F.col("node"), "left")
                      .select("fingerprint", "first_doc", F.coalesce("smallest", "fingerprint").alias("group_print")), "members")
     first = members.groupBy("group_print").agg(F.min("first_doc").alias("component_id"))
     # A large group makes one large key here; its rows are narrow, and Spark splits such a join.
-    groups = stored(members.join(first, "group_print").select("fingerprint", "group_print", "component_id"), "groups")
-    return prints.join(groups, "fingerprint").select("doc_id", *carry, "fingerprint", "group_print", "component_id")
+    groups = stored(members.hint("merge").join(first, "group_print").select("fingerprint", "group_print", "component_id"), "groups")
+    return prints.hint("merge").join(groups, "fingerprint").select("doc_id", *carry, "fingerprint", "group_print", "component_id")
 
 
 def fingerprints(docs: DataFrame, words: int = 4, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -139,7 +142,7 @@ def linked_fingerprints(distinct: DataFrame, bits: int, segments: int, crowd: in
         links.append(_linked_halfway(members, bits))
         entries = entries.join(crowded, ["segment", "value"], "left_anti")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= bits
-    links.append(entries.join(lookups, ["segment", "value"]).where((F.col("a") != F.col("b")) & near).select("a", "b"))
+    links.append(entries.hint("merge").join(lookups, ["segment", "value"]).where((F.col("a") != F.col("b")) & near).select("a", "b"))
     return reduce(DataFrame.unionByName, links).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -158,5 +161,5 @@ def _linked_halfway(members: DataFrame, bits: int) -> DataFrame:
     spread = members.select("fingerprint", F.explode(around).alias("between"))
     close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("between"))) <= bits // 2
     smallest = spread.groupBy("between").agg(F.min(F.when(close, F.col("fingerprint"))).alias("a"), F.count("*").alias("n"))
-    return (spread.withColumnRenamed("fingerprint", "b").join(smallest.where("n > 1"), "between")
+    return (spread.withColumnRenamed("fingerprint", "b").hint("merge").join(smallest.where("n > 1"), "between")
             .where("a != b").select("a", "b"))

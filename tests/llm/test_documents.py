@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from seatline.llm import simhash
 from seatline.llm.components import smallest_reachable
 from seatline.llm.quality import judge_documents
 from seatline.llm.simhash import linked_fingerprints, near_duplicates
@@ -179,3 +180,9 @@ def test_components_of_long_chains(spark):
     got = {r.node: r.smallest for r in smallest_reachable(spark.createDataFrame(chains, "u long, v long")).collect()}
     assert got == {n: min(part) for part in (order[:200], order[200:]) for n in part}
     assert smallest_reachable(spark.createDataFrame([], "u long, v long")).select(F.col("node")).count() == 0
+
+
+def test_lookups_of_fingerprints_are_not_broadcast(spark, capsys):
+    simhash._linked_halfway(spark.range(50).withColumnRenamed("id", "fingerprint"), bits=4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
