@@ -13,7 +13,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
     Every node points at the smallest node it knows of. In each round the nodes of a link tell each other
     and each other's target what they point at, and every node then takes over its target's target. The
-    pointers reach the ends of long chains in few rounds, each written to the shared folder.
+    pointers reach the ends of long chains in few rounds, each written to the shared folder. All joins are
+    sort-merge joins, so that no table of nodes passes through one machine.
     """
     links = links.where("u != v")
     links = stored(links.union(links.select("v", "u")).distinct(), "component-links")
@@ -22,13 +23,13 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     while True:
         at_u = now.select(F.col("node").alias("u"), F.col("smallest").alias("from_u"))
         at_v = now.select(F.col("node").alias("v"), F.col("smallest").alias("from_v"))
-        told = (links.join(at_u, "u").join(at_v, "v").where("from_v < from_u")
+        told = (links.hint("merge").join(at_u, "u").hint("merge").join(at_v, "v").where("from_v < from_u")
                 .select(F.explode(F.array("u", "from_u")).alias("node"), "from_v")
                 .groupBy("node").agg(F.min("from_v").alias("told")))
-        better = stored(now.join(told, "node", "left").select(
+        better = stored(now.hint("merge").join(told, "node", "left").select(
             "node", F.col("smallest").alias("before"), F.least("smallest", "told").alias("smallest")), "components")
         target = better.select(F.col("node").alias("smallest"), F.col("smallest").alias("next"))
-        after = stored(better.join(target, "smallest", "left")
+        after = stored(better.hint("merge").join(target, "smallest", "left")
                        .select("node", "before", F.least("smallest", "next").alias("smallest")), "components")
         now = after.select("node", "smallest")
         if after.where("smallest < before").isEmpty():
