@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from seatline.operators.payments import ENTITY_KIND, sanitized_payload
+from seatline.operators.payments import ENTITY_KIND, with_clean_payload
 from seatline.functions.columns import as_long, iso_date, json_object, text_struct
 from seatline.sources.tables import read_if_written
 
@@ -127,12 +127,12 @@ def select_payment_increment(landed: DataFrame, state: DataFrame, mode: str) ->
 
 def payment_rows(taken: DataFrame) -> DataFrame:
     """Stored form of payment objects: key is the object id, version its created time, payload sanitized."""
-    o = json_object(F.col("payload"), text_struct(["id", "created"]))
-    return taken.select(
+    parsed = taken.withColumn("_o", json_object(F.col("payload"), text_struct(["id", "created"])))
+    return with_clean_payload(parsed).select(
         "entity",
-        F.coalesce(o["id"], F.col("key")).alias("key"),
-        F.coalesce(F.timestamp_seconds(as_long(o["created"])), F.col("updated_at")).alias("updated_at"),
-        sanitized_payload(F.col("entity"), F.col("payload")).alias("payload"),
+        F.coalesce("_o.id", "key").alias("key"),
+        F.coalesce(F.timestamp_seconds(as_long("_o.created")), F.col("updated_at")).alias("updated_at"),
+        "payload",
     )
 
 

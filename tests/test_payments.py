@@ -61,3 +61,12 @@ def test_undated_orders_come_last_and_refunds_hold_no_addresses(spark):
     got = {r.refund_id: r for r in stage_payment_refunds(rows).collect()}
     assert (got["re_1"].amount, got["re_1"].charge_id, got["re_1"].reason, got["re_1"].status) == (12.5, "ch_1", None, None)
     assert got["re_2"].amount is None and got["re_2"].created_at is None
+
+
+def test_each_payment_text_is_parsed_once(spark, capsys):
+    from seatline.operators.payments import sanitize_payments
+
+    rows = spark.createDataFrame([("refunds", "re_1", None, "{}")], "entity string, key string, updated_at timestamp, payload string")
+    sanitize_payments(rows).explain()
+    # The object, its source and the source's metadata.
+    assert capsys.readouterr().out.count("from_json(") == 3
