@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from seatline.operators.payments import ENTITY_KIND, with_clean_payload
 from seatline.functions.columns import as_long, iso_date, json_object, text_struct
+from seatline.session import materialize
 from seatline.sources.tables import read_if_written
 
 FACT_ENTITIES = ("orders", "order_items", "tickets", "refunds")
@@ -143,7 +144,7 @@ def ingest_payments(spark: SparkSession, landed: DataFrame, raw_path: str, state
     run_id = run_id or f"payments-{run_at:%Y%m%dT%H}-{uuid.uuid4().hex[:8]}"
     state = _materialized_state(spark, state_path)
     taken = select_payment_increment(landed.where(F.col("entity").isin(*ENTITY_KIND)), state, mode)
-    stored = payment_rows(taken)
+    stored = materialize(payment_rows(taken), "payments")  # appending reads its rows more than once
     n = append_raw(stored, raw_path, run_id, run_at)
     if n:
         write_state(advance_state(state, "payments", taken, run_at), state_path, run_at)
