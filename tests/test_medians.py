@@ -22,3 +22,4 @@ def test_medians_of_sliding_windows(spark, bands):
         if inside:
             expected[series, day] = len(inside), pytest.approx(statistics.median(inside))
     assert {(r.series, r.day): (r.n, r.median) for r in got.collect()} == expected
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
